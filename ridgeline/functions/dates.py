@@ -17,10 +17,22 @@ def parse_int_date(c: ColumnOrName, strict: bool = False) -> Column:
     8 characters long, and any 8-character value that is no real calendar date
     give NULL. With ``strict=True`` an impossible 8-character date raises
     instead, as the source database does.
+
+    The default path splits the integer arithmetically, which is several
+    times cheaper per row than a date formatter.
     """
-    s = col(c).cast("string")
-    parse = F.to_date(s, "yyyyMMdd") if strict else F.try_to_date(s, "yyyyMMdd")
-    return F.when((col(c) != 0) & (F.length(s) == 8), parse)
+    v = col(c)
+    if strict:
+        s = v.cast("string")
+        return F.when((v != 0) & (F.length(s) == 8), F.to_date(s, "yyyyMMdd"))
+    year = F.call_function("div", v, F.lit(10000)).cast("int")
+    month = (F.call_function("div", v, F.lit(100)) % 100).cast("int")
+    day = (v % 100).cast("int")
+    # Positive 8-digit values with a real month; the day is checked against
+    # the month's length before the date is built.
+    plausible = v.between(10000101, 99991231) & month.between(1, 12)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day.between(1, month_days), F.make_date(year, month, day)))
 
 
 def month_start(c: ColumnOrName) -> Column:

@@ -12,14 +12,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeline.plans import reports
+from ridgeline import sources
+from ridgeline.plans import loads, quality, reports
 from ridgeline.plans import silver as silver_rules
-from ridgeline.plans.gold import dim_customers as build_dim_customers
-from ridgeline.plans.gold import dim_products as build_dim_products
-from ridgeline.plans.gold import fact_sales as build_fact_sales
 from ridgeline.plans.run import load_time, run_date
 from ridgeline.plans.star import Star, gold_star
-from ridgeline.sources import read_bronze, read_bronze_table
+from ridgeline.sources import (
+    BRONZE,
+    BRONZE_TABLES,
+    GOLD_TABLES,
+    TableStore,
+    new_run_dir,
+    read_bronze,
+    read_bronze_table,
+)
 
 
 def star(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> Star:
@@ -70,22 +76,24 @@ def _silver(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> dict
 
 
 def dim_customers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The customer dimension (built from silver, not read from a stored star)."""
-    s = _silver(spark, source_dir, as_of)
-    return build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    """The customer dimension of the session's star, registered for SQL as ``dim_customers``."""
+    st = star(spark, source_dir, as_of)
+    loads.register_star(st)
+    return st.customers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product dimension (built from silver, not read from a stored star)."""
-    s = _silver(spark, source_dir, None)
-    return build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    """The product dimension of the session's star, registered for SQL as ``dim_products``."""
+    st = star(spark, source_dir)
+    loads.register_star(st)
+    return st.products
 
 
-def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The sales fact, joined to the stored dimensions of the session's star."""
-    st = star(spark, source_dir, as_of)
-    s = _silver(spark, source_dir, as_of)
-    return build_fact_sales(s["crm_sales_details"], st.products, st.customers)
+def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact of the session's star, registered for SQL as ``fact_sales``."""
+    st = star(spark, source_dir)
+    loads.register_star(st)
+    return st.fact
 
 
 # --- reports -----------------------------------------------------------------
@@ -225,3 +233,179 @@ def customer_report(spark: SparkSession, source_dir: str, as_of: dt.date | None
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
     st = star(spark, source_dir)
     return reports.product_report(st.fact, st.products)
+
+
+# --- data quality ------------------------------------------------------------
+
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile every raw column of the six extracts as stored."""
+    return quality.profile_tables(
+        {name: spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in BRONZE_TABLES}
+    )
+
+
+def dq_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir, None)
+    return quality.dq_primary_keys(s["crm_cust_info"], s["crm_prd_info"])
+
+
+def dq_gold_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = star(spark, source_dir)
+    return quality.dq_gold_unique_keys(st.customers, st.products)
+
+
+def dq_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_value_domains(_silver(spark, source_dir, None))
+
+
+def dq_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_whitespace(_silver(spark, source_dir, None))
+
+
+def dq_negative_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_negative_costs(_silver(spark, source_dir, None)["crm_prd_info"])
+
+
+def dq_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir, None)
+    return quality.dq_date_order(s["crm_prd_info"], s["crm_sales_details"])
+
+
+def dq_invalid_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_invalid_int_dates(read_bronze_table(spark, source_dir, "crm_sales_details"))
+
+
+def dq_amount_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_amount_consistency(_silver(spark, source_dir, None)["crm_sales_details"])
+
+
+def dq_birthdate_range(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    day = run_date(as_of)
+    return quality.dq_birthdate_range(_silver(spark, source_dir, day)["erp_cust_az12"], day)
+
+
+def dq_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir, None)
+    return quality.dq_orphans(
+        read_bronze_table(spark, source_dir, "crm_sales_details"),
+        s["crm_prd_info"],
+        s["crm_cust_info"],
+        s["erp_cust_az12"],
+    )
+
+
+def dq_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_star_integrity(star(spark, source_dir).fact)
+
+
+def dq_mapping_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_mapping_preview(read_bronze(spark, source_dir))
+
+
+def dq_repair_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_repair_preview(read_bronze_table(spark, source_dir, "crm_sales_details"))
+
+
+# Checks whose rows must be empty after a good load, in report order.
+SUITE = (
+    "dq_primary_keys",
+    "dq_gold_unique_keys",
+    "dq_whitespace",
+    "dq_negative_costs",
+    "dq_date_order",
+    "dq_invalid_int_dates",
+    "dq_amount_consistency",
+    "dq_birthdate_range",
+    "dq_orphans",
+    "dq_star_integrity",
+)
+
+
+def quality_report(
+    spark: SparkSession, source_dir: str, as_of: dt.date | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Run the quality suite; each check's rows and the pass/fail table are written under ``output_dir``."""
+    day = run_date(as_of)
+    checks = {name: globals()[name](spark, source_dir) for name in SUITE if name != "dq_birthdate_range"}
+    checks["dq_birthdate_range"] = dq_birthdate_range(spark, source_dir, day)
+    ordered = {name: checks[name] for name in SUITE}
+    store = TableStore(spark, output_dir or new_run_dir(spark, "quality"))
+    return quality.quality_report(spark, ordered, store)
+
+
+# --- loads -------------------------------------------------------------------
+
+
+def extract_paths(extract_dir: str, names: tuple[str, ...]) -> dict[str, str]:
+    """``<extract_dir>/<name>.csv`` (a file or a folder of parts) for each table."""
+    return {n: f"{extract_dir.rstrip('/')}/{n}.csv" for n in names}
+
+
+def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Read one raw sales extract with its declared schema; malformed lines fail the read."""
+    return sources.csv_ingest(spark, path, BRONZE["crm_sales_details"])
+
+
+def load_bronze(spark: SparkSession, extract_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the six CSV extracts of ``extract_dir`` into bronze; returns table names and rows."""
+    warehouse_dir = warehouse_dir or new_run_dir(spark, "warehouse")
+    audit = loads.LoadAudit(spark, f"{warehouse_dir}/load_audit")
+    loads.load_bronze(spark, extract_paths(extract_dir, BRONZE_TABLES), TableStore(spark, f"{warehouse_dir}/bronze"), audit)
+    audit.flush()
+    return audit.frame().select("table_name", "row_count")
+
+
+def load_silver(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
+    """Rebuild the six silver tables from the bronze tables of ``source_dir``."""
+    warehouse_dir = warehouse_dir or new_run_dir(spark, "warehouse")
+    audit = loads.LoadAudit(spark, f"{warehouse_dir}/load_audit")
+    loads.load_silver(
+        read_bronze(spark, source_dir), TableStore(spark, f"{warehouse_dir}/silver"), audit, run_date(as_of), load_time()
+    )
+    audit.flush()
+    return audit.frame().select("table_name", "row_count")
+
+
+def publish_gold(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
+    """Build the star from ``source_dir``, store it and register it for SQL by name."""
+    warehouse_dir = warehouse_dir or new_run_dir(spark, "warehouse")
+    audit = loads.LoadAudit(spark, f"{warehouse_dir}/load_audit")
+    loads.publish_gold(spark, _silver(spark, source_dir, as_of), TableStore(spark, f"{warehouse_dir}/gold"), audit)
+    audit.flush()
+    return audit.frame().select("table_name", "row_count")
+
+
+def load_gold_extract(spark: SparkSession, extract_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load a ready-made star from ``<extract_dir>/{dim_customers,dim_products,fact_sales}.csv``."""
+    warehouse_dir = warehouse_dir or new_run_dir(spark, "reporting")
+    audit = loads.LoadAudit(spark, f"{warehouse_dir}/load_audit")
+    out = loads.load_gold_extract(spark, extract_paths(extract_dir, GOLD_TABLES), TableStore(spark, warehouse_dir), audit)
+    audit.flush()
+    return out
+
+
+def warehouse_refresh(
+    spark: SparkSession, extract_dir: str, warehouse_dir: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
+    """The nightly job from the CSV extracts of ``extract_dir`` to the gold star, with its audit."""
+    return loads.warehouse_refresh(
+        spark,
+        extract_paths(extract_dir, BRONZE_TABLES),
+        warehouse_dir or new_run_dir(spark, "warehouse"),
+        run_date(as_of),
+        load_time(),
+    )
+
+
+def gold_reports_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
+    """Build the star once and write every business report as its own table."""
+    day = run_date(as_of)
+    store = TableStore(spark, output_dir or new_run_dir(spark, "reports"))
+    return loads.gold_reports_refresh(spark, star(spark, source_dir, day), store, day)

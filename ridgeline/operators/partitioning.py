@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a file scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a file written as one large
+    row group is read by one task. Large inputs have many more splits than
+    cores and are returned unchanged, without a shuffle. Call this on a scan
+    (or a projection of one), not on a frame with shuffles.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -9,6 +9,7 @@ lineage: a lost executor costs a re-read, not a rebuild.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,21 +31,33 @@ class Star:
 
 
 def publish_star(
-    silver: dict[str, DataFrame], store: TableStore
+    silver: dict[str, DataFrame],
+    store: TableStore,
+    record: Callable[[str, Callable[[], int]], int] | None = None,
 ) -> Star:
-    """Materialise dim_customers, dim_products and fact_sales from silver into ``store``."""
+    """Materialise dim_customers, dim_products and fact_sales from silver into ``store``.
+
+    ``record(name, write)`` wraps each table's write, for timing and auditing;
+    ``write`` returns the rows written.
+    """
+    record = record or (lambda name, write: write())
     counts = {
-        "dim_customers": store.full_refresh(
-            dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_customers": record(
             "dim_customers",
+            lambda: store.full_refresh(
+                dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+                "dim_customers",
+            ),
         ),
-        "dim_products": store.full_refresh(
-            dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), "dim_products"
+        "dim_products": record(
+            "dim_products",
+            lambda: store.full_refresh(dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), "dim_products"),
         ),
     }
     customers, products = store.read("dim_customers"), store.read("dim_products")
-    counts["fact_sales"] = store.full_refresh(
-        fact_sales(silver["crm_sales_details"], products, customers), "fact_sales"
+    counts["fact_sales"] = record(
+        "fact_sales",
+        lambda: store.full_refresh(fact_sales(silver["crm_sales_details"], products, customers), "fact_sales"),
     )
     return Star(customers, products, store.read("fact_sales"), counts, store.root)
 

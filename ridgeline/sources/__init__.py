@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.operators.partitioning import spread_scan
 from ridgeline.sources.csv import EXTRACT_OPTIONS, csv_ingest
 from ridgeline.sources.schemas import BRONZE, BRONZE_TABLES, GOLD, GOLD_TABLES, SILVER, struct
 from ridgeline.sources.storage import TableStore, new_run_dir, scratch_root
@@ -15,9 +16,15 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct(ddl).fields])
 
 
+# Tables that grow with the business; their scans are spread when a file
+# layout (few, large row groups) gives fewer splits than the cluster has cores.
+GROWING_TABLES = ("crm_sales_details",)
+
+
 def read_bronze_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One bronze table stored as ``<source_dir>/<name>.parquet``, in its declared schema."""
-    return conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), BRONZE[name])
+    df = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), BRONZE[name])
+    return spread_scan(df) if name in GROWING_TABLES else df
 
 
 def read_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
