@@ -87,5 +87,14 @@ def reference_sql(
         body = _counts(QUALITY_CHECKS, "check_name", status=True)
     else:
         body = _body(name)
+    return with_star(body, as_of, load_time)
+
+
+def with_star(
+    body: str,
+    as_of: str = "current_date",
+    load_time: str = "CAST(date_trunc('second', current_timestamp) AS TIMESTAMP)",
+) -> str:
+    """``body`` with the silver and gold CTEs in front and the placeholders filled in."""
     star = _strip_comments((SQL_DIR / "star.sql").read_text())
     return f"WITH {star}\n{body}".replace("{as_of}", as_of).replace("{load_time}", load_time)

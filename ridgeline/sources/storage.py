@@ -8,7 +8,6 @@ therefore leaves the previous contents current, and a rerun never appends.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -46,14 +45,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of ``path`` and the path itself, as the cluster sees them."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -69,7 +69,7 @@ class TableStore:
 
     def current_version(self, name: str) -> str | None:
         """Path of the newest committed version of ``name``, or None."""
-        fs, p = _fs(self.spark, self.table_dir(name))
+        fs, p = hadoop_fs(self.spark, self.table_dir(name))
         if not fs.exists(p):
             return None
         versions = sorted(
@@ -100,13 +100,3 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(name)}/{version}")
         return int(obs.get["rows"])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for paths handed to local tools in tests."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
