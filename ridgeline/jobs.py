@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline import sources
-from ridgeline.plans import loads, quality, reports
+from ridgeline.plans import advanced, loads, quality, reports
 from ridgeline.plans import silver as silver_rules
 from ridgeline.plans.run import load_time, run_date
 from ridgeline.plans.star import Star, gold_star
@@ -409,3 +409,28 @@ def gold_reports_refresh(
     day = run_date(as_of)
     store = TableStore(spark, output_dir or new_run_dir(spark, "reports"))
     return loads.gold_reports_refresh(spark, star(spark, source_dir, day), store, day)
+
+
+# --- estimates, trends and learned segments ----------------------------------
+
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    return advanced.approx_monthly_customers(silver_sales(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile order value per year."""
+    return advanced.approx_order_value_quantiles(silver_sales(spark, source_dir))
+
+
+def category_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Straight-line trend of each category's monthly revenue."""
+    st = star(spark, source_dir)
+    return advanced.category_sales_trend(st.fact, st.products)
+
+
+def customer_clusters(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers clustered by recency, frequency and spending."""
+    day = run_date(as_of)
+    return advanced.customer_clusters(star(spark, source_dir, day).fact, day)
