@@ -45,13 +45,12 @@ def dense_surrogate_key(
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
     if buckets == 1:
-        keyed = df.withColumn("_bucket", F.lit(0))
-    else:
-        bounds = _sample_bounds(df, order, buckets, n, seed)
-        keyed = df.withColumn("_sk", F.struct(*[F.col(c) for c in order]))
-        keyed = keyed.withColumn(
-            "_bucket", _bisect(F.col("_sk"), bounds, df, order)
-        ).drop("_sk")
+        # At most ``rows_per_bucket`` rows: one sorted task numbers them all.
+        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*sort_cols)).cast("bigint"))
+        return numbered.select(name, *df.columns)
+    bounds = _sample_bounds(df, order, buckets, n, seed)
+    keyed = df.withColumn("_sk", F.struct(*[F.col(c) for c in order]))
+    keyed = keyed.withColumn("_bucket", _bisect(F.col("_sk"), bounds, df, order)).drop("_sk")
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     # At most ``max_buckets`` rows, so this window and the broadcast are small.
     offsets = counts.select(
