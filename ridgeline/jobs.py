@@ -307,31 +307,25 @@ def dq_repair_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.dq_repair_preview(read_bronze_table(spark, source_dir, "crm_sales_details"))
 
 
-# Checks whose rows must be empty after a good load, in report order.
-SUITE = (
-    "dq_primary_keys",
-    "dq_gold_unique_keys",
-    "dq_whitespace",
-    "dq_negative_costs",
-    "dq_date_order",
-    "dq_invalid_int_dates",
-    "dq_amount_consistency",
-    "dq_birthdate_range",
-    "dq_orphans",
-    "dq_star_integrity",
-)
-
-
 def quality_report(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the quality suite; each check's rows and the pass/fail table are written under ``output_dir``."""
+    """Load silver and gold from ``source_dir``, then run the quality suite on the stored layers.
+
+    Under ``output_dir`` (a new folder by default): ``silver/``, ``gold/``, one
+    ``checks/check_<name>`` table of failing rows per check, and
+    ``checks/quality_report`` with pass or fail per check.
+    """
     day = run_date(as_of)
-    checks = {name: globals()[name](spark, source_dir) for name in SUITE if name != "dq_birthdate_range"}
-    checks["dq_birthdate_range"] = dq_birthdate_range(spark, source_dir, day)
-    ordered = {name: checks[name] for name in SUITE}
-    store = TableStore(spark, output_dir or new_run_dir(spark, "quality"))
-    return quality.quality_report(spark, ordered, store)
+    root = output_dir or new_run_dir(spark, "quality")
+    audit = loads.LoadAudit(spark, f"{root}/load_audit")
+    silver = loads.load_silver(read_bronze(spark, source_dir), TableStore(spark, f"{root}/silver"), audit, day, load_time())
+    st = loads.publish_gold(spark, silver, TableStore(spark, f"{root}/gold"), audit)
+    audit.flush()
+    checks = quality.suite(
+        read_bronze_table(spark, source_dir, "crm_sales_details"), silver, st.customers, st.products, st.fact, day
+    )
+    return quality.quality_report(spark, checks, TableStore(spark, f"{root}/checks"))
 
 
 # --- loads -------------------------------------------------------------------

@@ -220,6 +220,33 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def suite(
+    bronze_sales: DataFrame,
+    silver: Mapping[str, DataFrame],
+    customers: DataFrame,
+    products: DataFrame,
+    fact: DataFrame,
+    as_of: dt.date,
+) -> dict[str, DataFrame]:
+    """The checks that must come back empty after a good load, in report order.
+
+    Pass stored layers: each check then reads the tables it needs once,
+    instead of recomputing silver.
+    """
+    return {
+        "dq_primary_keys": dq_primary_keys(silver["crm_cust_info"], silver["crm_prd_info"]),
+        "dq_gold_unique_keys": dq_gold_unique_keys(customers, products),
+        "dq_whitespace": dq_whitespace(silver),
+        "dq_negative_costs": dq_negative_costs(silver["crm_prd_info"]),
+        "dq_date_order": dq_date_order(silver["crm_prd_info"], silver["crm_sales_details"]),
+        "dq_invalid_int_dates": dq_invalid_int_dates(bronze_sales),
+        "dq_amount_consistency": dq_amount_consistency(silver["crm_sales_details"]),
+        "dq_birthdate_range": dq_birthdate_range(silver["erp_cust_az12"], as_of),
+        "dq_orphans": dq_orphans(bronze_sales, silver["crm_prd_info"], silver["crm_cust_info"], silver["erp_cust_az12"]),
+        "dq_star_integrity": dq_star_integrity(fact),
+    }
+
+
 def quality_report(
     spark: SparkSession, checks: Mapping[str, DataFrame], store: TableStore, parallelism: int = 4
 ) -> DataFrame:

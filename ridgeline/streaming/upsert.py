@@ -2,12 +2,14 @@
 
 Each micro-batch of a streaming aggregation in ``update`` mode carries the
 new, complete values of the keys it changed. :meth:`KeyedTable.upsert`
-replaces those keys' rows and keeps the rest, writing the result as a new
-version named after the batch. Readers take the newest version that Spark
-committed (``_SUCCESS``). A batch that is replayed after a failure is merged
-again onto the newest version *before* it, so replays give the same rows.
+replaces those keys' rows and keeps the rest.
 
-Keys match NULL-safely: a NULL key is one row like any other.
+The table is partitioned by a hash bucket of its key. An upsert reads only
+the buckets its keys fall in, merges, and rewrites just those buckets with
+Spark's dynamic partition overwrite; untouched buckets are never read or
+written. Because every update row holds the key's complete value, replaying a
+batch after a failure gives the same rows. Keys match NULL-safely: a NULL key
+is one row like any other.
 """
 
 from __future__ import annotations
@@ -15,51 +17,63 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridgeline.sources.storage import hadoop_fs, path_exists
+from ridgeline.sources.storage import path_exists
+
+# Hash buckets of a keyed table; a micro-batch rewrites the buckets it touches.
+BUCKETS = 64
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        columns: Sequence[str],
+        buckets: int = BUCKETS,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.columns = list(columns)
+        self.buckets = buckets
 
-    def _versions(self) -> list[int]:
-        fs, p = hadoop_fs(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                    out.append(int(name[1:]))
-        return sorted(out)
-
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.path}/v{batch_id:012d}"
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+        if not path_exists(self.spark, self.path):
+            raise FileNotFoundError(f"no keyed table under {self.path}")
+        return self.spark.read.parquet(self.path).select(*self.columns)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys in ``batch`` and keep the others."""
-        updates = batch.select(*self.columns)
-        earlier = [v for v in self._versions() if v < batch_id]
-        if earlier:
-            current = self.spark.read.parquet(self._version_path(earlier[-1]))
-            same_key = reduce(
-                lambda a, b: a & b, [current[k].eqNullSafe(updates[k]) for k in self.keys]
+        updates = batch.select(*self.columns).withColumn("_bucket", self._bucket())
+        # Dynamic overwrites commit partition folders, not a root ``_SUCCESS``;
+        # the table exists once its folder does.
+        if path_exists(self.spark, self.path):
+            # At most ``buckets`` values.
+            touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
+            if not touched:
+                return
+            current = (
+                self.spark.read.schema(updates.schema)
+                .parquet(self.path)
+                .where(F.col("_bucket").isin(touched))
             )
-            kept = current.join(updates, same_key, "left_anti")
-            merged = kept.unionByName(updates)
+            same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(updates[k]) for k in self.keys])
+            merged = current.join(updates, same_key, "left_anti").unionByName(updates)
+            # Materialise before overwriting the buckets it was read from.
+            merged = merged.checkpoint()
         else:
             merged = updates
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(self.path)
+        )

@@ -55,11 +55,14 @@ def test_csv_ingest_fails_on_malformed_lines(spark, scratch, bad_line):
 
 
 def test_keyed_table_upsert_is_replay_safe(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "kt"), ["k"], ["k", "v"])
+    table = KeyedTable(spark, os.path.join(scratch, "kt"), ["k"], ["k", "v"], buckets=8)
     schema = "k bigint, v bigint"
-    table.upsert(spark.createDataFrame([(1, 10), (None, 5)], schema), 0)
-    table.upsert(spark.createDataFrame([(1, 11), (2, 20), (None, 6)], schema), 1)
+    table.upsert(spark.createDataFrame([(k, k) for k in range(200)] + [(None, 5)], schema), 0)
+    changed = [(1, 11), (150, 1500), (1000, 7), (None, 6)]
+    table.upsert(spark.createDataFrame(changed, schema), 1)
     # The same batch again, as after a failure before the progress was saved.
-    table.upsert(spark.createDataFrame([(1, 11), (2, 20), (None, 6)], schema), 1)
-    got = sorted((r.k if r.k is not None else -1, r.v) for r in table.read().collect())
-    assert got == [(-1, 6), (1, 11), (2, 20)]
+    table.upsert(spark.createDataFrame(changed, schema), 1)
+    got = {r.k: r.v for r in table.read().collect()}
+    want = {k: k for k in range(200)} | {1: 11, 150: 1500, 1000: 7, None: 6}
+    assert got == want
+    assert table.read().count() == len(want)
