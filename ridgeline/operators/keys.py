@@ -33,14 +33,21 @@ def dense_surrogate_key(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name`` numbering the rows 1..N by ``order`` (ascending, NULL first).
 
     Rows that are equal in every ``order`` column get consecutive numbers in
     an unspecified order, so include enough columns to make the order total
     when that matters. The new column comes first.
+
+    With ``materialize`` the input is checkpointed first (to the session's
+    checkpoint directory): the counting, sampling and numbering passes then
+    read the same stored rows instead of recomputing the input three times.
     """
     order = list(order)
+    if materialize:
+        df = df.checkpoint(eager=True)
     n = df.count()
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
