@@ -428,3 +428,8 @@ def customer_clusters(spark: SparkSession, source_dir: str, as_of: dt.date | Non
     """Customers clustered by recency, frequency and spending."""
     day = run_date(as_of)
     return advanced.customer_clusters(star(spark, source_dir, day).fact, day)
+
+
+def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, days to ship and late shipments per order month."""
+    return reports.shipping_performance(star(spark, source_dir).fact)

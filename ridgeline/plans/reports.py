@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions import month_boundaries, month_start, truncated_mean
-from ridgeline.functions.numeric import int_div
+from ridgeline.functions.numeric import int_div, percent_text
 from ridgeline.operators import (
     band,
     compare_to_group_mean,
@@ -434,3 +434,37 @@ def product_report(fact: DataFrame, products: DataFrame) -> DataFrame:
         "last_order",
         month_boundaries("first_order", "last_order").cast("int").alias("lifespan"),
     )
+
+
+# --- fulfilment --------------------------------------------------------------
+
+
+def shipping_performance(fact: DataFrame) -> DataFrame:
+    """Per order month: lines, shipped lines, mean days to ship, and lines shipped after their due date.
+
+    Days to ship is the truncated mean of the days from order to shipping over
+    lines with both dates. A line is late when its shipping date is after its
+    due date; ``late_share`` is late lines over lines with both dates, as
+    percent text.
+    """
+    dated = _dated(fact)
+    days = F.date_diff("shipping_date", "order_date")
+    both = F.col("shipping_date").isNotNull() & F.col("due_date").isNotNull()
+    out = dated.groupBy(
+        F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")
+    ).agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.count("shipping_date").alias("shipped_lines"),
+        truncated_mean(days).alias("avg_days_to_ship"),
+        F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late_lines"),
+        F.count_if(both).alias("_due_known"),
+    )
+    return out.select(
+        F.col("order_year").cast("int"),
+        F.col("order_month").cast("int"),
+        "order_lines",
+        "shipped_lines",
+        "avg_days_to_ship",
+        "late_lines",
+        percent_text("late_lines", "_due_known").alias("late_share"),
+    ).orderBy("order_year", "order_month")
