@@ -31,11 +31,17 @@ from ridgeline.functions import (
 )
 from ridgeline.operators import dedup_latest, derive_validity
 
-LoadTime = dt.datetime | Column
+LoadTime = dt.datetime | Column | None
 
 
 def _stamp(load_time: LoadTime) -> Column:
-    c = load_time if isinstance(load_time, Column) else F.lit(load_time)
+    if isinstance(load_time, Column):
+        c = load_time
+    elif load_time is None:
+        c = F.lit(None)
+    else:
+        # From text, so the wall-clock time does not shift with the session time zone.
+        c = F.lit(load_time.isoformat(sep=" "))
     return c.cast("timestamp_ntz").alias("dwh_create_date")
 
 
