@@ -146,40 +146,56 @@ def warehouse_refresh(
     return audit.frame()
 
 
-# Report name -> how to compute it from the star and the run date.
-REPORTS: dict[str, Callable[[Star, dt.date], DataFrame]] = {
-    "kpi_report": lambda s, d: reports.kpi_report(s.fact, s.customers, s.products),
-    "customers_by_country": lambda s, d: reports.customers_by_country(s.customers),
-    "customers_by_gender": lambda s, d: reports.customers_by_gender(s.customers),
-    "products_by_category": lambda s, d: reports.products_by_category(s.products),
-    "avg_cost_by_category": lambda s, d: reports.avg_cost_by_category(s.products),
-    "revenue_by_category": lambda s, d: reports.revenue_by_category(s.fact, s.products),
-    "revenue_by_customer": lambda s, d: reports.revenue_by_customer(s.fact, s.customers),
-    "items_by_country": lambda s, d: reports.items_by_country(s.fact, s.customers),
-    "top_products": lambda s, d: reports.top_products(s.fact, s.products),
-    "ranked_products": lambda s, d: reports.ranked_products(s.fact, s.products),
-    "bottom_products": lambda s, d: reports.bottom_products(s.fact, s.products),
-    "top_customers": lambda s, d: reports.top_customers(s.fact, s.customers),
-    "fewest_order_customers": lambda s, d: reports.fewest_order_customers(s.fact, s.customers),
-    "monthly_sales": lambda s, d: reports.monthly_sales(s.fact),
-    "running_sales": lambda s, d: reports.running_sales(s.fact),
-    "yearly_product_performance": lambda s, d: reports.yearly_product_performance(s.fact, s.products),
-    "category_share": lambda s, d: reports.category_share(s.fact, s.products),
-    "cost_segments": lambda s, d: reports.cost_segments(s.products),
-    "customer_lifespan": lambda s, d: reports.customer_lifespan(s.fact),
-    "customer_segments": lambda s, d: reports.customer_segments(reports.customer_lifespan(s.fact)),
+@dataclass(frozen=True)
+class ReportInputs:
+    """What the batch reports read: the star, and the fact summed per product and month."""
+
+    star: Star
+    product_months: DataFrame
+
+
+# Report name -> how to compute it from the report inputs and the run date.
+REPORTS: dict[str, Callable[[ReportInputs, dt.date], DataFrame]] = {
+    "kpi_report": lambda i, d: reports.kpi_report(i.star.fact, i.star.customers, i.star.products),
+    "customers_by_country": lambda i, d: reports.customers_by_country(i.star.customers),
+    "customers_by_gender": lambda i, d: reports.customers_by_gender(i.star.customers),
+    "products_by_category": lambda i, d: reports.products_by_category(i.star.products),
+    "avg_cost_by_category": lambda i, d: reports.avg_cost_by_category(i.star.products),
+    "revenue_by_category": lambda i, d: reports.revenue_by_category(i.product_months, i.star.products),
+    "revenue_by_customer": lambda i, d: reports.revenue_by_customer(i.star.fact, i.star.customers),
+    "items_by_country": lambda i, d: reports.items_by_country(i.star.fact, i.star.customers),
+    "top_products": lambda i, d: reports.top_products(i.product_months, i.star.products),
+    "ranked_products": lambda i, d: reports.ranked_products(i.product_months, i.star.products),
+    "bottom_products": lambda i, d: reports.bottom_products(i.product_months, i.star.products),
+    "top_customers": lambda i, d: reports.top_customers(i.star.fact, i.star.customers),
+    "fewest_order_customers": lambda i, d: reports.fewest_order_customers(i.star.fact, i.star.customers),
+    "monthly_sales": lambda i, d: reports.monthly_sales(i.star.fact),
+    "running_sales": lambda i, d: reports.running_sales(i.star.fact),
+    "yearly_product_performance": lambda i, d: reports.yearly_product_performance(i.product_months, i.star.products),
+    "category_share": lambda i, d: reports.category_share(i.product_months, i.star.products),
+    "cost_segments": lambda i, d: reports.cost_segments(i.star.products),
+    "customer_lifespan": lambda i, d: reports.customer_lifespan(i.star.fact),
+    "customer_segments": lambda i, d: reports.customer_segments(reports.customer_lifespan(i.star.fact)),
 }
 
 
+def report_inputs(star: Star, store: TableStore) -> ReportInputs:
+    """Store the product-month summary next to the reports and pair it with the star."""
+    store.full_refresh(reports.product_months(star.fact), "product_months")
+    return ReportInputs(star, store.read("product_months"))
+
+
 def gold_reports_refresh(
     spark: SparkSession, star: Star, store: TableStore, as_of: dt.date, parallelism: int = 4
 ) -> DataFrame:
     """Write every business report as its own table from one star.
 
-    Reports are written concurrently and counted while written. Returns
-    ``report_name`` and ``row_count``.
+    The fact is summed per product and month once; the product reports read
+    that summary. Reports are written concurrently and counted while written.
+    Returns ``report_name`` and ``row_count``.
     """
+    inputs = report_inputs(star, store)
     names = list(REPORTS)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        counts = list(pool.map(lambda n: store.full_refresh(REPORTS[n](star, as_of), n), names))
+        counts = list(pool.map(lambda n: store.full_refresh(REPORTS[n](inputs, as_of), n), names))
     return spark.createDataFrame(list(zip(names, counts)), "report_name string, row_count bigint")

@@ -468,3 +468,21 @@ def shipping_performance(fact: DataFrame) -> DataFrame:
         "late_lines",
         percent_text("late_lines", "_due_known").alias("late_share"),
     ).orderBy("order_year", "order_month")
+
+
+# --- shared summaries --------------------------------------------------------
+
+
+def product_months(fact: DataFrame) -> DataFrame:
+    """The fact summed per product key and order month (NULL date kept as one month).
+
+    Shaped like the fact (``product_key``, ``order_date`` as the month's first
+    day, ``sales_amount``, ``quantity``), so the reports that only add up
+    revenue or quantity per product and date (revenue by category, product
+    rankings, yearly product performance, category share) give the same
+    result from it, reading one row per product and month instead of one per
+    sales line.
+    """
+    return fact.groupBy("product_key", month_start("order_date").alias("order_date")).agg(
+        _sum("sales_amount").alias("sales_amount"), _sum("quantity").alias("quantity")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import dense_surrogate_key
 from ridgeline.plans import advanced, reports
-from ridgeline.plans.loads import REPORTS
+from ridgeline.plans.loads import REPORTS, ReportInputs
 from ridgeline.plans.silver import silver_sales
 from ridgeline.plans.star import gold_star
 from ridgeline.sources import read_bronze_table
@@ -68,7 +68,8 @@ def _plan(df) -> str:
 
 def test_report_plans_have_no_python_and_read_only_needed_columns(spark):
     star = gold_star(spark, data_dir("sf0.001"), AS_OF, LOAD_TIME)
-    plans = {name: _plan(fn(star, AS_OF)) for name, fn in REPORTS.items()}
+    inputs = ReportInputs(star, reports.product_months(star.fact))
+    plans = {name: _plan(fn(inputs, AS_OF)) for name, fn in REPORTS.items()}
     plans["customer_report"] = _plan(reports.customer_report(star.fact, star.customers, AS_OF))
     plans["category_sales_trend"] = _plan(advanced.category_sales_trend(star.fact, star.products))
     for name, plan in plans.items():
@@ -87,3 +88,19 @@ def test_large_numbering_is_not_one_task(spark):
     assert "hashpartitioning(_bucket" in plan
     # The only single-partition step orders the bucket counts, at most one row per bucket.
     assert plan.count("SinglePartition") <= 1
+
+
+def test_product_reports_agree_on_the_monthly_summary(spark):
+    star = gold_star(spark, data_dir("odd"), AS_OF, LOAD_TIME)
+    summary = reports.product_months(star.fact)
+    for build in (
+        reports.revenue_by_category,
+        reports.top_products,
+        reports.ranked_products,
+        reports.bottom_products,
+        reports.yearly_product_performance,
+        reports.category_share,
+    ):
+        from_fact = [tuple(r) for r in build(star.fact, star.products).collect()]
+        from_summary = [tuple(r) for r in build(summary, star.products).collect()]
+        assert from_fact == from_summary, build.__name__
