@@ -20,7 +20,6 @@ from ridgeline.functions.dates import (
     month_start,
     null_future_dates,
     parse_int_date,
-    year_boundaries,
 )
 from ridgeline.functions.numeric import (
     percent_text,
@@ -61,5 +60,4 @@ __all__ = [
     "strip_separator",
     "trim_spaces",
     "truncated_mean",
-    "year_boundaries",
 ]

@@ -50,11 +50,6 @@ def month_boundaries(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))
 
 
-def year_boundaries(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Calendar-year boundaries crossed: the difference of the years."""
-    return F.year(col(end)) - F.year(col(start))
-
-
 def null_future_dates(c: ColumnOrName, as_of: dt.date) -> Column:
     """NULL for dates after ``as_of``; very old dates stay."""
     c = col(c)
