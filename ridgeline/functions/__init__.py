@@ -22,6 +22,7 @@ from ridgeline.functions.dates import (
     parse_int_date,
 )
 from ridgeline.functions.numeric import (
+    fill_default,
     percent_text,
     repair_amount,
     repair_price,
@@ -44,6 +45,7 @@ __all__ = [
     "PRODUCT_LINE_CODES",
     "UNKNOWN",
     "decode_codes",
+    "fill_default",
     "has_outer_spaces",
     "match_key",
     "month_boundaries",

@@ -19,6 +19,11 @@ def int_div(a: ColumnOrName, b: ColumnOrName) -> Column:
     return F.call_function("div", a, F.nullif(b, F.lit(0).cast("bigint")))
 
 
+def fill_default(c: ColumnOrName, value: int = 0) -> Column:
+    """``value`` where ``c`` is NULL, as a 64-bit integer; negative values stay."""
+    return F.coalesce(col(c).cast("bigint"), F.lit(value).cast("bigint"))
+
+
 def truncated_mean(c: ColumnOrName) -> Column:
     """Aggregate: sum of the non-NULL values over their count, truncated toward zero.
 

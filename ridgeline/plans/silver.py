@@ -19,6 +19,7 @@ from ridgeline.functions import (
     MARITAL_STATUS_CODES,
     PRODUCT_LINE_CODES,
     decode_codes,
+    fill_default,
     normalize_country,
     null_future_dates,
     parse_int_date,
@@ -34,7 +35,8 @@ from ridgeline.operators import dedup_latest, derive_validity
 LoadTime = dt.datetime | Column | None
 
 
-def _stamp(load_time: LoadTime) -> Column:
+def load_stamp(load_time: LoadTime) -> Column:
+    """The ``dwh_create_date`` column: one load time for every row of a run."""
     if isinstance(load_time, Column):
         c = load_time
     elif load_time is None:
@@ -65,7 +67,7 @@ def silver_customers(crm_cust_info: DataFrame, load_time: LoadTime) -> DataFrame
         decode_codes("cst_marital_status", MARITAL_STATUS_CODES).alias("cst_marital_status"),
         decode_codes("cst_gndr", GENDER_CODES).alias("cst_gndr"),
         "cst_create_date",
-        _stamp(load_time),
+        load_stamp(load_time),
     )
 
 
@@ -89,11 +91,11 @@ def silver_products(crm_prd_info: DataFrame, load_time: LoadTime) -> DataFrame:
         cat_id.alias("cat_id"),
         number.alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost").cast("bigint"), F.lit(0).cast("bigint")).alias("prd_cost"),
+        fill_default("prd_cost", 0).alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
         start.alias("prd_start_dt"),
         end.alias("prd_end_dt"),
-        _stamp(load_time),
+        load_stamp(load_time),
     )
 
 
@@ -114,7 +116,7 @@ def clean_sales(crm_sales_details: DataFrame, load_time: LoadTime) -> DataFrame:
         repair_amount(s, q, p).alias("sls_sales"),
         F.col(q).cast("bigint").alias("sls_quantity"),
         repair_price(s, q, p).alias("sls_price"),
-        _stamp(load_time),
+        load_stamp(load_time),
     )
 
 
@@ -131,7 +133,7 @@ def silver_demographics(
         strip_prefix("cid", "NAS").alias("cid"),
         null_future_dates("bdate", as_of).alias("bdate"),
         decode_codes("gen", ERP_GENDER_CODES).alias("gen"),
-        _stamp(load_time),
+        load_stamp(load_time),
     )
 
 
@@ -140,13 +142,13 @@ def silver_locations(erp_loc_a101: DataFrame, load_time: LoadTime) -> DataFrame:
     return erp_loc_a101.select(
         strip_separator("cid", "-").alias("cid"),
         normalize_country("cntry").alias("cntry"),
-        _stamp(load_time),
+        load_stamp(load_time),
     )
 
 
 def silver_categories(erp_px_cat_g1v2: DataFrame, load_time: LoadTime) -> DataFrame:
     """The category lookup, unchanged."""
-    return erp_px_cat_g1v2.select("id", "cat", "subcat", "maintenance", _stamp(load_time))
+    return erp_px_cat_g1v2.select("id", "cat", "subcat", "maintenance", load_stamp(load_time))
 
 
 def build_silver(
