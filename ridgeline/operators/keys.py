@@ -1,10 +1,11 @@
 """Dense surrogate keys: number rows 1..N in a given order, at any scale.
 
 A global ``row_number()`` puts every row in one task, and
-``monotonically_increasing_id`` leaves gaps. Here the order is cut into
-buckets at boundaries sampled once from the data and fixed as literals, so
-every evaluation assigns each row to the same bucket. The rows per bucket are
-counted (a tiny table), turned into offsets, broadcast, and each row gets its
+``monotonically_increasing_id`` leaves gaps. Here the rows are range
+partitioned on the order columns (Spark samples the boundaries), and that
+placement is checkpointed together with each row's partition number, so
+every later pass sees the same buckets. The rows per bucket are counted (a
+tiny table), turned into offsets, broadcast, and each row gets its
 ``row_number`` inside its bucket plus the bucket's offset.
 """
 
@@ -13,17 +14,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per bucket to aim for; one task sorts one bucket.
 ROWS_PER_BUCKET = 2_000_000
-# Upper bound on the number of buckets: boundaries are a binary search in a
-# CASE expression, so this bounds both the driver-side sample and the
-# generated code.
-MAX_BUCKETS = 512
-# Sampled rows per bucket used to place the boundaries.
-SAMPLES_PER_BUCKET = 64
+# Upper bound on the number of buckets (the offsets table has one row each).
+MAX_BUCKETS = 4096
 
 
 def dense_surrogate_key(
@@ -32,7 +29,6 @@ def dense_surrogate_key(
     name: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
-    seed: int = 17,
     materialize: bool = True,
 ) -> DataFrame:
     """Add ``name`` numbering the rows 1..N by ``order`` (ascending, NULL first).
@@ -42,83 +38,39 @@ def dense_surrogate_key(
     when that matters. The new column comes first.
 
     With ``materialize`` the input is checkpointed first (to the session's
-    checkpoint directory): the counting, sampling and numbering passes then
-    read the same stored rows instead of recomputing the input three times.
+    checkpoint directory), so the count and the numbering read the same
+    stored rows instead of recomputing the input. Inputs larger than
+    ``rows_per_bucket`` are always checkpointed once range partitioned.
     """
     order = list(order)
+    sort_cols = [F.col(c).asc_nulls_first() for c in order]
     if materialize:
         df = df.checkpoint(eager=True)
     n = df.count()
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    sort_cols = [F.col(c).asc_nulls_first() for c in order]
     if buckets == 1:
         # At most ``rows_per_bucket`` rows: one sorted task numbers them all.
         numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*sort_cols)).cast("bigint"))
         return numbered.select(name, *df.columns)
-    bounds = _sample_bounds(df, order, buckets, n, seed)
-    keyed = df.withColumn("_sk", F.struct(*[F.col(c) for c in order]))
-    keyed = keyed.withColumn("_bucket", _bisect(F.col("_sk"), bounds, df, order)).drop("_sk")
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    # At most ``max_buckets`` rows, so this window and the broadcast are small.
+    # Range partitions hold consecutive stretches of the order; equal keys
+    # share a partition. Stored with their partition number, so the counts
+    # and the numbering below agree on every row's bucket.
+    placed = (
+        df.repartitionByRange(buckets, *sort_cols)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    counts = placed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per bucket, so this window and the broadcast stay small.
     offsets = counts.select(
         "_bucket",
         F.coalesce(
-            F.sum("_rows").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
+    numbered = placed.join(F.broadcast(offsets), "_bucket").withColumn(
         name,
-        (
-            F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort_cols))
-            + F.col("_offset")
-        ).cast("bigint"),
+        (F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort_cols)) + F.col("_offset")).cast("bigint"),
     )
     return numbered.select(name, *df.columns)
-
-
-def _sample_bounds(
-    df: DataFrame, order: list[str], buckets: int, n: int, seed: int
-) -> list[tuple]:
-    """``buckets - 1`` distinct boundary tuples from a bounded sample."""
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(1, n))
-    sample = (
-        df.select(*order)
-        .sample(fraction=fraction, seed=seed)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        .collect()
-    )
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    picked: list[tuple] = []
-    for i in range(1, buckets):
-        row = tuple(sample[min(len(sample) - 1, int(i * step))])
-        if not picked or row != picked[-1]:
-            picked.append(row)
-    return picked
-
-
-def _bisect(
-    key: Column, bounds: list[tuple], df: DataFrame, order: list[str]
-) -> Column:
-    """Number of boundaries that are <= ``key``, as a balanced CASE tree."""
-    types = [df.schema[c].dataType for c in order]
-
-    def literal(b: tuple) -> Column:
-        return F.struct(
-            *[F.lit(v).cast(t).alias(c) for v, t, c in zip(b, types, order)]
-        )
-
-    def build(lo: int, hi: int) -> Column:
-        # Buckets lo..hi; bounds[i - 1] is the lower boundary of bucket i.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < literal(bounds[mid - 1]), build(lo, mid - 1)).otherwise(
-            build(mid, hi)
-        )
-
-    return build(0, len(bounds))
