@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.sources.storage import scratch_root
+
 # Rows per bucket to aim for; one task sorts one bucket.
 ROWS_PER_BUCKET = 2_000_000
 # Upper bound on the number of buckets (the offsets table has one row each).
@@ -44,6 +46,8 @@ def dense_surrogate_key(
     """
     order = list(order)
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
+    # Checkpoints below need the session's checkpoint directory.
+    scratch_root(df.sparkSession)
     if materialize:
         df = df.checkpoint(eager=True)
     n = df.count()

@@ -13,7 +13,10 @@ def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     cores and are returned unchanged, without a shuffle. Call this on a scan
     (or a projection of one), not on a frame with shuffles.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(target) if partitions < target else df

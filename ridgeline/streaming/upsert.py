@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.sources.storage import path_exists
+from ridgeline.sources.storage import path_exists, scratch_root
 
 # Hash buckets of a keyed table; a micro-batch rewrites the buckets it touches.
 BUCKETS = 64
@@ -40,6 +40,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.columns = list(columns)
         self.buckets = buckets
+        # Upserts checkpoint merged rows before overwriting their buckets.
+        scratch_root(spark)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
