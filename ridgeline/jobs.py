@@ -100,137 +100,167 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per country, largest first."""
     return reports.customers_by_country(star(spark, source_dir).customers)
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per gender, largest first."""
     return reports.customers_by_gender(star(spark, source_dir).customers)
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per category, largest first."""
     return reports.products_by_category(star(spark, source_dir).products)
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Truncated mean unit cost of current products per category."""
     return reports.avg_cost_by_category(star(spark, source_dir).products)
 
 
 def cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per unit-cost band."""
     return reports.cost_segments(star(spark, source_dir).products)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue per product category, the flagship report."""
     st = star(spark, source_dir)
     return reports.revenue_by_category(st.fact, st.products)
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue per customer with the customer's name."""
     st = star(spark, source_dir)
     return reports.revenue_by_customer(st.fact, st.customers)
 
 
 def items_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total quantity sold per customer country."""
     st = star(spark, source_dir)
     return reports.items_by_country(st.fact, st.customers)
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five product names with the highest revenue."""
     st = star(spark, source_dir)
     return reports.top_products(st.fact, st.products)
 
 
 def ranked_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names ranked by revenue, ranks 1 to 5 with ties."""
     st = star(spark, source_dir)
     return reports.ranked_products(st.fact, st.products)
 
 
 def bottom_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five product names with the lowest revenue."""
     st = star(spark, source_dir)
     return reports.bottom_products(st.fact, st.products)
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     st = star(spark, source_dir)
     return reports.top_customers(st.fact, st.customers)
 
 
 def fewest_order_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three customers with the fewest distinct orders."""
     st = star(spark, source_dir)
     return reports.fewest_order_customers(st.fact, st.customers)
 
 
 def distinct_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customer countries, NULL first."""
     return reports.distinct_countries(star(spark, source_dir).customers)
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct category, subcategory and product-name triples of current products."""
     return reports.product_hierarchy(star(spark, source_dir).products)
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order date and the months between them."""
     return reports.order_date_range(star(spark, source_dir).fact)
 
 
 def customer_age_range(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Oldest and youngest birthdates and their ages at the run date."""
     day = run_date(as_of)
     return reports.customer_age_range(star(spark, source_dir, day).customers, day)
 
 
 def sales_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue, total quantity and mean line price."""
     return reports.sales_measures(star(spark, source_dir).fact)
 
 
 def order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines and distinct orders."""
     return reports.order_counts(star(spark, source_dir).fact)
 
 
 def entity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products, customers and customers who ordered."""
     st = star(spark, source_dir)
     return reports.entity_counts(st.fact, st.customers, st.products)
 
 
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six business KPIs as one tall table."""
     st = star(spark, source_dir)
     return reports.kpi_report(st.fact, st.customers, st.products)
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and distinct buying customers per calendar month."""
     return reports.monthly_sales(star(spark, source_dir).fact)
 
 
 def running_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, its running total and the cumulative mean of monthly mean prices."""
     return reports.running_sales(star(spark, source_dir).fact)
 
 
 def running_sales_reset_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As running_sales, with the running total restarting every month."""
     return reports.running_sales(star(spark, source_dir).fact, reset_monthly=True)
 
 
 def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue per product name against its mean year and its previous year."""
     st = star(spark, source_dir)
     return reports.yearly_product_performance(st.fact, st.products)
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of total revenue as percent text."""
     st = star(spark, source_dir)
     return reports.category_share(st.fact, st.products)
 
 
 def customer_lifespan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: spending, first and last order, and months between them."""
     return reports.customer_lifespan(star(spark, source_dir).fact)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per VIP, Regular and New segment."""
     return reports.customer_segments(reports.customer_lifespan(star(spark, source_dir).fact))
 
 
 def customer_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """One row per customer: profile, age, orders, spending, history and segment."""
     day = run_date(as_of)
     st = star(spark, source_dir, day)
     return reports.customer_report(st.fact, st.customers, day)
 
 
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per current product: catalogue data, cost band, orders, buyers, revenue, history."""
     st = star(spark, source_dir)
     return reports.product_report(st.fact, st.products)
 
@@ -246,46 +276,56 @@ def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer and product ids that are repeated or NULL in silver."""
     s = _silver(spark, source_dir, None)
     return quality.dq_primary_keys(s["crm_cust_info"], s["crm_prd_info"])
 
 
 def dq_gold_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated surrogate and natural keys in the gold dimensions."""
     st = star(spark, source_dir)
     return quality.dq_gold_unique_keys(st.customers, st.products)
 
 
 def dq_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values of the standardised code columns, for review."""
     return quality.dq_value_domains(_silver(spark, source_dir, None))
 
 
 def dq_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names, keys and labels with leading or trailing spaces."""
     return quality.dq_whitespace(_silver(spark, source_dir, None))
 
 
 def dq_negative_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose cost is missing or negative."""
     return quality.dq_negative_costs(_silver(spark, source_dir, None)["crm_prd_info"])
 
 
 def dq_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity ending before it starts, and orders dated after shipping or due dates."""
     s = _silver(spark, source_dir, None)
     return quality.dq_date_order(s["crm_prd_info"], s["crm_sales_details"])
 
 
 def dq_invalid_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw integer sales dates that are not plausible yyyymmdd values."""
     return quality.dq_invalid_int_dates(read_bronze_table(spark, source_dir, "crm_sales_details"))
 
 
 def dq_amount_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, quantity and price combinations still inconsistent after repair."""
     return quality.dq_amount_consistency(_silver(spark, source_dir, None)["crm_sales_details"])
 
 
 def dq_birthdate_range(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Birthdates before 1924 or after the run date."""
     day = run_date(as_of)
     return quality.dq_birthdate_range(_silver(spark, source_dir, day)["erp_cust_az12"], day)
 
 
 def dq_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales with unknown products or customers, and ERP customers missing from the CRM."""
     s = _silver(spark, source_dir, None)
     return quality.dq_orphans(
         read_bronze_table(spark, source_dir, "crm_sales_details"),
@@ -296,14 +336,17 @@ def dq_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows that miss either dimension."""
     return quality.dq_star_integrity(star(spark, source_dir).fact)
 
 
 def dq_mapping_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw code next to its standard value."""
     return quality.dq_mapping_preview(read_bronze(spark, source_dir))
 
 
 def dq_repair_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw inconsistent amounts and prices next to their repaired values."""
     return quality.dq_repair_preview(read_bronze_table(spark, source_dir, "crm_sales_details"))
 
 
