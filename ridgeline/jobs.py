@@ -476,3 +476,8 @@ def customer_clusters(spark: SparkSession, source_dir: str, as_of: dt.date | Non
 def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, days to ship and late shipments per order month."""
     return reports.shipping_performance(star(spark, source_dir).fact)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers by year of first order, with activity, revenue and retention in later years."""
+    return reports.customer_cohorts(star(spark, source_dir).fact)

@@ -486,3 +486,36 @@ def product_months(fact: DataFrame) -> DataFrame:
     return fact.groupBy("product_key", month_start("order_date").alias("order_date")).agg(
         _sum("sales_amount").alias("sales_amount"), _sum("quantity").alias("quantity")
     )
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Buyers grouped by the year of their first dated order, followed through later years.
+
+    Per cohort year and order year: the cohort's size, how many of its
+    customers ordered that year, their revenue, and retention as percent text
+    (active over cohort size). Only dated lines with a known customer count.
+    The fact is first reduced to one row per customer and year, so every
+    later step works on that much smaller table.
+    """
+    yearly = (
+        _dated(fact)
+        .where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key", F.year("order_date").alias("order_year"))
+        .agg(_sum("sales_amount").alias("_rev"))
+    )
+    cohort = yearly.groupBy("customer_key").agg(F.min("order_year").alias("cohort_year"))
+    sizes = cohort.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = (
+        yearly.join(cohort, "customer_key")
+        .groupBy("cohort_year", "order_year")
+        .agg(F.count(F.lit(1)).alias("active_customers"), _sum("_rev").alias("revenue"))
+    )
+    out = active.join(sizes, "cohort_year")
+    return out.select(
+        F.col("cohort_year").cast("int"),
+        F.col("order_year").cast("int"),
+        "cohort_customers",
+        "active_customers",
+        "revenue",
+        percent_text("active_customers", "cohort_customers").alias("retention"),
+    ).orderBy("cohort_year", "order_year")
