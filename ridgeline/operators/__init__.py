@@ -14,7 +14,7 @@ from ridgeline.operators.analytics import (
 from ridgeline.operators.dedup import dedup_latest
 from ridgeline.operators.joins import sized_broadcast
 from ridgeline.operators.keys import dense_surrogate_key
-from ridgeline.operators.versions import current_versions, derive_validity
+from ridgeline.operators.versions import current_versions, derive_validity, next_in_group
 
 __all__ = [
     "band",
@@ -26,6 +26,7 @@ __all__ = [
     "dense_surrogate_key",
     "derive_validity",
     "measure_by",
+    "next_in_group",
     "rank_at_most",
     "running_total",
     "share_of_total",

@@ -1,27 +1,95 @@
-"""Validity ranges of versioned rows."""
+"""Validity ranges of versioned rows, and the next value within an ordered group."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.sources.storage import scratch_root
+
+# Inputs up to this many rows take one window partitioned by the group keys.
+MAX_WINDOW_ROWS = 2_000_000
+
+
+def next_in_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same ``keys`` group by ``order``.
+
+    Groups compare keys with NULL as a value; ``order`` is ascending with NULL
+    first. The last row of each group gets NULL.
+
+    Up to ``max_window_rows`` rows this is one ``lead`` window. Beyond that a
+    single group may be too large for one task, so the rows are range
+    partitioned on keys and order (placement checkpointed, so every pass sees
+    the same partitions), ``lead`` runs per partition and group, and the last
+    row of each stretch takes its successor from the first row of the next
+    partition, a table of at most one row per partition.
+    """
+    keys, order = list(keys), list(order)
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    n = df.count()
+    if n <= max_window_rows:
+        return df.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*sort)))
+
+    scratch_root(df.sparkSession)
+    parts = max(2, math.ceil(n / max_window_rows))
+    placed = (
+        df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in keys], *sort)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    w = Window.partitionBy("_part", *keys).orderBy(*sort)
+    local = placed.withColumn("_next", F.lead(value).over(w)).withColumn(
+        "_last", F.lead(F.lit(True)).over(w).isNull()
+    )
+    # The first row of every non-empty partition, in the same order as the
+    # range partitioning (struct comparison is ascending with NULL first).
+    firsts = placed.groupBy("_part").agg(
+        F.min_by(
+            F.struct(*[F.col(k).alias(k) for k in keys], F.col(value).alias("_value")),
+            F.struct(*[F.col(c) for c in keys + order]),
+        ).alias("_first")
+    )
+    # At most one row per partition.
+    following = firsts.select(
+        "_part", F.lead("_first").over(Window.orderBy("_part")).alias("_following")
+    )
+    joined = local.join(F.broadcast(following), "_part", "left")
+    same_group = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_following.{k}")) for k in keys])
+    filled = F.when(F.col("_last") & F.col("_following").isNotNull() & same_group, F.col("_following._value"))
+    return joined.withColumn(name, F.coalesce(F.col("_next"), filled)).drop(
+        "_part", "_next", "_last", "_following"
+    )
+
 
 def derive_validity(
-    start: Column,
+    df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
-) -> Column:
-    """End date of a version: the day before the next version of the same key starts.
-
-    ``start`` is the version's start date, ``keys`` the columns that identify
-    the versioned entity (NULL keys form one group) and ``order`` the ordering
-    of versions (put the raw start first, then a unique id). The last version
-    gets NULL, which means "current".
+    start: str,
+    order: Sequence[str],
+    name: str,
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Add ``name``: the day before the next version of the same key starts.
+
+    ``keys`` identify the versioned entity (NULL keys form one group),
+    ``start`` is the version's start (its calendar date is used) and
+    ``order`` orders the versions (put the raw start first, then a unique id).
+    The last version gets NULL, which means "current".
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return F.date_sub(F.lead(start).over(w), 1)
+    with_start = df.withColumn("_start_date", F.col(start).cast("date"))
+    out = next_in_group(with_start, keys, order, "_start_date", "_next_start", max_window_rows)
+    return out.withColumn(name, F.date_sub("_next_start", 1)).drop("_start_date", "_next_start")
 
 
 def current_versions(df: DataFrame, end: str) -> DataFrame:

@@ -80,21 +80,18 @@ def silver_products(crm_prd_info: DataFrame, load_time: LoadTime) -> DataFrame:
     date is ignored.
     """
     cat_id, number = split_composite_key("prd_key")
-    start = F.col("prd_start_dt").cast("date")
-    end = derive_validity(
-        start,
-        keys=["prd_key"],
-        order=[F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc()],
+    versions = derive_validity(
+        crm_prd_info, keys=["prd_key"], start="prd_start_dt", order=["prd_start_dt", "prd_id"], name="_end"
     )
-    return crm_prd_info.select(
+    return versions.select(
         F.col("prd_id").cast("bigint"),
         cat_id.alias("cat_id"),
         number.alias("prd_key"),
         "prd_nm",
         fill_default("prd_cost", 0).alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
-        start.alias("prd_start_dt"),
-        end.alias("prd_end_dt"),
+        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+        F.col("_end").alias("prd_end_dt"),
         load_stamp(load_time),
     )
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ridgeline.operators import dedup_latest, dense_surrogate_key, rank_at_most, top_n
+from ridgeline.operators import dedup_latest, dense_surrogate_key, next_in_group, rank_at_most, top_n
 from ridgeline.operators.analytics import compare_to_group_mean, compare_to_previous, cumulative_truncated_mean, running_total
 from ridgeline.operators.quality import check_orphans, check_primary_key, check_unique, check_whitespace
 
@@ -80,3 +82,18 @@ def test_checks(spark):
     child = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k bigint")
     parent = spark.createDataFrame([(1,), (None,)], "k bigint")
     assert [(r.orphan_key, r.row_count) for r in check_orphans(child, "k", parent, "k").collect()] == [("2", 2)]
+
+
+def test_next_in_group_splits_a_hot_group_and_matches_one_window(spark):
+    rng = random.Random(3)
+    # Made-up versions: a third of the rows share one key, some keys are NULL, starts repeat.
+    rows = []
+    for i in range(1500):
+        key = "HOT" if i % 3 == 0 else (None if i % 17 == 0 else f"k{rng.randrange(60)}")
+        start = None if i % 41 == 0 else dt.date(2010, 1, 1) + dt.timedelta(days=rng.randrange(900))
+        rows.append((key, start, i))
+    df = spark.createDataFrame(rows, "k string, s date, id bigint").repartition(5)
+    split = next_in_group(df, ["k"], ["s", "id"], "s", "nxt", max_window_rows=100)
+    w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
+    whole = df.withColumn("nxt", F.lead("s").over(w))
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, whole.collect()))
