@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("source_dir", help="folder of the six extracts (Parquet; CSV for the CSV loads; a file for csv_ingest)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="run date (default: today)")
-    parser.add_argument("--output", help="write the result here as Parquet (overwrites)")
+    parser.add_argument("--output", help="write the result here as Parquet (a new path; an existing one is an error)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.source_dir, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -1,29 +1,31 @@
-"""A table keyed by some columns, updated in place by micro-batches.
+"""A table keyed by some columns, kept current by micro-batches.
 
 Each micro-batch of a streaming aggregation in ``update`` mode carries the
-new, complete values of the keys it changed. :meth:`KeyedTable.upsert`
-replaces those keys' rows and keeps the rest.
+new, complete values of the keys it changed. :meth:`KeyedTable.upsert` writes
+just those rows, tagged with the batch id, as a new folder; nothing already
+written is rewritten or removed, so an upsert costs as much as its batch.
+Every ``base_every`` batches the whole current table is also written once as
+a base. :meth:`KeyedTable.read` takes the newest base and the batches after
+it and keeps, per key, the row of the latest batch.
 
-The table is partitioned by a hash bucket of its key. An upsert reads only
-the buckets its keys fall in, merges, and rewrites just those buckets with
-Spark's dynamic partition overwrite; untouched buckets are never read or
-written. Because every update row holds the key's complete value, replaying a
-batch after a failure gives the same rows. Keys match NULL-safely: a NULL key
-is one row like any other.
+Folders count only once Spark has committed them (``_SUCCESS``). A batch
+replayed after a failure finds its committed folder and is skipped; a
+half-written attempt is ignored and the replay writes a fresh one. Keys
+compare NULL-safely: a NULL key is one row like any other.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.sources.storage import path_exists, scratch_root
+from ridgeline.sources.storage import hadoop_fs, path_exists
 
-# Hash buckets of a keyed table; a micro-batch rewrites the buckets it touches.
-BUCKETS = 64
+# Write a full base after this many batches, so reads merge few batches.
+BASE_EVERY = 20
 
 
 class KeyedTable:
@@ -33,49 +35,62 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         columns: Sequence[str],
-        buckets: int = BUCKETS,
+        base_every: int = BASE_EVERY,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.columns = list(columns)
-        self.buckets = buckets
-        # Upserts checkpoint merged rows before overwriting their buckets.
-        scratch_root(spark)
+        self.base_every = base_every
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _committed(self, prefix: str) -> dict[int, str]:
+        """Batch id -> one committed folder whose name starts with ``prefix``."""
+        fs, p = hadoop_fs(self.spark, self.path)
+        if not fs.exists(p):
+            return {}
+        out: dict[int, str] = {}
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if not (status.isDirectory() and name.startswith(prefix)):
+                continue
+            batch = int(name[len(prefix) :].split("-", 1)[0])
+            folder = f"{self.path}/{name}"
+            if batch not in out and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                out[batch] = folder
+        return out
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """The row of the latest batch per key."""
+        payload = [c for c in self.columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("_batch")).alias("_row")
+        )
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*self.columns)
+
+    def _current_with_batch(self) -> DataFrame | None:
+        bases = self._committed("base-")
+        deltas = self._committed("batch-")
+        start = max(bases) if bases else -1
+        paths = ([bases[start]] if bases else []) + [deltas[b] for b in sorted(deltas) if b > start]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        if not path_exists(self.spark, self.path):
-            raise FileNotFoundError(f"no keyed table under {self.path}")
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        rows = self._current_with_batch()
+        if rows is None:
+            raise FileNotFoundError(f"no committed batch under {self.path}")
+        return self._merge(rows)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in ``batch`` and keep the others."""
-        updates = batch.select(*self.columns).withColumn("_bucket", self._bucket())
-        # Dynamic overwrites commit partition folders, not a root ``_SUCCESS``;
-        # the table exists once its folder does.
-        if path_exists(self.spark, self.path):
-            # At most ``buckets`` values.
-            touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
-            if not touched:
-                return
-            current = (
-                self.spark.read.schema(updates.schema)
-                .parquet(self.path)
-                .where(F.col("_bucket").isin(touched))
-            )
-            same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(updates[k]) for k in self.keys])
-            merged = current.join(updates, same_key, "left_anti").unionByName(updates)
-            # Materialise before overwriting the buckets it was read from.
-            merged = merged.checkpoint()
-        else:
-            merged = updates
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.path)
-        )
+        """Record the complete new values of the keys in ``batch``."""
+        if batch_id in self._committed("batch-"):
+            return
+        tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.select(*self.columns, F.lit(batch_id).cast("bigint").alias("_batch")).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.path}/batch-{tag}")
+        if (batch_id + 1) % self.base_every == 0:
+            base = self._merge(self._current_with_batch()).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            base.write.mode("errorifexists").parquet(f"{self.path}/base-{tag}")

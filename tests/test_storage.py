@@ -55,14 +55,24 @@ def test_csv_ingest_fails_on_malformed_lines(spark, scratch, bad_line):
 
 
 def test_keyed_table_upsert_is_replay_safe(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "kt"), ["k"], ["k", "v"], buckets=8)
+    table = KeyedTable(spark, os.path.join(scratch, "kt"), ["k"], ["k", "v"], base_every=3)
     schema = "k bigint, v bigint"
-    table.upsert(spark.createDataFrame([(k, k) for k in range(200)] + [(None, 5)], schema), 0)
-    changed = [(1, 11), (150, 1500), (1000, 7), (None, 6)]
-    table.upsert(spark.createDataFrame(changed, schema), 1)
-    # The same batch again, as after a failure before the progress was saved.
-    table.upsert(spark.createDataFrame(changed, schema), 1)
-    got = {r.k: r.v for r in table.read().collect()}
-    want = {k: k for k in range(200)} | {1: 11, 150: 1500, 1000: 7, None: 6}
-    assert got == want
+    want = {}
+    batches = [
+        [(k, k) for k in range(200)] + [(None, 5)],
+        [(1, 11), (150, 1500), (1000, 7), (None, 6)],
+        [(2, 22)],
+        [(1, 12), (None, 8)],
+        [(3, 33)],
+    ]
+    for i, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, schema), i)
+        # The same batch again, as after a failure before the progress was saved.
+        table.upsert(spark.createDataFrame(rows, schema), i)
+        want.update(dict(rows))
+        got = {r.k: r.v for r in table.read().collect()}
+        assert got == want, i
     assert table.read().count() == len(want)
+    folders = sorted(os.listdir(os.path.join(scratch, "kt")))
+    assert sum(f.startswith("batch-") for f in folders) == len(batches)
+    assert sum(f.startswith("base-") for f in folders) == 1
