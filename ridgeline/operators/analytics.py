@@ -68,10 +68,11 @@ def cumulative_truncated_mean(value: str, order: str) -> Column:
 def compare_to_group_mean(
     df: DataFrame, group: str, value: str, labels: tuple[str, str, str] = ("Above Avg", "Below avg", "Avg")
 ) -> DataFrame:
-    """Append ``avg_<value>``-style columns: the group's truncated mean, the difference and a label.
+    """Append the group's truncated mean of ``value``, the difference from it, and a label.
 
     Adds ``avg_sales``, ``diff_avg`` and ``avg_change``; the label is the
-    first of ``labels`` when above the mean, the second when below, else the third.
+    first of ``labels`` when above the mean, the second when below, else the
+    third (a NULL difference included).
     """
     w = Window.partitionBy(group)
     avg = int_div(F.sum(value).over(w), F.count(value).over(w))
@@ -109,7 +110,7 @@ def share_of_total(df: DataFrame, value: str, total: str, share: str) -> DataFra
     return out.withColumn(share, percent_text(value, total))
 
 
-def band(c: Column, bands: Sequence[tuple[str, Column]], otherwise: str) -> Column:
+def band(bands: Sequence[tuple[str, Column]], otherwise: str) -> Column:
     """First matching ``(label, condition)`` wins; ``otherwise`` for the rest, NULL included."""
     out = None
     for label, cond in bands:

@@ -31,8 +31,8 @@ from ridgeline.operators import (
     top_n,
 )
 
-# Unit-cost bands: (label, upper bound inclusive); below 100 is its own band
-# and anything above 1000, or unknown, is the last.
+# Unit-cost band labels, lowest first: under 100, 100 to 500, over 500 to
+# 1000, and the rest (above 1000 or unknown).
 COST_BANDS = ("Below 100", "100-500", "500-1000", "above 1000")
 
 # Customer segments by history length (months) and spending.
@@ -84,7 +84,6 @@ def cost_band(cost: Column) -> Column:
     """The unit-cost band of a cost; NULL falls in the last band."""
     below, low, mid, high = COST_BANDS
     return band(
-        cost,
         [(below, cost < 100), (low, cost.between(100, 500)), (mid, (cost > 500) & (cost <= 1000))],
         high,
     )
