@@ -66,18 +66,23 @@ def cumulative_truncated_mean(value: str, order: str) -> Column:
 
 
 def compare_to_group_mean(
-    df: DataFrame, group: str, value: str, labels: tuple[str, str, str] = ("Above Avg", "Below avg", "Avg")
+    df: DataFrame,
+    group: str,
+    value: str,
+    labels: tuple[str, str, str] = ("Above Avg", "Below avg", "Avg"),
+    names: tuple[str, str, str] = ("avg_sales", "diff_avg", "avg_change"),
 ) -> DataFrame:
     """Append the group's truncated mean of ``value``, the difference from it, and a label.
 
-    Adds ``avg_sales``, ``diff_avg`` and ``avg_change``; the label is the
-    first of ``labels`` when above the mean, the second when below, else the
-    third (a NULL difference included).
+    ``names`` name the three new columns. The label is the first of
+    ``labels`` when above the mean, the second when below, else the third (a
+    NULL difference included).
     """
+    mean, diff, label = names
     w = Window.partitionBy(group)
     avg = int_div(F.sum(value).over(w), F.count(value).over(w))
-    out = df.withColumn("avg_sales", avg).withColumn("diff_avg", F.col(value) - F.col("avg_sales"))
-    return out.withColumn("avg_change", _label("diff_avg", labels))
+    out = df.withColumn(mean, avg).withColumn(diff, F.col(value) - F.col(mean))
+    return out.withColumn(label, _label(diff, labels))
 
 
 def compare_to_previous(
@@ -86,13 +91,17 @@ def compare_to_previous(
     order: str,
     value: str,
     labels: tuple[str, str, str] = ("Increase", "Decrease", "No Change"),
+    names: tuple[str, str, str] = ("py_year_sales", "diff_year", "py_change"),
 ) -> DataFrame:
-    """Append the previous row's value in the group, the difference and a label."""
+    """Append the previous row's value in the group by ``order``, the difference and a label.
+
+    ``names`` name the three new columns; labels work as in
+    :func:`compare_to_group_mean`.
+    """
+    previous, diff, label = names
     w = Window.partitionBy(group).orderBy(order)
-    out = df.withColumn("py_year_sales", F.lag(value).over(w)).withColumn(
-        "diff_year", F.col(value) - F.col("py_year_sales")
-    )
-    return out.withColumn("py_change", _label("diff_year", labels))
+    out = df.withColumn(previous, F.lag(value).over(w)).withColumn(diff, F.col(value) - F.col(previous))
+    return out.withColumn(label, _label(diff, labels))
 
 
 def _label(diff: str, labels: tuple[str, str, str]) -> Column:
