@@ -95,7 +95,12 @@ class TableStore:
         """
         version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{name}_{version}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = (
+            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("errorifexists")
+            # Smaller files than the default codec, so every later scan reads less.
+            .option("compression", "zstd")
+        )
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(name)}/{version}")
