@@ -186,7 +186,7 @@ def report_inputs(star: Star, store: TableStore) -> ReportInputs:
 
 
 def gold_reports_refresh(
-    spark: SparkSession, star: Star, store: TableStore, as_of: dt.date, parallelism: int = 4
+    spark: SparkSession, star: Star, store: TableStore, as_of: dt.date, parallelism: int = 8
 ) -> DataFrame:
     """Write every business report as its own table from one star.
 

@@ -248,7 +248,7 @@ def suite(
 
 
 def quality_report(
-    spark: SparkSession, checks: Mapping[str, DataFrame], store: TableStore, parallelism: int = 4
+    spark: SparkSession, checks: Mapping[str, DataFrame], store: TableStore, parallelism: int = 8
 ) -> DataFrame:
     """Run every check, keep each one's rows as a table, and record pass or fail.
 
