@@ -79,7 +79,7 @@ def load_silver(
     audit: LoadAudit,
     as_of: dt.date,
     load_time: dt.datetime,
-    parallelism: int = 3,
+    parallelism: int = 6,
 ) -> dict[str, DataFrame]:
     """Rebuild the six silver tables from bronze, stamped with one load time.
 
