@@ -34,14 +34,15 @@ class LoadAudit:
     run_id: str = field(default_factory=lambda: dt.datetime.now().strftime("%Y%m%dT%H%M%S%f"))
     rows: list[tuple] = field(default_factory=list)
 
-    def load(self, layer: str, table: str, write: Callable[[], int]) -> int:
+    def load(self, layer: str, table: str, write: Callable[[], int], flush_on_error: bool = True) -> int:
         """Run ``write`` (which returns the rows written) and record the outcome."""
         start = time.perf_counter()
         try:
             n = write()
         except Exception as exc:
             self.rows.append((layer, table, None, "failed", time.perf_counter() - start, str(exc)[:2000]))
-            self.flush()
+            if flush_on_error:
+                self.flush()
             raise
         self.rows.append((layer, table, int(n), "success", time.perf_counter() - start, None))
         return n
@@ -57,19 +58,46 @@ class LoadAudit:
             ).coalesce(1).write.mode("append").parquet(self.path)
 
 
+def _load_concurrently(
+    audit: LoadAudit, layer: str, writes: Mapping[str, Callable[[], int]], parallelism: int
+) -> None:
+    """Run the tables' writes at once; audit rows keep table order.
+
+    Every table's load finishes (or fails) before the run goes on; if any
+    failed, the audit is written and the first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(audit.load, layer, name, write, False) for name, write in writes.items()]
+    order = list(writes)
+    done = [r for r in audit.rows if r[0] == layer]
+    audit.rows[:] = [r for r in audit.rows if r[0] != layer] + sorted(done, key=lambda r: order.index(r[1]))
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        audit.flush()
+        raise errors[0]
+
+
 def _rows(audit: LoadAudit, layer: str) -> DataFrame:
     return audit.frame().where(F.col("layer") == layer).select("table_name", "row_count")
 
 
 def load_bronze(
-    spark: SparkSession, extracts: Mapping[str, str], store: TableStore, audit: LoadAudit
+    spark: SparkSession,
+    extracts: Mapping[str, str],
+    store: TableStore,
+    audit: LoadAudit,
+    parallelism: int = 6,
 ) -> dict[str, DataFrame]:
-    """Read the six CSV extracts with their declared schemas into bronze tables.
+    """Read the six CSV extracts with their declared schemas into bronze tables, all at once.
 
-    A malformed line fails its table's load and stops the run.
+    A malformed line fails its table's load, which keeps its previous
+    version, and stops the run once the other tables have finished.
     """
-    for name in BRONZE_TABLES:
-        audit.load("bronze", name, lambda n=name: store.full_refresh(csv_ingest(spark, extracts[n], BRONZE[n]), n))
+    writes = {
+        name: (lambda n=name: store.full_refresh(csv_ingest(spark, extracts[n], BRONZE[n]), n))
+        for name in BRONZE_TABLES
+    }
+    _load_concurrently(audit, "bronze", writes, parallelism)
     return {name: store.read(name) for name in BRONZE_TABLES}
 
 
@@ -86,18 +114,8 @@ def load_silver(
     No silver table reads another, so they are written concurrently.
     """
     silver = build_silver(dict(bronze), as_of, load_time)
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = [
-            pool.submit(audit.load, "silver", name, lambda n=name: store.full_refresh(silver[n], n))
-            for name in BRONZE_TABLES
-        ]
-        for f in futures:
-            f.result()
-    # Concurrent loads finish in any order; keep the audit in table order.
-    done = [r for r in audit.rows if r[0] == "silver"]
-    audit.rows[:] = [r for r in audit.rows if r[0] != "silver"] + sorted(
-        done, key=lambda r: BRONZE_TABLES.index(r[1])
-    )
+    writes = {name: (lambda n=name: store.full_refresh(silver[n], n)) for name in BRONZE_TABLES}
+    _load_concurrently(audit, "silver", writes, parallelism)
     return {name: store.read(name) for name in BRONZE_TABLES}
 
 
