@@ -166,10 +166,12 @@ def warehouse_refresh(
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """What the batch reports read: the star, and the fact summed per product and month."""
+    """What the batch reports read: the star, the fact summed per product and
+    month, and the fact reduced to one row per customer."""
 
     star: Star
     product_months: DataFrame
+    customers: DataFrame
 
 
 # Report name -> how to compute it from the report inputs and the run date.
@@ -180,27 +182,28 @@ REPORTS: dict[str, Callable[[ReportInputs, dt.date], DataFrame]] = {
     "products_by_category": lambda i, d: reports.products_by_category(i.star.products),
     "avg_cost_by_category": lambda i, d: reports.avg_cost_by_category(i.star.products),
     "revenue_by_category": lambda i, d: reports.revenue_by_category(i.product_months, i.star.products),
-    "revenue_by_customer": lambda i, d: reports.revenue_by_customer(i.star.fact, i.star.customers),
-    "items_by_country": lambda i, d: reports.items_by_country(i.star.fact, i.star.customers),
+    "revenue_by_customer": lambda i, d: reports.revenue_by_customer(i.customers, i.star.customers),
+    "items_by_country": lambda i, d: reports.items_by_country(i.customers, i.star.customers),
     "top_products": lambda i, d: reports.top_products(i.product_months, i.star.products),
     "ranked_products": lambda i, d: reports.ranked_products(i.product_months, i.star.products),
     "bottom_products": lambda i, d: reports.bottom_products(i.product_months, i.star.products),
-    "top_customers": lambda i, d: reports.top_customers(i.star.fact, i.star.customers),
-    "fewest_order_customers": lambda i, d: reports.fewest_order_customers(i.star.fact, i.star.customers),
+    "top_customers": lambda i, d: reports.top_customers(i.customers, i.star.customers),
+    "fewest_order_customers": lambda i, d: reports.fewest_orders_from_summary(i.customers, i.star.customers),
     "monthly_sales": lambda i, d: reports.monthly_sales(i.star.fact),
     "running_sales": lambda i, d: reports.running_sales(i.star.fact),
     "yearly_product_performance": lambda i, d: reports.yearly_product_performance(i.product_months, i.star.products),
     "category_share": lambda i, d: reports.category_share(i.product_months, i.star.products),
     "cost_segments": lambda i, d: reports.cost_segments(i.star.products),
-    "customer_lifespan": lambda i, d: reports.customer_lifespan(i.star.fact),
-    "customer_segments": lambda i, d: reports.customer_segments(reports.customer_lifespan(i.star.fact)),
+    "customer_lifespan": lambda i, d: reports.lifespan_from_summary(i.customers),
+    "customer_segments": lambda i, d: reports.customer_segments(reports.lifespan_from_summary(i.customers)),
 }
 
 
 def report_inputs(star: Star, store: TableStore) -> ReportInputs:
-    """Store the product-month summary next to the reports and pair it with the star."""
+    """Store the two summaries next to the reports and pair them with the star."""
     store.full_refresh(reports.product_months(star.fact), "product_months")
-    return ReportInputs(star, store.read("product_months"))
+    store.full_refresh(reports.customer_summary(star.fact), "customer_summary")
+    return ReportInputs(star, store.read("product_months"), store.read("customer_summary"))
 
 
 def gold_reports_refresh(
@@ -208,8 +211,8 @@ def gold_reports_refresh(
 ) -> DataFrame:
     """Write every business report as its own table from one star.
 
-    The fact is summed per product and month once; the product reports read
-    that summary. Reports are written concurrently and counted while written.
+    The fact is summed per product and month and per customer once; the
+    product and customer reports read those summaries. Reports are written concurrently and counted while written.
     Returns ``report_name`` and ``row_count``.
     """
     inputs = report_inputs(star, store)

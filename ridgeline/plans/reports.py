@@ -155,7 +155,12 @@ def top_customers(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFra
 def fewest_order_customers(fact: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` customers with the fewest distinct orders."""
     per_customer = _per_key(fact, "customer_key", total_orders=F.count_distinct("order_number"))
-    smallest = top_n(per_customer, "total_orders", n, ["customer_key"], largest=False)
+    return fewest_orders_from_summary(per_customer, customers, n)
+
+
+def fewest_orders_from_summary(summary: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
+    """:func:`fewest_order_customers` from a per-customer ``total_orders`` column."""
+    smallest = top_n(summary.select("customer_key", "total_orders"), "total_orders", n, ["customer_key"], largest=False)
     joined = _with_attribute(smallest, customers, "customer_key", "first_name", "last_name")
     return joined.select("customer_key", "first_name", "last_name", "total_orders").orderBy(
         "total_orders", F.col("customer_key").asc_nulls_first()
@@ -353,11 +358,22 @@ def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
 def customer_lifespan(fact: DataFrame) -> DataFrame:
     """Per customer key (NULL included): spending, first and last order, months between."""
     out = fact.groupBy("customer_key").agg(
-        _sum("sales_amount").alias("total_spending"),
+        _sum("sales_amount").alias("sales_amount"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
-    return out.withColumn("lifespan", month_boundaries("first_order", "last_order").cast("int"))
+    return lifespan_from_summary(out)
+
+
+def lifespan_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`customer_lifespan` from per-customer ``sales_amount``, ``first_order`` and ``last_order``."""
+    return summary.select(
+        "customer_key",
+        F.col("sales_amount").alias("total_spending"),
+        "first_order",
+        "last_order",
+        month_boundaries("first_order", "last_order").cast("int").alias("lifespan"),
+    )
 
 
 def segment(lifespan: Column, spending: Column) -> Column:
@@ -472,6 +488,23 @@ def shipping_performance(fact: DataFrame) -> DataFrame:
 # --- shared summaries --------------------------------------------------------
 
 
+def customer_summary(fact: DataFrame) -> DataFrame:
+    """The fact reduced to one row per customer key (NULL included).
+
+    ``sales_amount`` and ``quantity`` are sums, so revenue and quantity
+    reports read it as they read the fact; ``first_order``, ``last_order``
+    and ``total_orders`` (distinct order numbers) feed the lifespan and
+    fewest-orders reports.
+    """
+    return fact.groupBy("customer_key").agg(
+        _sum("sales_amount").alias("sales_amount"),
+        _sum("quantity").alias("quantity"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
+        F.count_distinct("order_number").alias("total_orders"),
+    )
+
+
 def product_months(fact: DataFrame) -> DataFrame:
     """The fact summed per product key and order month (NULL date kept as one month).
 

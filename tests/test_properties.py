@@ -68,7 +68,7 @@ def _plan(df) -> str:
 
 def test_report_plans_have_no_python_and_read_only_needed_columns(spark):
     star = gold_star(spark, data_dir("sf0.001"), AS_OF, LOAD_TIME)
-    inputs = ReportInputs(star, reports.product_months(star.fact))
+    inputs = ReportInputs(star, reports.product_months(star.fact), reports.customer_summary(star.fact))
     plans = {name: _plan(fn(inputs, AS_OF)) for name, fn in REPORTS.items()}
     plans["customer_report"] = _plan(reports.customer_report(star.fact, star.customers, AS_OF))
     plans["category_sales_trend"] = _plan(advanced.category_sales_trend(star.fact, star.products))
@@ -104,3 +104,20 @@ def test_product_reports_agree_on_the_monthly_summary(spark):
         from_fact = [tuple(r) for r in build(star.fact, star.products).collect()]
         from_summary = [tuple(r) for r in build(summary, star.products).collect()]
         assert from_fact == from_summary, build.__name__
+
+
+def test_customer_reports_agree_on_the_customer_summary(spark):
+    star = gold_star(spark, data_dir("odd"), AS_OF, LOAD_TIME)
+    summary = reports.customer_summary(star.fact)
+    pairs = [
+        (reports.revenue_by_customer(star.fact, star.customers), reports.revenue_by_customer(summary, star.customers)),
+        (reports.items_by_country(star.fact, star.customers), reports.items_by_country(summary, star.customers)),
+        (reports.top_customers(star.fact, star.customers), reports.top_customers(summary, star.customers)),
+        (
+            reports.fewest_order_customers(star.fact, star.customers),
+            reports.fewest_orders_from_summary(summary, star.customers),
+        ),
+        (reports.customer_lifespan(star.fact), reports.lifespan_from_summary(summary)),
+    ]
+    for from_fact, from_summary in pairs:
+        assert sorted(map(repr, from_fact.collect())) == sorted(map(repr, from_summary.collect()))
