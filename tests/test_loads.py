@@ -86,3 +86,15 @@ def test_a_malformed_extract_fails_its_table_and_keeps_the_previous_version(spar
     assert [(r.layer, r.table_name) for r in failed] == [("bronze", "crm_sales_details")]
     assert failed[0].error
     assert TableStore(spark, os.path.join(wh, "bronze")).read("crm_sales_details").count() == 4
+
+
+def test_publish_gold_registers_the_star_for_sql(spark):
+    from ridgeline import jobs
+    from tests.conftest import data_dir
+
+    counts = {r.table_name: r.row_count for r in jobs.publish_gold(spark, data_dir("sf0.001")).collect()}
+    assert set(counts) == {"dim_customers", "dim_products", "fact_sales"}
+    for name, n in counts.items():
+        assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n == n
+    keys = spark.sql("SELECT min(customer_key) AS lo, max(customer_key) AS hi, count(*) AS n FROM dim_customers").first()
+    assert (keys.lo, keys.hi) == (1, keys.n)
