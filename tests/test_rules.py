@@ -98,6 +98,7 @@ def test_percent_text(spark):
 
 
 def test_silver_customers_keeps_newest_row(spark):
+    # Made-up customer records.
     rows = [
         (1, "CU1", " Ann ", "Lee ", "m", " f", D(2020, 1, 1)),
         (1, "CU1", "Ann", "Lee", "S", "F", D(2020, 2, 1)),
@@ -127,6 +128,7 @@ def test_silver_customers_keeps_newest_row(spark):
 
 def test_silver_products_validity(spark):
     ts = dt.datetime
+    # Made-up product versions.
     rows = [
         (1, "AA-BB-X", "a", 10, "M ", ts(2011, 7, 1), None),
         (2, "AA-BB-X", "a", None, "r", ts(2012, 7, 1), ts(2000, 1, 1)),
@@ -153,6 +155,7 @@ def test_silver_products_validity(spark):
 
 
 def test_silver_locations_and_demographics(spark):
+    # Made-up ERP rows.
     loc = spark.createDataFrame([("CU-0001", " usa"), ("cu-0002", None)], "cid string, cntry string")
     got = [tuple(r)[:2] for r in S.silver_locations(loc, LOAD_TIME).collect()]
     assert got == [("CU0001", "United states"), ("cu0002", "n/a")]
@@ -165,6 +168,7 @@ def test_silver_locations_and_demographics(spark):
 
 
 def test_clean_sales_keeps_every_line(spark):
+    # Made-up sales lines: one repeated three times, one with nothing known.
     raw = spark.createDataFrame(
         [("SO1", "K", 1, 20240101, 0, 202401, 10, 1, 10)] * 3 + [("SO2 ", None, None, None, None, None, None, None, None)],
         "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, "
