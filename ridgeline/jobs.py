@@ -3,7 +3,8 @@
 Each function takes a SparkSession and the folder holding the six bronze
 tables as ``<name>.parquet`` and returns its result as a DataFrame. Reports
 share one materialised star per session and run date (see
-:mod:`ridgeline.plans.star`). ``as_of`` is the run date and defaults to today.
+:mod:`ridgeline.plans.star`). ``as_of`` is the run date and defaults to today; ``loaded_at``, where a job
+takes it, is the load stamp of the silver rows and defaults to now.
 """
 
 from __future__ import annotations
@@ -36,36 +37,38 @@ def star(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) ->
 # --- silver ------------------------------------------------------------------
 
 
-def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Cleaned CRM customers: newest record per id, names trimmed, codes decoded."""
-    return silver_rules.silver_customers(read_bronze_table(spark, source_dir, "crm_cust_info"), load_time())
+    return silver_rules.silver_customers(read_bronze_table(spark, source_dir, "crm_cust_info"), load_time(loaded_at))
 
 
-def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_products(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Cleaned CRM product versions with split keys and rebuilt validity."""
-    return silver_rules.silver_products(read_bronze_table(spark, source_dir, "crm_prd_info"), load_time())
+    return silver_rules.silver_products(read_bronze_table(spark, source_dir, "crm_prd_info"), load_time(loaded_at))
 
 
-def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_sales(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Cleaned CRM sales lines: parsed dates, repaired amounts and prices."""
-    return silver_rules.silver_sales(read_bronze_table(spark, source_dir, "crm_sales_details"), load_time())
+    return silver_rules.silver_sales(read_bronze_table(spark, source_dir, "crm_sales_details"), load_time(loaded_at))
 
 
-def silver_demographics(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def silver_demographics(
+    spark: SparkSession, source_dir: str, as_of: dt.date | None = None, loaded_at: dt.datetime | None = None
+) -> DataFrame:
     """Cleaned ERP demographics."""
     return silver_rules.silver_demographics(
-        read_bronze_table(spark, source_dir, "erp_cust_az12"), run_date(as_of), load_time()
+        read_bronze_table(spark, source_dir, "erp_cust_az12"), run_date(as_of), load_time(loaded_at)
     )
 
 
-def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_locations(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Cleaned ERP locations."""
-    return silver_rules.silver_locations(read_bronze_table(spark, source_dir, "erp_loc_a101"), load_time())
+    return silver_rules.silver_locations(read_bronze_table(spark, source_dir, "erp_loc_a101"), load_time(loaded_at))
 
 
-def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_categories(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The ERP category lookup, stamped with the load time."""
-    return silver_rules.silver_categories(read_bronze_table(spark, source_dir, "erp_px_cat_g1v2"), load_time())
+    return silver_rules.silver_categories(read_bronze_table(spark, source_dir, "erp_px_cat_g1v2"), load_time(loaded_at))
 
 
 def _silver(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> dict[str, DataFrame]:
@@ -394,13 +397,21 @@ def load_bronze(spark: SparkSession, extract_dir: str, warehouse_dir: str | None
 
 
 def load_silver(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: dt.date | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: dt.date | None = None,
+    loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Rebuild the six silver tables from the bronze tables of ``source_dir``."""
     warehouse_dir = warehouse_dir or new_run_dir(spark, "warehouse")
     audit = loads.LoadAudit(spark, f"{warehouse_dir}/load_audit")
     loads.load_silver(
-        read_bronze(spark, source_dir), TableStore(spark, f"{warehouse_dir}/silver"), audit, run_date(as_of), load_time()
+        read_bronze(spark, source_dir),
+        TableStore(spark, f"{warehouse_dir}/silver"),
+        audit,
+        run_date(as_of),
+        load_time(loaded_at),
     )
     audit.flush()
     return audit.frame().select("table_name", "row_count")

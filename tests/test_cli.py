@@ -17,3 +17,4 @@ def test_cli_lists_loads_and_reports():
     names = set(available_jobs())
     assert {"warehouse_refresh", "load_bronze", "csv_ingest", "kpi_report", "quality_report"} <= names
     assert "star" not in names
+

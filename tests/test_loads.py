@@ -97,3 +97,9 @@ def test_publish_gold_registers_the_star_for_sql(spark):
         assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n == n
     keys = spark.sql("SELECT min(customer_key) AS lo, max(customer_key) AS hi, count(*) AS n FROM dim_customers").first()
     assert (keys.lo, keys.hi) == (1, keys.n)
+
+
+def test_silver_job_takes_a_fixed_load_stamp(spark):
+    when = dt.datetime(2024, 12, 31, 23, 0, 0)
+    rows = jobs.silver_categories(spark, data_dir("sf0.001"), loaded_at=when).collect()
+    assert rows and {r.dwh_create_date for r in rows} == {when}
