@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridgeline.operators.partitioning import spread_scan
 from ridgeline.sources.csv import EXTRACT_OPTIONS, csv_ingest
@@ -11,19 +10,18 @@ from ridgeline.sources.schemas import BRONZE, BRONZE_TABLES, GOLD, GOLD_TABLES,
 from ridgeline.sources.storage import TableStore, new_run_dir, scratch_root
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select and cast ``df``'s columns to a declared schema, in its order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct(ddl).fields])
-
-
 # Tables that grow with the business; their scans are spread when a file
 # layout (few, large row groups) gives fewer splits than the cluster has cores.
 GROWING_TABLES = ("crm_sales_details",)
 
 
 def read_bronze_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One bronze table stored as ``<source_dir>/<name>.parquet``, in its declared schema."""
-    df = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), BRONZE[name])
+    """One bronze table stored as ``<source_dir>/<name>.parquet``, read with its declared schema.
+
+    The schema is declared, not inferred from the files, which also spares
+    reading their footers when the plan is built.
+    """
+    df = spark.read.schema(struct(BRONZE[name])).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
     return spread_scan(df) if name in GROWING_TABLES else df
 
 
@@ -40,7 +38,6 @@ __all__ = [
     "GOLD_TABLES",
     "SILVER",
     "TableStore",
-    "conform",
     "csv_ingest",
     "new_run_dir",
     "read_bronze",
