@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.llm.near_duplicates import near_duplicates
+from ridgeline.llm.pair_merging import encode_texts
 from ridgeline.llm.quality_rules import apply_quality_rules
+from ridgeline.llm.repeated_passages import repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +25,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate group, by two-word shingles at 80 percent."""
     groups = near_duplicates(_table(spark, folder, "documents"), shingle_words=2, percent=80)
     return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages(_table(spark, folder, "documents"), min_words=50)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its tokens and of their decoding.
+
+    The tokenizer files are read from the folder in ``TOKENIZER_DIR``.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return encode_texts(_table(spark, folder, "documents"), vocabulary, digests_only=True)
