@@ -224,3 +224,14 @@ def _texts_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     )
     # Several rows may share an id; only those with the node's own set count.
     return found.mapInPandas(same_set, found.schema).dropDuplicates(["node"])
+
+
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one of smallest id.
+
+    Texts without words stay. Exactly repeated rows become one; different texts
+    that share an id stay or go together.
+    """
+    groups = near_duplicates(docs, id_col, text_col)
+    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
+    return docs.join(first, F.col(id_col).eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([id_col, text_col])

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgeline.llm.benchmark_leaks import benchmark_leaks
 from ridgeline.llm.near_duplicates import near_duplicates
 from ridgeline.llm.pair_merging import encode_texts
 from ridgeline.llm.quality_rules import apply_quality_rules
@@ -39,3 +40,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return encode_texts(_table(spark, folder, "documents"), vocabulary, digests_only=True)
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain an item of the benchmark, exactly or edited."""
+    return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

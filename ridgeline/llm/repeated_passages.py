@@ -169,20 +169,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def cut_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the listed passages; what stands around a cut is joined by a space."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch[text_col] = [_without(t, r) for t, r in zip(batch[text_col], batch.pop("_cuts"), strict=True)]
-            yield batch
+    cuts = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first_char", "end_char")).alias("_cuts"))
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([None if r is None else _without(t, r) for t, r in zip(text, ranges, strict=True)], dtype=object)
 
-    cuts = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct("first_char", "end_char"))).alias("_cuts"))
-    joined = docs.join(cuts, docs[id_col] == cuts["_id"], "left").drop("_id")
-    untouched = joined.where("_cuts is null").drop("_cuts")
-    return untouched.unionByName(joined.where("_cuts is not null").mapInPandas(cut, docs.schema))
+    # Only texts with a cut are sent to Python.
+    text = F.when(F.col("_cuts").isNotNull(), F.col(text_col))
+    joined = docs.join(cuts, docs[id_col] == cuts["_id"], "left")
+    return joined.withColumn(text_col, F.coalesce(cut(text, "_cuts"), text_col)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def _without(text: str, ranges) -> str:
     parts, at = [], 0
-    for r in ranges:
+    for r in sorted(ranges, key=lambda r: (r["first_char"], r["end_char"])):
         parts.append(text[at : max(at, r["first_char"])].strip(" \t\r\f\v"))
         at = max(at, r["end_char"])
     parts.append(text[at:].strip(" \t\r\f\v"))
