@@ -5,12 +5,27 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgeline.llm.benchmark_leaks import benchmark_leaks
+from ridgeline.llm.chat_snapshots import maximal_conversations
+from ridgeline.llm.language_profiles import learn_prototypes, predict_language
+from ridgeline.llm.main_text import extract_main_text
 from ridgeline.llm.near_duplicates import near_duplicates
 from ridgeline.llm.pair_merging import encode_texts
 from ridgeline.llm.quality_rules import apply_quality_rules
 from ridgeline.llm.repeated_passages import repeated_passages
+from ridgeline.llm.token_lengths import length_histogram, token_count
+from ridgeline.llm.url_filter import Rule, judge_urls, word_counts
+
+#: Sites whose pages are always or never taken; the longest fitting rule counts.
+URL_RULES = [
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +60,40 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain an item of the benchmark, exactly or edited."""
     return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", extract_main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a third of them is held out from learning."""
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "text", "lang", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)).alias("held_out")
+    )
+    prototypes = learn_prototypes(docs.where("not held_out"))
+    predicted = docs.select("doc_id", "held_out", predict_language("text", prototypes).alias("p"))
+    return predicted.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL; words are counted in the page titles."""
+    pages = _table(spark, folder, "pages")
+    titles = pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1).alias("title"))
+    return judge_urls(pages, URL_RULES, word_counts(titles))
+
+
+def tokens_per_context(spark: SparkSession, folder: str) -> DataFrame:
+    """What each context limit holds of the documents, in byte-level tokens.
+
+    The tokenizer files are read from the folder in ``TOKENIZER_DIR``.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return length_histogram(_table(spark, folder, "documents").select(token_count("text", ranks).alias("n_tokens")))
+
+
+def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rendered conversations that no longer log continues."""
+    return maximal_conversations(_table(spark, folder, "conversations"))
