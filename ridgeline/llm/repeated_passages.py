@@ -110,21 +110,25 @@ def _extend(min_words: int):
                 runs = [(s, n, s - d) for d in shifts for s, n in common_runs(a, b, d, min_words)]
                 if runs:
                     words = [m.span() for m in _WORD.finditer(text)]
-                    rows += [(doc, other, s, n, o, words[s][0], words[s + n - 1][1]) for s, n, o in runs]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PASSAGE.split(", ")])
+                    rows.append((doc, other, [(s, n, o, words[s][0], words[s + n - 1][1]) for s, n, o in sorted(set(runs))]))
+            out = pd.DataFrame(rows, columns=["doc_id", "other_id", "passages"])
+            out["passages"] = [[dict(zip(PASSAGE, p, strict=True)) for p in r] for r in out["passages"]]
+            yield out.astype({"passages": object})
 
     return run
 
 
-PASSAGE = "doc_id long, other_id long, first_word long, n_words long, other_word long, first_char long, end_char long"
+#: What is known of a passage, all whole numbers.
+PASSAGE = ("first_word", "n_words", "other_word", "first_char", "end_char")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Passages of ``min_words`` words or more that also stand in a document of smaller id.
 
-    Returns one row per passage and partner: ``doc_id`` and ``other_id``, where
-    the passage starts in each in words, its length in words, and its range
-    ``[first_char, end_char)`` in the text of ``doc_id``. The document with the
+    Returns one row per pair of documents, ``doc_id`` and ``other_id``, with their
+    ``passages``: where each starts in ``doc_id`` and in the other, in words, its
+    length in words, and its range ``[first_char, end_char)`` in the text of
+    ``doc_id``. The document with the
     smallest id is a passage's first home; every later one is listed.
     Case of A-Z and the kind of white space make no difference.
 
@@ -136,7 +140,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     and repetition within one document is not reported.
     """
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    suffixes = given.mapInPandas(_suffixes(min_words), "head long, doc_id long, at long")
+    # Stored, since range partitioning reads its input twice.
+    suffixes = materialise(given.mapInPandas(_suffixes(min_words), "head long, doc_id long, at long"))
     # A head that a third of all documents share is spread over many partitions.
     found = materialise(
         suffixes.repartitionByRange("head", "doc_id", "at")
@@ -161,15 +166,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return (
         pairs.join(given, "doc_id")
         .join(given.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
-        .mapInPandas(_extend(min_words), PASSAGE)
-        .distinct()
+        .mapInPandas(
+            _extend(min_words),
+            f"doc_id long, other_id long, passages array<struct<{', '.join(f'{c}: long' for c in PASSAGE)}>>",
+        )
     )
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the listed passages; what stands around a cut is joined by a space."""
 
-    cuts = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first_char", "end_char")).alias("_cuts"))
+    cuts = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.flatten(F.collect_list("passages")).alias("_cuts"))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:

@@ -33,7 +33,7 @@ def test_every_later_copy_of_a_long_passage_is_found(spark):
     docs = made_up_corpus(3)
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(7)
     found, texts = {}, dict(docs)
-    for r in repeated_passages(df).collect():
+    for r in repeated_passages(df).selectExpr("doc_id", "other_id", "inline(passages)").collect():
         assert r.other_id < r.doc_id and r.n_words >= 50
         a, b = texts[r.doc_id].split(), texts[r.other_id].split()
         assert a[r.first_word : r.first_word + r.n_words] == b[r.other_word : r.other_word + r.n_words]
