@@ -10,6 +10,7 @@ takes it, is the load stamp of the silver rows and defaults to now.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from ridgeline import sources
 from ridgeline.plans import advanced, loads, quality, reports
 from ridgeline.plans import silver as silver_rules
 from ridgeline.plans.run import load_time, run_date
-from ridgeline.plans.star import Star, gold_star
+from ridgeline.plans.star import Star, build_star, gold_star, publish_star
 from ridgeline.sources import (
     BRONZE,
     BRONZE_TABLES,
@@ -34,44 +35,55 @@ def star(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) ->
     return gold_star(spark, source_dir, run_date(as_of), load_time())
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` by full refresh into a new folder and return the stored rows."""
+    store = TableStore(spark, new_run_dir(spark, name))
+    store.full_refresh(df, name)
+    return store.read(name)
+
+
 # --- silver ------------------------------------------------------------------
 
 
 def silver_customers(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Cleaned CRM customers: newest record per id, names trimmed, codes decoded."""
-    return silver_rules.silver_customers(read_bronze_table(spark, source_dir, "crm_cust_info"), load_time(loaded_at))
+    rows = silver_rules.silver_customers(read_bronze_table(spark, source_dir, "crm_cust_info"), load_time(loaded_at))
+    return _stored(spark, rows, "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Cleaned CRM product versions with split keys and rebuilt validity."""
-    return silver_rules.silver_products(read_bronze_table(spark, source_dir, "crm_prd_info"), load_time(loaded_at))
+    rows = silver_rules.silver_products(read_bronze_table(spark, source_dir, "crm_prd_info"), load_time(loaded_at))
+    return _stored(spark, rows, "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Cleaned CRM sales lines: parsed dates, repaired amounts and prices."""
-    return silver_rules.silver_sales(read_bronze_table(spark, source_dir, "crm_sales_details"), load_time(loaded_at))
+    rows = silver_rules.silver_sales(read_bronze_table(spark, source_dir, "crm_sales_details"), load_time(loaded_at))
+    return _stored(spark, rows, "crm_sales_details")
 
 
 def silver_demographics(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
     """Cleaned ERP demographics."""
-    return silver_rules.silver_demographics(
-        read_bronze_table(spark, source_dir, "erp_cust_az12"), run_date(as_of), load_time(loaded_at)
-    )
+    bronze = read_bronze_table(spark, source_dir, "erp_cust_az12")
+    return _stored(spark, silver_rules.silver_demographics(bronze, run_date(as_of), load_time(loaded_at)), "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Cleaned ERP locations."""
-    return silver_rules.silver_locations(read_bronze_table(spark, source_dir, "erp_loc_a101"), load_time(loaded_at))
+    rows = silver_rules.silver_locations(read_bronze_table(spark, source_dir, "erp_loc_a101"), load_time(loaded_at))
+    return _stored(spark, rows, "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The ERP category lookup, stamped with the load time."""
-    return silver_rules.silver_categories(read_bronze_table(spark, source_dir, "erp_px_cat_g1v2"), load_time(loaded_at))
+    rows = silver_rules.silver_categories(read_bronze_table(spark, source_dir, "erp_px_cat_g1v2"), load_time(loaded_at))
+    return _stored(spark, rows, "erp_px_cat_g1v2")
 
 
-def _silver(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> dict[str, DataFrame]:
+def _silver(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> Mapping[str, DataFrame]:
     return silver_rules.build_silver(read_bronze(spark, source_dir), run_date(as_of), load_time())
 
 
@@ -366,7 +378,8 @@ def quality_report(
     root = output_dir or new_run_dir(spark, "quality")
     audit = loads.LoadAudit(spark, f"{root}/load_audit")
     silver = loads.load_silver(read_bronze(spark, source_dir), TableStore(spark, f"{root}/silver"), audit, day, load_time())
-    st = loads.publish_gold(spark, silver, TableStore(spark, f"{root}/gold"), audit)
+    gold = TableStore(spark, f"{root}/gold")
+    st = publish_star(silver, gold, lambda name, write: audit.load("gold", name, write))
     audit.flush()
     checks = quality.suite(
         read_bronze_table(spark, source_dir, "crm_sales_details"), silver, st.customers, st.products, st.fact, day
@@ -383,8 +396,12 @@ def extract_paths(extract_dir: str, names: tuple[str, ...]) -> dict[str, str]:
 
 
 def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
-    """Read one raw sales extract with its declared schema; malformed lines fail the read."""
-    return sources.csv_ingest(spark, path, BRONZE["crm_sales_details"])
+    """Store one raw sales extract with its declared schema; a malformed line fails the job.
+
+    Spark parses only the columns that a query needs, so the extract is written
+    whole before any of it is returned.
+    """
+    return _stored(spark, sources.csv_ingest(spark, path, BRONZE["crm_sales_details"]), "crm_sales_details")
 
 
 def load_bronze(spark: SparkSession, extract_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -456,7 +473,7 @@ def gold_reports_refresh(
     """Build the star once and write every business report as its own table."""
     day = run_date(as_of)
     store = TableStore(spark, output_dir or new_run_dir(spark, "reports"))
-    return loads.gold_reports_refresh(spark, star(spark, source_dir, day), store, day)
+    return loads.gold_reports_refresh(spark, build_star(spark, source_dir, day, load_time()), store, day)
 
 
 # --- estimates, trends and learned segments ----------------------------------
@@ -464,12 +481,12 @@ def gold_reports_refresh(
 
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buying customers per month."""
-    return advanced.approx_monthly_customers(silver_sales(spark, source_dir))
+    return advanced.approx_monthly_customers(_silver(spark, source_dir, None)["crm_sales_details"])
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile order value per year."""
-    return advanced.approx_order_value_quantiles(silver_sales(spark, source_dir))
+    return advanced.approx_order_value_quantiles(_silver(spark, source_dir, None)["crm_sales_details"])
 
 
 def category_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:

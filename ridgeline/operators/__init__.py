@@ -12,7 +12,6 @@ from ridgeline.operators.analytics import (
     top_n,
 )
 from ridgeline.operators.dedup import dedup_latest
-from ridgeline.operators.joins import sized_broadcast
 from ridgeline.operators.keys import dense_surrogate_key
 from ridgeline.operators.versions import current_versions, derive_validity, next_in_group
 
@@ -30,6 +29,5 @@ __all__ = [
     "rank_at_most",
     "running_total",
     "share_of_total",
-    "sized_broadcast",
     "top_n",
 ]

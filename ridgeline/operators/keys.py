@@ -1,17 +1,13 @@
 """Dense surrogate keys: number rows 1..N in a given order, at any scale.
 
 A global ``row_number()`` puts every row in one task, and
-``monotonically_increasing_id`` leaves gaps. Here the rows are range
-partitioned on the order columns (Spark samples the boundaries), and that
-placement is checkpointed together with each row's partition number, so
-every later pass sees the same buckets. The rows per bucket are counted (a
-tiny table), turned into offsets, broadcast, and each row gets its
-``row_number`` inside its bucket plus the bucket's offset.
+``monotonically_increasing_id`` leaves gaps between partitions. Here the rows
+are range partitioned and sorted, numbered by their place, and stored once; the
+rows per partition (a tiny table) then close the gaps.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,62 +15,32 @@ from pyspark.sql import functions as F
 
 from ridgeline.sources.storage import scratch_root
 
-# Rows per bucket to aim for; one task sorts one bucket.
-ROWS_PER_BUCKET = 2_000_000
-# Upper bound on the number of buckets (the offsets table has one row each).
-MAX_BUCKETS = 4096
+# monotonically_increasing_id keeps the partition above this bit and the row below it.
+ROW_BITS = 33
 
 
-def dense_surrogate_key(
-    df: DataFrame,
-    order: Sequence[str],
-    name: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    materialize: bool = True,
-) -> DataFrame:
+def dense_surrogate_key(df: DataFrame, order: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` numbering the rows 1..N by ``order`` (ascending, NULL first).
 
     Rows that are equal in every ``order`` column get consecutive numbers in
     an unspecified order, so include enough columns to make the order total
     when that matters. The new column comes first.
 
-    With ``materialize`` the input is checkpointed first (to the session's
-    checkpoint directory), so the count and the numbering read the same
-    stored rows instead of recomputing the input. Inputs larger than
-    ``rows_per_bucket`` are always checkpointed once range partitioned.
+    The sorted rows are written to the session's checkpoint directory once.
+    ``partitions`` defaults to the session's shuffle partitions.
     """
-    order = list(order)
-    sort_cols = [F.col(c).asc_nulls_first() for c in order]
-    # Checkpoints below need the session's checkpoint directory.
+    sort = [F.col(c).asc_nulls_first() for c in order]
     scratch_root(df.sparkSession)
-    if materialize:
-        df = df.checkpoint(eager=True)
-    n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        # At most ``rows_per_bucket`` rows: one sorted task numbers them all.
-        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*sort_cols)).cast("bigint"))
-        return numbered.select(name, *df.columns)
-    # Range partitions hold consecutive stretches of the order; equal keys
-    # share a partition. Stored with their partition number, so the counts
-    # and the numbering below agree on every row's bucket.
-    placed = (
-        df.repartitionByRange(buckets, *sort_cols)
-        .withColumn("_bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    placed = ranged.sortWithinPartitions(*sort).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_place", ROW_BITS)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per partition, so this window and the broadcast stay small.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    row = F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)
+    return (
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .select((F.col("_offset") + row + 1).cast("bigint").alias(name), *df.columns)
     )
-    counts = placed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per bucket, so this window and the broadcast stay small.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = placed.join(F.broadcast(offsets), "_bucket").withColumn(
-        name,
-        (F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort_cols)) + F.col("_offset")).cast("bigint"),
-    )
-    return numbered.select(name, *df.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: the rank error is at most rows / accuracy.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_by(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,40 +10,32 @@ from pyspark.sql import functions as F
 
 from ridgeline.sources.storage import scratch_root
 
-# Inputs up to this many rows take one window partitioned by the group keys.
-MAX_WINDOW_ROWS = 2_000_000
-
-
 def next_in_group(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
     name: str,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: ``value`` of the next row of the same ``keys`` group by ``order``.
 
     Groups compare keys with NULL as a value; ``order`` is ascending with NULL
     first. The last row of each group gets NULL.
 
-    Up to ``max_window_rows`` rows this is one ``lead`` window. Beyond that a
-    single group may be too large for one task, so the rows are range
+    A single group may be too large for one task, so the rows are range
     partitioned on keys and order (placement checkpointed, so every pass sees
     the same partitions), ``lead`` runs per partition and group, and the last
     row of each stretch takes its successor from the first row of the next
-    partition, a table of at most one row per partition.
+    partition, a table of at most one row per partition. ``partitions``
+    defaults to the session's shuffle partitions.
     """
     keys, order = list(keys), list(order)
     sort = [F.col(c).asc_nulls_first() for c in order]
-    n = df.count()
-    if n <= max_window_rows:
-        return df.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*sort)))
-
     scratch_root(df.sparkSession)
-    parts = max(2, math.ceil(n / max_window_rows))
+    by = [*[F.col(c).asc_nulls_first() for c in keys], *sort]
     placed = (
-        df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in keys], *sort)
+        (df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by))
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -78,7 +69,6 @@ def derive_validity(
     start: str,
     order: Sequence[str],
     name: str,
-    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``name``: the day before the next version of the same key starts.
 
@@ -88,7 +78,7 @@ def derive_validity(
     The last version gets NULL, which means "current".
     """
     with_start = df.withColumn("_start_date", F.col(start).cast("date"))
-    out = next_in_group(with_start, keys, order, "_start_date", "_next_start", max_window_rows)
+    out = next_in_group(with_start, keys, order, "_start_date", "_next_start")
     return out.withColumn(name, F.date_sub("_next_start", 1)).drop("_start_date", "_next_start")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions import match_key, source_precedence
-from ridgeline.operators import current_versions, dense_surrogate_key, sized_broadcast
+from ridgeline.operators import current_versions, dense_surrogate_key
 
 CUSTOMER_COLUMNS = [
     "customer_id",
@@ -75,10 +75,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     number and product id.
     """
     p = current_versions(products, "prd_end_dt").withColumn("_k", match_key("cat_id"))
-    # The category lookup is a fixed list of a few dozen rows.
-    c = sized_broadcast(
-        categories.select(match_key("id").alias("_k"), "cat", "subcat", "maintenance")
-    )
+    c = categories.select(match_key("id").alias("_k"), "cat", "subcat", "maintenance")
     joined = p.join(c, "_k", "left")
     dim = joined.select(
         F.col("prd_id").alias("product_id"),
@@ -99,13 +96,12 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """Sales fact: every cleaned sales line with surrogate keys for product and customer.
 
     Unmatched lines stay, with a NULL key. Only current product versions are
-    joined, whatever the order date. The product dimension is broadcast when
-    its size is checked to be small; the customer join is left to Spark, whose
-    adaptive execution splits the partition of a customer holding a large
-    share of the lines.
+    joined, whatever the order date. Spark knows the sizes of the stored
+    dimensions and broadcasts a small one; adaptive execution splits the
+    partition of a customer holding a large share of the lines.
     """
     s = sales.withColumn("_pk", match_key("sls_prd_key"))
-    p = sized_broadcast(products.select(match_key("product_number").alias("_pk"), "product_key"))
+    p = products.select(match_key("product_number").alias("_pk"), "product_key")
     c = customers.select(F.col("customer_id").alias("_ck"), "customer_key")
     joined = s.join(p, "_pk", "left").join(c, F.col("sls_cust_id") == F.col("_ck"), "left")
     return joined.select(

@@ -40,7 +40,7 @@ class LoadAudit:
         try:
             n = write()
         except Exception as exc:
-            self.rows.append((layer, table, None, "failed", time.perf_counter() - start, str(exc)[:2000]))
+            self.rows.append((layer, table, None, "failed", time.perf_counter() - start, str(exc)))
             if flush_on_error:
                 self.flush()
             raise
@@ -111,7 +111,8 @@ def load_silver(
 ) -> dict[str, DataFrame]:
     """Rebuild the six silver tables from bronze, stamped with one load time.
 
-    No silver table reads another, so they are written concurrently.
+    No silver table reads another, so they are written concurrently. Each is
+    planned inside its own audited load.
     """
     silver = build_silver(dict(bronze), as_of, load_time)
     writes = {name: (lambda n=name: store.full_refresh(silver[n], n)) for name in BRONZE_TABLES}
@@ -123,7 +124,7 @@ def publish_gold(
     spark: SparkSession, silver: Mapping[str, DataFrame], store: TableStore, audit: LoadAudit
 ) -> Star:
     """Materialise the star and register dim_customers, dim_products and fact_sales for SQL."""
-    star = publish_star(dict(silver), store, lambda name, write: audit.load("gold", name, write))
+    star = publish_star(silver, store, lambda name, write: audit.load("gold", name, write))
     register_star(star)
     return star
 

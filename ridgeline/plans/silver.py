@@ -9,6 +9,7 @@ raw row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,15 +149,32 @@ def silver_categories(erp_px_cat_g1v2: DataFrame, load_time: LoadTime) -> DataFr
     return erp_px_cat_g1v2.select("id", "cat", "subcat", "maintenance", load_stamp(load_time))
 
 
-def build_silver(
-    bronze: dict[str, DataFrame], as_of: dt.date, load_time: LoadTime
-) -> dict[str, DataFrame]:
+class SilverTables(Mapping[str, DataFrame]):
+    """The six silver tables, each planned when it is first asked for."""
+
+    def __init__(self, bronze: Mapping[str, DataFrame], as_of: dt.date, load_time: LoadTime):
+        self._plans = {
+            "crm_cust_info": lambda: silver_customers(bronze["crm_cust_info"], load_time),
+            "crm_prd_info": lambda: silver_products(bronze["crm_prd_info"], load_time),
+            "crm_sales_details": lambda: silver_sales(bronze["crm_sales_details"], load_time),
+            "erp_cust_az12": lambda: silver_demographics(bronze["erp_cust_az12"], as_of, load_time),
+            "erp_loc_a101": lambda: silver_locations(bronze["erp_loc_a101"], load_time),
+            "erp_px_cat_g1v2": lambda: silver_categories(bronze["erp_px_cat_g1v2"], load_time),
+        }
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._plans[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._plans)
+
+    def __len__(self) -> int:
+        return len(self._plans)
+
+
+def build_silver(bronze: Mapping[str, DataFrame], as_of: dt.date, load_time: LoadTime) -> Mapping[str, DataFrame]:
     """All six silver tables from the six bronze tables."""
-    return {
-        "crm_cust_info": silver_customers(bronze["crm_cust_info"], load_time),
-        "crm_prd_info": silver_products(bronze["crm_prd_info"], load_time),
-        "crm_sales_details": silver_sales(bronze["crm_sales_details"], load_time),
-        "erp_cust_az12": silver_demographics(bronze["erp_cust_az12"], as_of, load_time),
-        "erp_loc_a101": silver_locations(bronze["erp_loc_a101"], load_time),
-        "erp_px_cat_g1v2": silver_categories(bronze["erp_px_cat_g1v2"], load_time),
-    }
+    return SilverTables(bronze, as_of, load_time)

@@ -9,14 +9,15 @@ lineage: a lost executor costs a re-read, not a rebuild.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.plans.gold import dim_customers, dim_products, fact_sales
 from ridgeline.plans.silver import build_silver
-from ridgeline.sources import TableStore, new_run_dir, read_bronze
+from ridgeline.sources import BRONZE_TABLES, TableStore, new_run_dir, read_bronze
+from ridgeline.sources.storage import file_versions
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Star:
 
 
 def publish_star(
-    silver: dict[str, DataFrame],
+    silver: Mapping[str, DataFrame],
     store: TableStore,
     record: Callable[[str, Callable[[], int]], int] | None = None,
 ) -> Star:
@@ -62,15 +63,19 @@ def publish_star(
     return Star(customers, products, store.read("fact_sales"), counts, store.root)
 
 
-_BUILT: dict[tuple[str, str, dt.date], Star] = {}
+_BUILT: dict[tuple, Star] = {}
+
+
+def build_star(spark: SparkSession, source_dir: str, as_of: dt.date, load_time: dt.datetime) -> Star:
+    """A new star from a folder of bronze extracts."""
+    silver = build_silver(read_bronze(spark, source_dir), as_of, load_time)
+    return publish_star(silver, TableStore(spark, new_run_dir(spark, "star")))
 
 
 def gold_star(spark: SparkSession, source_dir: str, as_of: dt.date, load_time: dt.datetime) -> Star:
-    """The star for a folder of bronze extracts, built at most once per session and ``as_of``."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
-    star = _BUILT.get(key)
-    if star is None:
-        silver = build_silver(read_bronze(spark, source_dir), as_of, load_time)
-        star = publish_star(silver, TableStore(spark, new_run_dir(spark, "star")))
-        _BUILT[key] = star
-    return star
+    """The star for a folder of bronze extracts, built anew only when ``as_of`` or an input file changes."""
+    files = tuple(file_versions(spark, f"{source_dir.rstrip('/')}/{name}.parquet") for name in BRONZE_TABLES)
+    key = (spark.sparkContext.applicationId, as_of, files)
+    if key not in _BUILT:
+        _BUILT[key] = build_star(spark, source_dir, as_of, load_time)
+    return _BUILT[key]

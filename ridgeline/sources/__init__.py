@@ -4,25 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeline.operators.partitioning import spread_scan
 from ridgeline.sources.csv import EXTRACT_OPTIONS, csv_ingest
 from ridgeline.sources.schemas import BRONZE, BRONZE_TABLES, GOLD, GOLD_TABLES, SILVER, struct
 from ridgeline.sources.storage import TableStore, new_run_dir, scratch_root
 
 
-# Tables that grow with the business; their scans are spread when a file
-# layout (few, large row groups) gives fewer splits than the cluster has cores.
-GROWING_TABLES = ("crm_sales_details",)
-
-
 def read_bronze_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One bronze table stored as ``<source_dir>/<name>.parquet``, read with its declared schema.
 
     The schema is declared, not inferred from the files, which also spares
     reading their footers when the plan is built.
     """
-    df = spark.read.schema(struct(BRONZE[name])).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-    return spread_scan(df) if name in GROWING_TABLES else df
+    return spark.read.schema(struct(BRONZE[name])).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -57,6 +57,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and change time of every file under ``path``, which tell whether a table has changed."""
+    fs, p = hadoop_fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 class TableStore:
     """A folder of full-refresh tables: ``<root>/<name>/<version>/``."""
 

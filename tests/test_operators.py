@@ -24,7 +24,7 @@ def test_dense_keys_are_one_to_n_in_order_across_buckets(spark):
         rows.append((day if i % 101 else None, name, i))
     df = spark.createDataFrame(rows, "d date, name string, id bigint").repartition(7)
     order = ["d", "name", "id"]
-    keyed = dense_surrogate_key(df, order, "k", rows_per_bucket=200)
+    keyed = dense_surrogate_key(df, order, "k", partitions=5)
     got = keyed.orderBy("k").collect()
     assert [r.k for r in got] == list(range(1, 3001))
     expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or dt.date.min), (r[1] is not None, r[1] or ""), r[2]))
@@ -33,8 +33,8 @@ def test_dense_keys_are_one_to_n_in_order_across_buckets(spark):
 
 def test_dense_keys_single_bucket_matches_many_buckets(spark):
     df = spark.range(0, 1000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
-    one = dense_surrogate_key(df, ["a", "b"], "k").collect()
-    many = dense_surrogate_key(df, ["a", "b"], "k", rows_per_bucket=50).collect()
+    one = dense_surrogate_key(df, ["a", "b"], "k", partitions=1).collect()
+    many = dense_surrogate_key(df, ["a", "b"], "k", partitions=7).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
 
 
@@ -93,7 +93,7 @@ def test_next_in_group_splits_a_hot_group_and_matches_one_window(spark):
         start = None if i % 41 == 0 else dt.date(2010, 1, 1) + dt.timedelta(days=rng.randrange(900))
         rows.append((key, start, i))
     df = spark.createDataFrame(rows, "k string, s date, id bigint").repartition(5)
-    split = next_in_group(df, ["k"], ["s", "id"], "s", "nxt", max_window_rows=100)
+    split = next_in_group(df, ["k"], ["s", "id"], "s", "nxt", partitions=5)
     w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
     whole = df.withColumn("nxt", F.lead("s").over(w))
     assert Counter(map(tuple, split.collect())) == Counter(map(tuple, whole.collect()))

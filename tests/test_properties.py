@@ -26,10 +26,10 @@ ROWS = st.lists(
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=ROWS, partitions=st.integers(min_value=1, max_value=6), per_bucket=st.integers(min_value=3, max_value=40))
-def test_dense_keys_are_one_to_n_under_any_partitioning(spark, rows, partitions, per_bucket):
+@given(rows=ROWS, partitions=st.integers(min_value=1, max_value=6), buckets=st.integers(min_value=1, max_value=9))
+def test_dense_keys_are_one_to_n_under_any_partitioning(spark, rows, partitions, buckets):
     df = spark.createDataFrame(rows, "a int, b string, c bigint").repartition(partitions)
-    keyed = dense_surrogate_key(df, ["a", "b", "c"], "k", rows_per_bucket=per_bucket, materialize=False)
+    keyed = dense_surrogate_key(df, ["a", "b", "c"], "k", partitions=buckets)
     got = keyed.orderBy("k").collect()
     assert [r.k for r in got] == list(range(1, len(rows) + 1))
 
@@ -83,11 +83,10 @@ def test_report_plans_have_no_python_and_read_only_needed_columns(spark):
 
 def test_large_numbering_is_not_one_task(spark):
     df = spark.range(0, 5000).select((F.col("id") % 13).alias("a"), F.col("id").alias("b"))
-    keyed = dense_surrogate_key(df, ["a", "b"], "k", rows_per_bucket=500, materialize=False)
-    plan = _plan(keyed)
-    assert "hashpartitioning(_bucket" in plan
-    # The only single-partition step orders the bucket counts, at most one row per bucket.
-    assert plan.count("SinglePartition") <= 1
+    keyed = dense_surrogate_key(df, ["a", "b"], "k", partitions=4)
+    assert keyed.select(F.spark_partition_id()).distinct().count() == 4
+    # The only single-partition step orders the row counts, at most one per partition.
+    assert _plan(keyed).count("SinglePartition") <= 1
 
 
 def test_product_reports_agree_on_the_monthly_summary(spark):
