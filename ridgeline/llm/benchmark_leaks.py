@@ -57,11 +57,16 @@ def _hits(slots):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         taken = np.unpackbits(np.frombuffer(slots.value, np.uint8)).astype(bool)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            if batch.empty:
+                continue
+            found = []
+            for text in batch["text"]:
                 runs = window_hashes(word_hashes(text), SEED_WORDS)
                 at = np.flatnonzero(taken[(runs & np.uint64(SLOTS - 1)).astype(np.int64)])
-                if len(at):
-                    yield pd.DataFrame({"doc_id": doc_id, "run": runs[at].view(np.int64), "at": at})
+                found.append((runs[at], at))
+            runs, places = zip(*found, strict=True)
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(at) for at in places])
+            yield pd.DataFrame({"doc_id": ids, "run": np.concatenate(runs).view(np.int64), "at": np.concatenate(places)})
 
     return run
 

@@ -47,21 +47,26 @@ def selected_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np
 def _suffixes(min_words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                at, head = selected_suffixes(word_hashes(text), min_words)
-                yield pd.DataFrame({"head": head.view(np.int64), "doc_id": doc_id, "at": at})
+            if batch.empty:
+                continue
+            places, heads = zip(*(selected_suffixes(word_hashes(text), min_words) for text in batch["text"]), strict=True)
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(at) for at in places])
+            yield pd.DataFrame({"head": np.concatenate(heads).view(np.int64), "doc_id": ids, "at": np.concatenate(places)})
 
     return run
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pair each sorted suffix with the last one before it from another document.
+    """Pair each sorted suffix with the last one before it from another document, and with the first.
+
+    An edited copy often shares less with the copy before it than with the original.
 
     The first and the last suffix of a partition come out without a partner
     (``other`` null), so that neighbours across partitions can be paired too.
     """
     before = None  # (head, doc_id, at) of the row above
     above = None  # the last row of another document with the same head
+    first = None  # (doc_id, at) of the first row with the same head
     ends = []
     for batch in batches:
         if batch.empty:
@@ -69,7 +74,7 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         head, doc, at = (batch[c].to_numpy() for c in ("head", "doc_id", "at"))
         if before is None:
             ends.append((head[0], doc[0], at[0]))
-            before, above = (head[0], doc[0], at[0]), None
+            before, above, first = (head[0], doc[0], at[0]), None, (doc[0], at[0])
         heads, docs, ats = np.r_[before[0], head], np.r_[before[1], doc], np.r_[before[2], at]
         turn = np.r_[False, (heads[1:] != heads[:-1]) | (docs[1:] != docs[:-1])]
         # For each row, the row above the first of its document's run; -1 is ``above``.
@@ -79,11 +84,18 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if above is not None:
             run = last < 0
             same[run], other[run], other_at[run] = True, above[1], above[2]
-        keep = same.copy()
-        keep[0] = False  # row 0 was answered with the batch before
-        yield pd.DataFrame({"head": heads[keep], "doc_id": docs[keep], "at": ats[keep], "other": other[keep], "other_at": other_at[keep]})
+        opening = np.maximum.accumulate(np.where(np.r_[False, heads[1:] != heads[:-1]], np.arange(len(heads)), 0))
+        origin = np.where(opening > 0, docs[opening], first[0])
+        origin_at = np.where(opening > 0, ats[opening], first[1])
+        for keep, partner, place in (
+            (same.copy(), other, other_at),
+            (same & (origin != docs) & (origin != other), origin, origin_at),
+        ):
+            keep[0] = False  # row 0 was answered with the batch before
+            yield pd.DataFrame({"head": heads[keep], "doc_id": docs[keep], "at": ats[keep], "other": partner[keep], "other_at": place[keep]})
         before = (heads[-1], docs[-1], ats[-1])
         above = (heads[-1], other[-1], other_at[-1]) if same[-1] else None
+        first = (origin[-1], origin_at[-1])
     if before is not None:
         edges = pd.DataFrame([*ends, before], columns=["head", "doc_id", "at"])
         yield edges.assign(other=pd.array([None] * len(edges), "Int64"), other_at=pd.array([None] * len(edges), "Int64"))
@@ -132,9 +144,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     smallest id is a passage's first home; every later one is listed.
     Case of A-Z and the kind of white space make no difference.
 
-    A passage is compared with the last document before it that shares the words
-    after a kept position. Where that document has only a part of the passage,
-    and no other kept position in the passage does better, it is missed.
+    A passage is compared with the first document that shares the words after a
+    kept position, and with the last one before it. Where both have only a part
+    of the passage, and no other kept position in it does better, it is missed.
 
     Null and short texts have no passages. Rows without an id take no part,
     and repetition within one document is not reported.
