@@ -255,13 +255,24 @@ def quality_report(
     Checks are written concurrently (Spark runs jobs from several threads at
     once) and counted while they are written; a failing check does not stop
     the others. Returns ``check_name``, ``failing_rows`` and ``status``.
+
+    A check that cannot run has the status ``error`` and no count. The report is
+    written all the same; then the run fails with the errors of those checks.
     """
-    names = list(checks)
+    errors = {}
+
+    def run(name: str) -> tuple[str, int | None, str]:
+        try:
+            rows = int(store.full_refresh(checks[name], f"check_{name}"))
+        except Exception as error:
+            errors[name] = error
+            return name, None, "error"
+        return name, rows, "fail" if rows else "pass"
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        counts = list(pool.map(lambda n: store.full_refresh(checks[n], f"check_{n}"), names))
-    results = spark.createDataFrame(
-        [(n, int(c), "pass" if c == 0 else "fail") for n, c in zip(names, counts)],
-        "check_name string, failing_rows bigint, status string",
-    )
+        outcomes = list(pool.map(run, checks))
+    results = spark.createDataFrame(outcomes, "check_name string, failing_rows bigint, status string")
     store.full_refresh(results.coalesce(1), "quality_report")
+    if errors:
+        raise ExceptionGroup("checks that could not run: " + ", ".join(sorted(errors)), list(errors.values()))
     return store.read("quality_report")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions import month_boundaries, month_start, truncated_mean
@@ -52,6 +52,16 @@ def _with_attribute(per_key: DataFrame, dim: DataFrame, key: str, *attrs: str) -
     return per_key.join(dim.select(key, *attrs), key, "left")
 
 
+def _with_names(few: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer names for the rows of a top list.
+
+    The list's length is a parameter, so its keys are small enough to filter the
+    customers where they are read, before the join.
+    """
+    listed = customers.join(F.broadcast(few.select("customer_key")), "customer_key", "left_semi")
+    return _with_attribute(few, listed, "customer_key", "first_name", "last_name")
+
+
 # --- dimension counts --------------------------------------------------------
 
 
@@ -149,7 +159,11 @@ def ranked_products(fact: DataFrame, products: DataFrame, n: int = 5) -> DataFra
 
 def top_customers(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest revenue."""
-    return top_n(revenue_by_customer(fact, customers), "total_revenue", n, ["customer_key"])
+    per_customer = _per_key(fact, "customer_key", total_revenue=_sum("sales_amount"))
+    named = _with_names(top_n(per_customer, "total_revenue", n, ["customer_key"]), customers)
+    return named.select("customer_key", "first_name", "last_name", "total_revenue").orderBy(
+        F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()
+    )
 
 
 def fewest_order_customers(fact: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
@@ -161,8 +175,8 @@ def fewest_order_customers(fact: DataFrame, customers: DataFrame, n: int = 3) ->
 def fewest_orders_from_summary(summary: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
     """:func:`fewest_order_customers` from a per-customer ``total_orders`` column."""
     smallest = top_n(summary.select("customer_key", "total_orders"), "total_orders", n, ["customer_key"], largest=False)
-    joined = _with_attribute(smallest, customers, "customer_key", "first_name", "last_name")
-    return joined.select("customer_key", "first_name", "last_name", "total_orders").orderBy(
+    named = _with_names(smallest, customers)
+    return named.select("customer_key", "first_name", "last_name", "total_orders").orderBy(
         "total_orders", F.col("customer_key").asc_nulls_first()
     )
 
@@ -427,13 +441,14 @@ def product_report(fact: DataFrame, products: DataFrame) -> DataFrame:
     """One row per current product: catalogue data, cost band, orders, buyers, revenue, history."""
     per_product = fact.groupBy("product_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
         _sum("sales_amount").alias("total_sales"),
         _sum("quantity").alias("total_quantity"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
-    joined = products.join(per_product, "product_key", "left")
+    # Counted apart: two distinct counts in one aggregate would multiply the fact's rows.
+    buyers = fact.groupBy("product_key").agg(F.count_distinct("customer_key").alias("total_customers"))
+    joined = products.join(per_product, "product_key", "left").join(buyers, "product_key", "left")
     return joined.select(
         "product_key",
         "product_name",
@@ -535,14 +550,15 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
         .groupBy("customer_key", F.year("order_date").alias("order_year"))
         .agg(_sum("sales_amount").alias("_rev"))
     )
-    cohort = yearly.groupBy("customer_key").agg(F.min("order_year").alias("cohort_year"))
-    sizes = cohort.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    first_year = F.min("order_year").over(Window.partitionBy("customer_key"))
     active = (
-        yearly.join(cohort, "customer_key")
+        yearly.withColumn("cohort_year", first_year)
         .groupBy("cohort_year", "order_year")
         .agg(F.count(F.lit(1)).alias("active_customers"), _sum("_rev").alias("revenue"))
     )
-    out = active.join(sizes, "cohort_year")
+    # Every customer of a cohort is active in its first year.
+    size = F.first("active_customers").over(Window.partitionBy("cohort_year").orderBy("order_year"))
+    out = active.withColumn("cohort_customers", size)
     return out.select(
         F.col("cohort_year").cast("int"),
         F.col("order_year").cast("int"),
