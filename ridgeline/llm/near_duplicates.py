@@ -28,6 +28,8 @@ MANTISSA_BITS = 10
 ROWS_PER_BAND = 4
 #: Each band is also joined with the ones these many places on, for bands of twice the length.
 LONGER = (1, 5, 11)
+#: Centres of a longer band in the first round; each further round takes so many times more.
+CENTRES = 8
 
 # For each bucket, the order in which an empty one borrows from the others.
 _BORROW = np.stack(
@@ -134,11 +136,14 @@ def near_duplicates(
     words) and ``component_id``, the smallest id of the group.
 
     Equal sets are one node, so a thousand copies cost as much as one. Within a
-    band, nodes are compared with two centres, the first and the last node,
-    instead of with each other. Groups that this leaves apart are compared once
-    more through longer bands, which hold only very similar nodes. Null and blank texts are linked with nothing and are their
-    own component. Rows that repeat an id are separate texts that share it. A
-    null id never names a component while the group has another.
+    band, nodes are first compared with two centres, the first and the last
+    node, instead of with each other. Groups that this leaves apart are then
+    compared through longer bands until none of these holds an untried pair of
+    nodes from two groups.
+
+    Null and blank texts are linked with nothing and are their own component.
+    Rows that repeat an id are separate texts that share it. A null id never
+    names a component while the group has another.
     """
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketched = materialise(
@@ -168,22 +173,20 @@ def near_duplicates(
             .mapInPandas(_confirm(shingle_words, percent), "a binary, b binary")
         )
 
-    links = materialise(confirmed(met))
-    # Nodes that no centre was close enough to: longer bands bring them together
-    # with the nodes most like them, and pairs that are already joined are left out.
+    start = wanted.select("node", F.col("node").alias("root"))
+    roots = _merge(start, confirmed(met))
+    # Bands of twice the length hold only very similar nodes. Where one still
+    # holds nodes of several groups, more and more centres are compared, until
+    # each of its nodes was one.
     longer = F.flatten(
         F.transform("bands", lambda x, i: F.array(*[F.xxhash64(x, F.lit(s), F.col("bands")[(i + s) % F.size("bands")]) for s in LONGER]))
     )
-    roots = connected_components(links)
-    root_of = wanted.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-    apart = (
-        _with_centres(sides.select("node", F.explode(longer).alias("band")))
-        .join(root_of.toDF("a", "a_root"), "a")
-        .join(root_of.toDF("b", "b_root"), "b")
-        .where("a_root <> b_root")
-        .select("a", "b")
-    )
-    roots = connected_components(links.union(confirmed(apart)))
+    undecided = materialise(_undecided(sides.select("node", F.explode(longer).alias("band")), roots))
+    centres = CENTRES
+    while not undecided.isEmpty():
+        roots = _merge(roots, confirmed(_across_groups(undecided, centres)))
+        undecided = materialise(_undecided(undecided.where(F.col("n") > centres).select("node", "band"), roots))
+        centres *= CENTRES
     grouped = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     labels = grouped.join(smallest, "group").select("node", "group", "component_id")
@@ -208,6 +211,41 @@ def _with_centres(members: DataFrame) -> DataFrame:
     )
 
 
+def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots(node, root)`` after the groups that ``links(a, b)`` connect have become one."""
+    between = (
+        links.join(roots.toDF("a", "a_root"), "a")
+        .join(roots.toDF("b", "b_root"), "b")
+        .where("a_root <> b_root")
+        .select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+    )
+    moved = connected_components(between).toDF("root", "new_root")
+    return materialise(roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")))
+
+
+def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members(node, band)`` of bands that hold several groups, with ``root`` and the band's size ``n``."""
+    rooted = members.join(roots, "node")
+    mixed = rooted.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return rooted.join(mixed.where("low < high").select("band", "n"), "band").select("node", "band", "root", "n")
+
+
+def _across_groups(members: DataFrame, centres: int) -> DataFrame:
+    """Distinct pairs of nodes of two groups, one of them a centre of their band.
+
+    In a band of ``centres`` nodes or fewer, each is a centre; a larger one has
+    about ``centres`` of them, picked by hash.
+    """
+    slot = F.when(F.col("n") > centres, F.pmod(F.xxhash64("node"), F.lit(centres)).cast("string").cast("binary")).otherwise(F.col("node"))
+    chosen = members.groupBy("band", slot.alias("slot")).agg(F.min_by("root", "node").alias("c_root"), F.min("node").alias("centre"))
+    return (
+        members.join(chosen, "band")
+        .where("root <> c_root")
+        .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+        .distinct()
+    )
+
+
 def _texts_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """``nodes`` with one text each, found by the node's smallest document id."""
 

@@ -45,6 +45,23 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingles(t, n)) for i, t in docs}
 
 
+def test_links_between_texts_of_one_template(spark):
+    """Most texts are nearly, but not quite, similar enough, so bands hold many groups."""
+    rng = random.Random(11)
+    template = [f"t{i}" for i in range(200)]
+    docs = []
+    for i in range(150):
+        text = list(template)
+        for k in rng.sample(range(200), 13):
+            text[k] = f"own{i}x{k}"
+        docs.append((2 * i, " ".join(text)))
+        if i % 3 == 0:
+            text[rng.randrange(200)] = "edited"
+            docs.append((2 * i + 1, " ".join(text)))
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_force(docs, 2)
+
+
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
     text, other = "one two three four five six seven", "a wholly different line of words here"
     rows = [(7, text, 1), (7, text, 1), (7, other, 1), (None, text, 2), (None, None, 2), (3, other, 3)]
