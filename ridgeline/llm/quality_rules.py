@@ -150,38 +150,46 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Ru
     holds and no rule fails. Null and empty texts have zero counts and are not
     kept. An input column named ``quality`` is replaced.
     """
-    per_word = lambda c: F.coalesce(F.try_divide(F.col(c), F.col("_m.n_words")), F.lit(0.0))
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "quality"]
+    # One expression, so a filter on the verdict measures each text once: Spark
+    # moves the filter below a projection and repeats there what it refers to.
+    return docs.select(*columns, _let(text_measures(F.col(text_col)), lambda m: _verdict(m, rules)).alias("quality"))
+
+
+def _verdict(m: Column, rules: tuple[Rule, ...]) -> Column:
+    """The ``quality`` struct of a text with the measures ``m``."""
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    n_words = m["n_words"]
     measures = {
-        "n_words": F.col("_m.n_words"),
-        "mean_word_chars": per_word("_m.word_chars"),
-        "symbol_ratio": per_word("_m.n_symbols"),
-        "exclamation_ratio": per_word("_m.n_exclamations"),
+        "n_words": n_words,
+        "mean_word_chars": ratio(m["word_chars"], n_words),
+        "symbol_ratio": ratio(m["n_symbols"], n_words),
+        "exclamation_ratio": ratio(m["n_exclamations"], n_words),
         # One is added, so that a short text without stop words can pass.
-        "stop_word_ratio": F.coalesce(F.try_divide(F.col("_m.n_stop_words") + 1, F.col("_m.n_words")), F.lit(0.0)),
-        "stutter_ratio": per_word("_m.n_stutters"),
-        "dup_line_ratio": F.coalesce(F.try_divide(F.col("_m.lines.dup"), F.col("_m.lines.n")), F.lit(0.0)),
+        "stop_word_ratio": ratio(m["n_stop_words"] + 1, n_words),
+        "stutter_ratio": ratio(m["n_stutters"], n_words),
+        "dup_line_ratio": ratio(m["lines"]["dup"], m["lines"]["n"]),
     }
     breaks = []
     for rule in rules:
-        m, broken = measures[rule.measure], F.lit(False)
+        value, broken = measures[rule.measure], F.lit(False)
         if rule.low is not None:
-            broken = broken | (m < rule.low)
+            broken = broken | (value < rule.low)
         if rule.high is not None:
-            broken = broken | (m > rule.high)
+            broken = broken | (value > rule.high)
         breaks.append(F.when(broken, F.lit(rule.name)))
-    base_failed = (F.col("_m.n_words") < 10) | (100 * F.col("_m.n_repeat_words") > 20 * F.col("_m.n_words"))
+    base_failed = (n_words < 10) | (100 * m["n_repeat_words"] > 20 * n_words)
     failed = F.array_compact(F.array(*breaks)) if breaks else F.array().cast("array<string>")
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != "quality"]
-    return docs.select(*columns, text_measures(F.col(text_col)).alias("_m")).select(
-        *columns,
-        F.struct(
-            "_m.n_words",
-            "_m.word_chars",
-            "_m.n_symbols",
-            F.col("_m.lines.dup").alias("n_dup_lines"),
-            "_m.n_repeat_words",
-            failed.alias("failed"),
-            base_failed.alias("base_failed"),
-            (~base_failed & (F.size(failed) == 0)).alias("kept"),
-        ).alias("quality"),
+    return F.struct(
+        n_words.alias("n_words"),
+        m["word_chars"].alias("word_chars"),
+        m["n_symbols"].alias("n_symbols"),
+        m["lines"]["dup"].alias("n_dup_lines"),
+        m["n_repeat_words"].alias("n_repeat_words"),
+        failed.alias("failed"),
+        base_failed.alias("base_failed"),
+        (~base_failed & (F.size(failed) == 0)).alias("kept"),
     )
