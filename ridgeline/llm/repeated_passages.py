@@ -1,10 +1,11 @@
-"""Passages that several documents share, found with a sparse suffix array.
+"""Passages that several documents share, found with sparse suffixes.
 
 Only the suffixes that start at content-selected positions are kept: those whose
 first words have the smallest hash of their surroundings. Two documents that
-share a long passage select the same positions in it. The suffixes are sorted,
-neighbours from different documents are paired, and each match is extended left
-and right over the two texts.
+share a long passage select the same positions in it. Each suffix is paired with
+the first one that has the same first words, and the match is extended left and
+right over the two texts. What stands around the shared words but not in that
+first document is then looked up in all others by the hashes of whole windows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import SPACE, sliding, window_hashes, word_hashes
@@ -56,49 +57,20 @@ def _suffixes(min_words: int):
     return run
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pair each sorted suffix with the last one before it from another document, and with the first.
+def _with_first(places: DataFrame, key: str) -> DataFrame:
+    """Add to each of ``places(key, doc_id, at)`` the first that has its key, if several documents have it.
 
-    An edited copy often shares less with the copy before it than with the original.
-
-    The first and the last suffix of a partition come out without a partner
-    (``other`` null), so that neighbours across partitions can be paired too.
+    ``n`` is the number of places with the key. Further places in the first
+    document are paired with its own first one.
     """
-    before = None  # (head, doc_id, at) of the row above
-    above = None  # the last row of another document with the same head
-    first = None  # (doc_id, at) of the first row with the same head
-    ends = []
-    for batch in batches:
-        if batch.empty:
-            continue
-        head, doc, at = (batch[c].to_numpy() for c in ("head", "doc_id", "at"))
-        if before is None:
-            ends.append((head[0], doc[0], at[0]))
-            before, above, first = (head[0], doc[0], at[0]), None, (doc[0], at[0])
-        heads, docs, ats = np.r_[before[0], head], np.r_[before[1], doc], np.r_[before[2], at]
-        turn = np.r_[False, (heads[1:] != heads[:-1]) | (docs[1:] != docs[:-1])]
-        # For each row, the row above the first of its document's run; -1 is ``above``.
-        last = np.maximum.accumulate(np.where(turn, np.arange(len(heads)), 0)) - 1
-        same = (last >= 0) & (heads[last] == heads)
-        other, other_at = np.where(same, docs[last], 0), np.where(same, ats[last], 0)
-        if above is not None:
-            run = last < 0
-            same[run], other[run], other_at[run] = True, above[1], above[2]
-        opening = np.maximum.accumulate(np.where(np.r_[False, heads[1:] != heads[:-1]], np.arange(len(heads)), 0))
-        origin = np.where(opening > 0, docs[opening], first[0])
-        origin_at = np.where(opening > 0, ats[opening], first[1])
-        for keep, partner, place in (
-            (same.copy(), other, other_at),
-            (same & (origin != docs) & (origin != other), origin, origin_at),
-        ):
-            keep[0] = False  # row 0 was answered with the batch before
-            yield pd.DataFrame({"head": heads[keep], "doc_id": docs[keep], "at": ats[keep], "other": partner[keep], "other_at": place[keep]})
-        before = (heads[-1], docs[-1], ats[-1])
-        above = (heads[-1], other[-1], other_at[-1]) if same[-1] else None
-        first = (origin[-1], origin_at[-1])
-    if before is not None:
-        edges = pd.DataFrame([*ends, before], columns=["head", "doc_id", "at"])
-        yield edges.assign(other=pd.array([None] * len(edges), "Int64"), other_at=pd.array([None] * len(edges), "Int64"))
+    first = (
+        places.groupBy(key)
+        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        .where("first.doc_id < last")
+        .select(key, "n", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at"))
+    )
+    # Stored, so that the join can split the rows of a key that a third of all documents share.
+    return places.join(materialise(first), key).where("doc_id > other or at > other_at")
 
 
 def common_runs(a: np.ndarray, b: np.ndarray, shift: int, min_words: int) -> list[tuple[int, int]]:
@@ -112,26 +84,62 @@ def common_runs(a: np.ndarray, b: np.ndarray, shift: int, min_words: int) -> lis
 
 
 def _extend(min_words: int):
+    head = min_words // 2
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, other, shifts, text, other_text in zip(
-                *(batch[c] for c in ("doc_id", "other", "shifts", "text", "other_text")), strict=True
+            for doc, other, shifts, crowded, text, other_text in zip(
+                *(batch[c] for c in ("doc_id", "other", "shifts", "crowded", "text", "other_text")), strict=True
             ):
                 a, b = word_hashes(text), word_hashes(other_text)
-                runs = [(s, n, s - d) for d in shifts for s, n in common_runs(a, b, d, min_words)]
-                if runs:
-                    words = [m.span() for m in _WORD.finditer(text)]
-                    rows.append((doc, other, [(s, n, o, words[s][0], words[s + n - 1][1]) for s, n, o in sorted(set(runs))]))
-            out = pd.DataFrame(rows, columns=["doc_id", "other_id", "passages"])
-            out["passages"] = [[dict(zip(PASSAGE, p, strict=True)) for p in r] for r in out["passages"]]
-            yield out.astype({"passages": object})
+                runs = sorted({(s, n, s - d) for d in shifts for s, n in common_runs(a, b, d, head)})
+                passages = [r for r in runs if r[1] >= min_words] if doc != other else []
+                at, windows = unmatched_windows(a, runs, min_words) if crowded else (np.empty(0, np.int64), np.empty(0, np.uint64))
+                if passages or len(at):
+                    chars = np.array([m.span() for m in _WORD.finditer(text)])
+                    listed = [dict(zip(PASSAGE, (s, n, o, int(chars[s, 0]), int(chars[s + n - 1, 1])), strict=True)) for s, n, o in passages]
+                    rows.append((doc, other, listed, windows.view(np.int64), at, chars[at, 0], chars[at + min_words - 1, 1]))
+            out = pd.DataFrame(rows, columns=["doc_id", "other_id", "passages", "window", "at", "first_char", "end_char"])
+            yield out.astype(dict.fromkeys(out.columns[2:], object))
+
+    return run
+
+
+def _join_windows(min_words: int):
+    """Overlapping windows with the same distance to their copies are one passage."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for hits in batch["hits"]:
+                passages = []
+                for shift, at, first_char, end_char in sorted((h["shift"], h["at"], h["first_char"], h["end_char"]) for h in hits):
+                    last = passages[-1] if passages else None
+                    if last and last["first_word"] - last["other_word"] == shift and at <= last["first_word"] + last["n_words"]:
+                        last |= {"n_words": at + min_words - last["first_word"], "end_char": end_char}
+                    else:
+                        passages.append(dict(zip(PASSAGE, (at, min_words, at - shift, first_char, end_char), strict=True)))
+                out.append(passages)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "other_id": batch["other"], "passages": pd.Series(out, batch.index, object)})
 
     return run
 
 
+def unmatched_windows(words: np.ndarray, runs: list[tuple[int, int, int]], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows that share ``min_words // 2`` words or more with a run, but are in none."""
+    hashes, head = window_hashes(words, min_words), min_words // 2
+    near, matched = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+    for start, length, _ in runs:
+        near[max(0, start + head - min_words) : start + length - head + 1] = True
+        matched[start : max(start, start + length - min_words + 1)] = True
+    at = np.flatnonzero(near & ~matched)
+    return at, hashes[at]
+
+
 #: What is known of a passage, all whole numbers.
 PASSAGE = ("first_word", "n_words", "other_word", "first_char", "end_char")
+_PASSAGES = f"passages array<struct<{', '.join(f'{c}: long' for c in PASSAGE)}>>"
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -144,45 +152,48 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     smallest id is a passage's first home; every later one is listed.
     Case of A-Z and the kind of white space make no difference.
 
-    A passage is compared with the first document that shares the words after a
-    kept position, and with the last one before it. Where both have only a part
-    of the passage, and no other kept position in it does better, it is missed.
+    Every word of a passage is in a listed one, but not every pair of documents
+    that share it is listed: a passage is looked up in the first document that
+    has the words after a kept position, and the windows of ``min_words`` words
+    that this one lacks in the first document that has them.
 
     Null and short texts have no passages. Rows without an id take no part,
     and repetition within one document is not reported.
     """
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    # Stored, since range partitioning reads its input twice.
+    # Stored, since both sides of the pairing read it.
     suffixes = materialise(given.mapInPandas(_suffixes(min_words), "head long, doc_id long, at long"))
-    # A head that a third of all documents share is spread over many partitions.
-    found = materialise(
-        suffixes.repartitionByRange("head", "doc_id", "at")
-        .sortWithinPartitions("head", "doc_id", "at")
-        .mapInPandas(_neighbours, "head long, doc_id long, at long, other long, other_at long")
-    )
-    # Two rows per partition, so one task can hold them.
-    order = Window.orderBy("head", "doc_id", "at")
-    across = (
-        found.where("other is null")
-        .select("head", "doc_id", "at", *[F.lag(c).over(order).alias(f"p_{c}") for c in ("head", "doc_id", "at")])
-        .where("head = p_head and doc_id <> p_doc_id")
-        .select("doc_id", "at", F.col("p_doc_id").alias("other"), F.col("p_at").alias("other_at"))
-    )
+
+    # Two suffixes with the same first words are compared with each other; of
+    # three, the later two may share what the first one lacks.
     pairs = (
-        found.where("other is not null")
-        .select("doc_id", "at", "other", "other_at")
-        .union(across)
+        _with_first(suffixes, "head")
         .groupBy("doc_id", "other")
-        .agg(F.collect_set(F.col("at") - F.col("other_at")).alias("shifts"))
+        .agg(F.collect_set(F.col("at") - F.col("other_at")).alias("shifts"), F.max(F.col("n") > 2).alias("crowded"))
     )
-    return (
+    found = materialise(
         pairs.join(given, "doc_id")
         .join(given.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
         .mapInPandas(
             _extend(min_words),
-            f"doc_id long, other_id long, passages array<struct<{', '.join(f'{c}: long' for c in PASSAGE)}>>",
+            f"doc_id long, other_id long, {_PASSAGES}, window array<long>, at array<int>, first_char array<int>, end_char array<int>",
         )
     )
+    windows = found.select("doc_id", F.explode(F.arrays_zip("window", "at", "first_char", "end_char")).alias("w")).select("doc_id", "w.*")
+    elsewhere = (
+        _with_first(windows, "window")
+        .where("doc_id <> other")
+        .groupBy("doc_id", "other")
+        .agg(F.collect_set(F.struct((F.col("at") - F.col("other_at")).alias("shift"), "at", "first_char", "end_char")).alias("hits"))
+        .mapInPandas(_join_windows(min_words), f"doc_id long, other_id long, {_PASSAGES}")
+    )
+    return (
+        found.where(F.size("passages") > 0)
+        .select("doc_id", "other_id", "passages")
+        .union(elsewhere)
+        .groupBy("doc_id", "other_id")
+        .agg(F.array_sort(F.flatten(F.collect_list("passages"))).alias("passages"))
+    )
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

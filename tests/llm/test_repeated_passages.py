@@ -42,6 +42,26 @@ def test_every_later_copy_of_a_long_passage_is_found(spark):
     assert found == covered_by_brute_force(docs, 50)
 
 
+def found_words(passages):
+    """Word positions inside the passages, by document."""
+    found = {}
+    for r in passages.selectExpr("doc_id", "inline(passages)").collect():
+        found.setdefault(r.doc_id, set()).update(range(r.first_word, r.first_word + r.n_words))
+    return found
+
+
+def test_passages_that_the_first_copy_lacks(spark):
+    """Copies with many edits, so that most passages are whole in a few of them only."""
+    rng = random.Random(7)
+    original = [f"w{i}" for i in range(400)]
+    docs = [(i, " ".join(f"e{i}x{k}" if rng.random() < 0.05 else w for k, w in enumerate(original))) for i in range(80)]
+    # The first document has the shared words twice, each time in other surroundings.
+    head, a, b = ([f"{x}{i}" for i in range(30)] for x in "hab")
+    docs += [(100, " ".join([*head, *a, *head, *b])), (101, " ".join(["new", *head, *b])), (102, " ".join([*head, *a]))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert found_words(repeated_passages(df)) == covered_by_brute_force(docs, 50)
+
+
 def test_cutting_leaves_one_copy_and_all_other_text(spark):
     shared = " ".join(f"s{i}" for i in range(60))
     rows = [(1, f"before {shared} after", "a"), (2, f"some\n{shared.upper()}\nmore", "b"), (3, shared, None), (4, None, "c"), (None, shared, "d"), (5, "", "e"), (6, "To " * 400, "f")]
