@@ -3,7 +3,7 @@
 Markup is stripped so that each block element leaves one line and each menu,
 footer or other surrounding part leaves blank ones. The text lengths in a
 sliding window of lines surge where an article starts and dive where it ends;
-the stretch between with the most text is kept whole.
+every stretch between with enough text is kept whole.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Lines in the sliding window, and blank lines that a surrounding part leaves.
 WINDOW = 3
+#: Characters in the fullest window of a stretch that is text although no element says so.
+SURGE = 80
 
 #: Elements whose content is never article text.
 _HIDDEN = frozenset(
@@ -33,6 +35,8 @@ _BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
     "legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Blocks that hold text themselves; the other ones hold blocks.
+_TEXTS = frozenset("dd dt h1 h2 h3 h4 h5 h6 hr legend p pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -45,15 +49,19 @@ class _Lines(HTMLParser):
         self.text: list[str] = []
         self.hidden: list[str] = []  # open elements inside a surrounding part
         self.articles = 0
+        self.in_article: list[bool] = []  # for each line
+        self.open: list[list] = [["", False]]  # open blocks that hold blocks, and whether text began in them
 
     def end_line(self) -> None:
         if line := " ".join("".join(self.text).split()):
             self.lines.append(line)
+            self.in_article.append(self.articles > 0)
         self.text = []
 
     def gap(self) -> None:
         self.end_line()
         self.lines += [""] * WINDOW
+        self.in_article += [False] * WINDOW
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
@@ -63,9 +71,10 @@ class _Lines(HTMLParser):
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag in _HIDDEN or (tag not in _VOID and tag not in ("html", "body") and _MARKS.search(marks)):
             self.hidden = [tag]
-            # Inside an article, a part is taken out without ending the article.
-            self.end_line() if self.articles else self.gap()
-        elif tag in ("article", "main"):
+            # Inside an article or between paragraphs, a part is taken out without ending the text.
+            self.end_line() if self.articles or self.open[-1][1] else self.gap()
+            return
+        if tag in ("article", "main"):
             if not self.articles:
                 self.gap()
             self.articles += 1
@@ -73,24 +82,36 @@ class _Lines(HTMLParser):
             self.end_line()
         elif tag == "br":
             self.text.append(" ")
+        if tag in _BLOCKS and tag not in _TEXTS:
+            self.open.append([tag, False])
 
     def handle_endtag(self, tag):
         if self.hidden:
             if tag == self.hidden[0]:
                 self.hidden.pop()
-        elif tag in ("article", "main") and self.articles:
+            return
+        if tag in ("article", "main") and self.articles:
+            self.end_line()
             self.articles -= 1
-            self.end_line() if self.articles else self.gap()
+            if not self.articles:
+                self.gap()
         elif tag in _BLOCKS:
             self.end_line()
+        if at := next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0):
+            del self.open[at:]
 
     def handle_data(self, data):
         if not self.hidden:
             self.text.append(data)
+            self.open[-1][1] |= not data.isspace()
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, its blocks joined by line breaks; empty if there is none."""
+    """The text of a page without its surroundings, its blocks joined by line breaks; empty if there is none.
+
+    Kept are all ``article`` and ``main`` elements, every other stretch with a
+    surge of text, and the longest stretch in any case.
+    """
     page = _Lines()
     page.feed(html or "")
     page.close()
@@ -100,12 +121,18 @@ def main_text(html: str | None) -> str:
     lengths = np.array([len(x) for x in page.lines])
     # Text in the WINDOW lines from each line on: 0 only where a gap starts.
     total = np.r_[0, np.cumsum(lengths), np.full(WINDOW, lengths.sum())]
-    dense = total[WINDOW : WINDOW + len(lengths)] - total[: len(lengths)] > 0
-    turns = np.flatnonzero(np.diff(np.r_[False, dense, False].astype(np.int8))).reshape(-1, 2)
+    window = total[WINDOW : WINDOW + len(lengths)] - total[: len(lengths)]
+    turns = np.flatnonzero(np.diff(np.r_[False, window > 0, False].astype(np.int8))).reshape(-1, 2)
     if not len(turns):
         return ""
-    start, stop = max(turns, key=lambda t: lengths[t[0] : t[1]].sum())
-    return "\n".join(x for x in page.lines[start:stop] if x)
+    longest = max(total[stop] - total[start] for start, stop in turns)
+    return "\n".join(
+        x
+        for start, stop in turns
+        if any(page.in_article[start:stop]) or window[start:stop].max() >= SURGE or total[stop] - total[start] == longest
+        for x in page.lines[start:stop]
+        if x
+    )
 
 
 def extract_main_text(html: Column | str) -> Column:

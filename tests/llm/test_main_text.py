@@ -13,6 +13,9 @@ AROUND = '<html><head><title>T</title><style>p{}</style><script>var a="</p>";</s
         ("<article><p>Start.</p><div class='ad banner'>Buy!</div><aside>More</aside><p>End.</p></article>", "Start.\nEnd."),
         ("<div id=text><p>No article element, but a text.</p><p>Ok</p></div>", "No article element, but a text.\nOk"),
         ("<main><p>Body.</p><section class='comments'><p>First comment, much longer than the text!</p></section></main>", "Body."),
+        ("<div><p>A</p><div class='ad'>Buy!</div><p>B</p><svg><text>x</text></svg><p>C</p></div>", "A\nB\nC"),
+        ("<article><p>First.</p></article><article><p>The second one.</p></article>", "First.\nThe second one."),
+        (f"<div><p>{'one ' * 30}</p></div><nav>Menu</nav><div>Log in</div><nav>Menu</nav><div><p>{'two ' * 40}</p></div>", f"{'one ' * 30}".strip() + "\n" + f"{'two ' * 40}".strip()),
         ("<form><p>Name</p></form><!-- nothing else -->", ""),
         ("<article><p>Cut off &lt;here", "Cut off <here"),
         ("<article><p>" + "long " * 50_000 + "</p></article>", "long " * 49_999 + "long"),
