@@ -9,6 +9,7 @@ every stretch between with enough text is kept whole.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 import numpy as np
@@ -143,3 +144,16 @@ def extract_main_text(html: Column | str) -> Column:
         return pages.map(main_text)
 
     return extract(html)
+
+
+_UNSEEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
+
+
+def extract_visible_text(html: Column | str) -> Column:
+    """Column of all text of a page, title and surroundings included; null for null."""
+
+    @F.pandas_udf("string")
+    def extract(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: unescape(_UNSEEN.sub(" ", page)), na_action="ignore")
+
+    return extract(html)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from ridgeline.llm.benchmark_leaks import benchmark_leaks
 from ridgeline.llm.chat_snapshots import maximal_conversations
 from ridgeline.llm.language_profiles import learn_prototypes, predict_language
-from ridgeline.llm.main_text import extract_main_text
+from ridgeline.llm.main_text import extract_main_text, extract_visible_text
 from ridgeline.llm.near_duplicates import near_duplicates
 from ridgeline.llm.pair_merging import encode_texts
 from ridgeline.llm.quality_rules import apply_quality_rules
 from ridgeline.llm.repeated_passages import repeated_passages
+from ridgeline.llm.stages import materialise
 from ridgeline.llm.token_lengths import length_histogram, token_count
 from ridgeline.llm.url_filter import Rule, judge_urls, word_counts
 
@@ -79,10 +80,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL; words are counted in the page titles."""
+    """Allow or block every page by its URL; words are counted in the visible text of all pages."""
     pages = _table(spark, folder, "pages")
-    titles = pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1).alias("title"))
-    return judge_urls(pages, URL_RULES, word_counts(titles))
+    lexicon = materialise(word_counts(pages.select(extract_visible_text("html"))))
+    return judge_urls(pages, URL_RULES, lexicon)
 
 
 def tokens_per_context(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,4 @@
+from ridgeline.llm.queries import url_verdicts
 from ridgeline.llm.url_filter import Rule, judge_urls, segment, word_counts
 
 # URLs are made up for the tests.
@@ -33,3 +34,10 @@ def test_rules_first_and_words_for_the_rest(spark):
         assert r.verdict == verdict or (verdict is None and r.verdict in ("allow", "block"))
     assert judge_urls(pages.limit(0), RULES, lexicon).count() == 0
     assert {r.verdict for r in judge_urls(pages, [], lexicon.limit(0)).collect()} == {"allow"}
+
+
+def test_words_of_page_bodies_split_host_names(spark, scratch):
+    html = "<title>Page</title><style>pillscheap{}</style><body><p>Cheap pills.</p><p>Pills, cheap!</p></body>"
+    urls = ["http://cheappills.net/es/"] * 20 + ["http://dailynews.com/"] * 30 + ["http://pillscheap.org/"]
+    spark.createDataFrame([(i, u, html) for i, u in enumerate(urls)], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert url_verdicts(spark, scratch).where("page_id = 50").first().verdict == "block"
