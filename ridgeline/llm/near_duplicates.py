@@ -24,11 +24,9 @@ from ridgeline.llm.stages import materialise
 BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-#: 32 bands of 4 registers miss a pair of similarity 0.8 once in about 20 million.
+#: Of pairs of similarity 0.8, one in about 20 million shares none of 32 bands of 4 registers, one in about 900,000 less than two.
 ROWS_PER_BAND = 4
-#: Each band is also joined with the ones these many places on, for bands of twice the length.
-LONGER = (1, 5, 11)
-#: Centres of a longer band in the first round; each further round takes so many times more.
+#: Centres of a band in the first round after that with two; each further round takes so many times more.
 CENTRES = 8
 
 # For each bucket, the order in which an empty one borrows from the others.
@@ -138,8 +136,8 @@ def near_duplicates(
     Equal sets are one node, so a thousand copies cost as much as one. Within a
     band, nodes are first compared with two centres, the first and the last
     node, instead of with each other. Groups that this leaves apart are then
-    compared through longer bands until none of these holds an untried pair of
-    nodes from two groups.
+    compared until no untried pair of nodes from two groups shares two bands, or
+    one band of few nodes. A pair that shares a single large band may be missed.
 
     Null and blank texts are linked with nothing and are their own component.
     Rows that repeat an id are separate texts that share it. A null id never
@@ -175,13 +173,13 @@ def near_duplicates(
 
     start = wanted.select("node", F.col("node").alias("root"))
     roots = _merge(start, confirmed(met))
-    # Bands of twice the length hold only very similar nodes. Where one still
-    # holds nodes of several groups, more and more centres are compared, until
-    # each of its nodes was one.
-    longer = F.flatten(
-        F.transform("bands", lambda x, i: F.array(*[F.xxhash64(x, F.lit(s), F.col("bands")[(i + s) % F.size("bands")]) for s in LONGER]))
-    )
-    undecided = materialise(_undecided(sides.select("node", F.explode(longer).alias("band")), roots))
+    # Small bands that still hold nodes of several groups are compared whole.
+    mixed = materialise(_undecided(sides.select("node", F.explode("bands").alias("band")), roots))
+    roots = _merge(roots, confirmed(_across_groups(mixed, CENTRES)))
+    # Nodes of large ones must share two of them, which only very similar nodes
+    # do. There, more and more centres are compared, until each node was one.
+    large = _undecided(mixed.where(F.col("n") > CENTRES).select("node", "band"), roots)
+    undecided = materialise(_undecided(_band_pairs(large), roots))
     centres = CENTRES
     while not undecided.isEmpty():
         roots = _merge(roots, confirmed(_across_groups(undecided, centres)))
@@ -223,6 +221,13 @@ def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
     return materialise(roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")))
 
 
+def _band_pairs(members: DataFrame) -> DataFrame:
+    """``(node, band)`` with a band for every two that a node of ``members(node, band)`` is in."""
+    bands = members.groupBy("node").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    pairs = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.size("bands")), lambda y: F.xxhash64(x, y)))
+    return bands.select("node", F.explode(F.flatten(pairs)).alias("band"))
+
+
 def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
     """``members(node, band)`` of bands that hold several groups, with ``root`` and the band's size ``n``."""
     rooted = members.join(roots, "node")

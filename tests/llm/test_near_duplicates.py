@@ -1,6 +1,8 @@
 import random
 
-from ridgeline.llm.near_duplicates import near_duplicates
+import numpy as np
+
+from ridgeline.llm.near_duplicates import BUCKETS, ROWS_PER_BAND, band_keys, near_duplicates, shingle_set, sketch
 
 
 def shingles(text, n):
@@ -62,6 +64,26 @@ def test_links_between_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in got} == brute_force(docs, 2)
 
 
+def test_pair_that_shares_few_bands_with_many_other_texts(spark):
+    """Two alike texts meet only in bands that lie apart, each among other texts."""
+    rng = random.Random(2)
+    same = [f"s{i}" for i in range(400)]
+    keys = lambda words: band_keys(sketch(shingle_set(" ".join(words), 1)))
+    while True:
+        a, b = ([*same, *(f"{x}{rng.random()}" for _ in range(50))] for x in "ab")
+        shared = np.flatnonzero(keys(a) == keys(b))
+        apart = {int(j - i) % 32 for i in shared for j in shared}
+        if 2 <= len(shared) <= 7 and not apart & {1, 5, 11}:
+            break
+    bucket = {w: int(shingle_set(w, 1)[0]) for w in same}
+    docs = [(0, " ".join(a)), (1, " ".join(b))]
+    for band in shared:
+        first = [min((h, w) for w, h in bucket.items() if h * BUCKETS >> 64 == k)[1] for k in range(band * ROWS_PER_BAND, (band + 1) * ROWS_PER_BAND)]
+        docs += [(len(docs) + i, " ".join([*first, *(f"o{band}x{i}x{k}" for k in range(4))])) for i in range(40)]
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_force(docs, 1)
+
+
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
     text, other = "one two three four five six seven", "a wholly different line of words here"
     rows = [(7, text, 1), (7, text, 1), (7, other, 1), (None, text, 2), (None, None, 2), (3, other, 3)]
