@@ -1,11 +1,11 @@
 """Run one warehouse job from the command line.
 
-    python -m ridgeline <job> <source_dir> [--as-of YYYY-MM-DD] [--output PATH] [--show N]
+    python -m ridgeline <job> <source_dir> [--as-of YYYY-MM-DD] (--output PATH | --show N)
 
 or, on a cluster, ``spark-submit`` this module with the package on the Python
 path. ``<job>`` is any function of :mod:`ridgeline.jobs` (for example
 ``revenue_by_category``, ``warehouse_refresh`` or ``quality_report``); its
-result is written as Parquet to ``--output`` or shown.
+whole result is written as Parquet to ``--output``, or its first N rows are shown.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("source_dir", help="folder of the six extracts (Parquet; CSV for the CSV loads; a file for csv_ingest)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="run date (default: today)")
-    parser.add_argument("--output", help="write the result here as Parquet (a new path; an existing one is an error)")
-    parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="write the result here as Parquet (a new path; an existing one is an error)")
+    target.add_argument("--show", type=int, metavar="N", help="print the first N rows instead")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ridgeline-{args.job}").getOrCreate()

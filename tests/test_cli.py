@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from ridgeline.__main__ import available_jobs, main
 from tests.conftest import data_dir
 
@@ -18,3 +20,9 @@ def test_cli_lists_loads_and_reports():
     assert {"warehouse_refresh", "load_bronze", "csv_ingest", "kpi_report", "quality_report"} <= names
     assert "star" not in names
 
+
+
+def test_cli_asks_where_the_result_goes(capsys):
+    with pytest.raises(SystemExit):
+        main(["revenue_by_category", "extracts"])
+    assert "--output --show" in capsys.readouterr().err
