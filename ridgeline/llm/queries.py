@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.benchmark_leaks import benchmark_leaks
 from ridgeline.llm.chat_snapshots import maximal_conversations
+from ridgeline.llm.importance_resampling import resample_towards
 from ridgeline.llm.language_profiles import learn_prototypes, predict_language
 from ridgeline.llm.main_text import extract_main_text, extract_visible_text
 from ridgeline.llm.near_duplicates import near_duplicates
 from ridgeline.llm.pair_merging import encode_texts
+from ridgeline.llm.phrases import collocations
 from ridgeline.llm.quality_rules import apply_quality_rules
 from ridgeline.llm.repeated_passages import repeated_passages
+from ridgeline.llm.secret_scan import FORMS, find_secrets
 from ridgeline.llm.stages import materialise
 from ridgeline.llm.token_lengths import length_histogram, token_count
 from ridgeline.llm.url_filter import Rule, judge_urls, word_counts
@@ -98,3 +101,26 @@ def tokens_per_context(spark: SparkSession, folder: str) -> DataFrame:
 def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Rendered conversations that no longer log continues."""
     return maximal_conversations(_table(spark, folder, "conversations"))
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that stick together most."""
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = collocations(_table(spark, folder, "documents")).withColumn("rank", F.row_number().over(best)).where("rank <= 2000")
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those told by their form."""
+    found = _table(spark, folder, "documents").select("doc_id", find_secrets("text").alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    by_form = F.filter("found", lambda s: s.kind.isin(*FORMS))
+    return found.select(
+        "doc_id", *map(count, FORMS), F.sha2(listed(by_form), 256).alias("base_sha256"), listed("found").alias("spans")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Five percent of the documents, drawn by their likeness to the benchmark's texts."""
+    return resample_towards(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
