@@ -4,15 +4,17 @@ Only the longest windows are counted: each word with the three after it, padded
 where a piece of text ends. How often a shorter phrase occurs is the sum over the
 windows that start with it, which one ``ROLLUP`` gives for all lengths.
 
-Most windows are unique and would only fill the shuffle. So words and word pairs
-are first counted by their hashes, and a window ends before the first pair that is
-too rare for any phrase across it to count.
+Most windows are unique and would only fill the shuffle. So runs of words are first
+counted by their hashes, one and two words long, then longer ones whose pairs are all
+frequent. A window ends before the first word that makes it too rare for any phrase
+that starts so to count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -50,57 +52,70 @@ def _chunks(batch: pd.DataFrame) -> Iterator[tuple[str, list[bytes]]]:
         yield lang, [*b" . ".join(held).split(), *PADDING]
 
 
-def _hashed(lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words in their language, whether each is one, and hashes of each with the next."""
+def _known(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64(SLOTS - 1)
+    return (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _runs(lang: str, words: list[bytes], frequent: bytes, checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(k, at, key)``: where runs of ``k`` words start, and their hashes in this language.
+
+    Runs of up to ``checked`` words must be in the filter ``frequent``, and so
+    must all pairs in a longer one.
+    """
+    bits = np.frombuffer(frequent, np.uint64)
     seed = xxhash.xxh3_64_intdigest(lang.encode())
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
     is_word = np.fromiter((w != b"." for w in words), bool, len(words))
-    pairs = mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])
-    return hashes, is_word, pairs
-
+    extend = lambda key, word: mix(key * np.uint64(0x9E3779B97F4A7C15) + word)
+    joined = is_word[1:] & _known(bits, extend(hashes[:-1], hashes[1:])) if checked else is_word[1:]
+    at = np.flatnonzero(is_word)
+    key = hashes[at]
+    for k in range(1, MAX_WORDS + 1):
+        if k <= checked:
+            kept = _known(bits, key)
+            at, key = at[kept], key[kept]
+        yield k, at, key
+        kept = joined[at + k - 1]
+        at = at[kept]
+        key = extend(key[kept], hashes[at + k])
+
+
+def _count_runs(sizes: tuple[int, int], frequent, checked: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, words in _chunks(batch):
+                runs = _runs(lang, words, frequent.value, checked)
+                keys, n = np.unique(np.concatenate([key for k, _, key in islice(runs, sizes[1]) if k >= sizes[0]]), return_counts=True)
+                yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
 
-def _count_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for lang, words in _chunks(batch):
-            hashes, is_word, pairs = _hashed(lang, words)
-            keys, n = np.unique(np.r_[hashes[is_word], pairs[is_word[:-1] & is_word[1:]]], return_counts=True)
-            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
+    return run
 
 
 def _count_windows(frequent):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.frombuffer(frequent.value, np.uint64)
-
-        def known(hashes: np.ndarray) -> np.ndarray:
-            slot = hashes & np.uint64(SLOTS - 1)
-            return (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
         for batch in batches:
             for lang, words in _chunks(batch):
-                hashes, is_word, pairs = _hashed(lang, words)
-                joined = known(pairs) & is_word[:-1] & is_word[1:]
-                length = (is_word & known(hashes)).astype(np.int64)
-                key = np.where(length > 0, hashes, 0)
-                for k in range(1, MAX_WORDS):
-                    # The window goes on if it reached here and the next pair is frequent.
-                    at = np.flatnonzero((length[: len(joined) - k + 1] == k) & joined[k - 1 :])
-                    length[at] += 1
-                    key[at] = mix(key[at] * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
-                _, first, n = np.unique(key[is_word], return_index=True, return_counts=True)
-                first = np.flatnonzero(is_word)[first]
+                length, keys = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint64)
+                for k, at, key in _runs(lang, words, frequent.value, MAX_WORDS):
+                    length[at], keys[at] = k, key
+                # Rare words are one window without words; all count for the language.
+                places = np.flatnonzero([w != b"." for w in words])
+                _, first, n = np.unique(keys[places], return_index=True, return_counts=True)
+                windows = list(zip(places[first].tolist(), length[places[first]].tolist(), strict=True))
                 columns = {
-                    w: [words[i + k].decode() if k < size else None for i, size in zip(first.tolist(), length[first].tolist(), strict=True)]
+                    w: pd.Series([words[i + k].decode() if k < size else None for i, size in windows], dtype=object)
                     for k, w in enumerate(WORDS)
                 }
-                yield pd.DataFrame({"lang": lang, **{w: pd.Series(c, dtype=object) for w, c in columns.items()}, "n": n})
+                yield pd.DataFrame({"lang": lang, **columns, "n": n})
 
     return run
 
 
-def _frequent_slots(counts: DataFrame, min_count: int) -> bytes:
+def _frequent_slots(counts: DataFrame, min_count: int) -> np.ndarray:
     """A bit for every slot that holds a frequent key; 8 MB at any size of the corpus."""
     slot = F.col("key").bitwiseAND(SLOTS - 1)
-    words = (
+    found = (
         counts.groupBy("key")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_count)
@@ -109,8 +124,8 @@ def _frequent_slots(counts: DataFrame, min_count: int) -> bytes:
         .toArrow()
     )
     bits = np.zeros(SLOTS // 64, np.int64)
-    bits[words["place"].to_numpy()] = words["bits"].to_numpy()
-    return bits.tobytes()
+    bits[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return bits
 
 
 def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = 30) -> DataFrame:
@@ -120,11 +135,11 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     words of the language. Phrases don't reach across ``.,;:!?`` and line ends.
     """
     given = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    frequent = _frequent_slots(given.mapInPandas(_count_hashes, "key long, n long"), min_count)
-    windows = given.mapInPandas(
-        _count_windows(docs.sparkSession.sparkContext.broadcast(frequent)),
-        f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long",
-    )
+    share = lambda bits: docs.sparkSession.sparkContext.broadcast(bits.tobytes())
+    count = lambda *args: _frequent_slots(given.mapInPandas(_count_runs(*args), "key long, n long"), min_count)
+    short = count((1, 2), share(np.zeros(0, np.int64)), 0)
+    every = short | count((3, MAX_WORDS), share(short), 2)
+    windows = given.mapInPandas(_count_windows(share(every)), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
     # grouping_id has a bit for each column summed away; the deepest one kept tells the length.
     summed = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     of_length = [F.col("level") == (1 << (MAX_WORDS - k)) - 1 for k in range(MAX_WORDS + 1)]
