@@ -3,8 +3,8 @@
 Each distinct set of word shingles is cut into buckets by its hashes' first
 bits. A bucket's register keeps the smallest hash in it, compressed to its
 count of leading zeros and a few bits after them. Documents that agree in all
-registers of a band are compared: first by the Jaccard estimate that the
-registers give, corrected for chance collisions, then on their full sets.
+registers of a band are compared: first by the Jaccard estimate that a finer
+sketch gives, corrected for chance collisions, then on their full sets.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from ridgeline.llm.stages import materialise
 BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-#: Of pairs of similarity 0.8, one in about 20 million shares none of 32 bands of 4 registers, one in about 900,000 less than two.
+#: Of pairs of similarity 0.8, one in about 20 million shares none of 32 bands of 4 registers.
 ROWS_PER_BAND = 4
-#: Centres of a band in the first round after that with two; each further round takes so many times more.
-CENTRES = 8
+#: Buckets of the finer sketch, whose registers are folded to a byte.
+FINE_BITS = 10
+#: Nodes of a band that one task compares with as many others at a time.
+BLOCK = 2048
 
 # For each bucket, the order in which an empty one borrows from the others.
 _BORROW = np.stack(
@@ -41,19 +43,25 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, bucket_bits: int = BUCKET_BITS) -> np.ndarray:
     """The registers of a set: leading zeros above, mantissa below; 0 for an empty bucket."""
-    registers = np.zeros(BUCKETS, np.uint16)
-    buckets = (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    registers = np.zeros(1 << bucket_bits, np.uint16)
+    buckets = (shingles >> np.uint64(64 - bucket_bits)).astype(np.int64)
     # The set is sorted, so the first hash of each bucket is its smallest.
     first = np.flatnonzero(np.diff(buckets, prepend=-1))
-    fraction, exponent = np.frexp((shingles[first] << np.uint64(BUCKET_BITS)).astype(np.float64) + 1.0)
+    fraction, exponent = np.frexp((shingles[first] << np.uint64(bucket_bits)).astype(np.float64) + 1.0)
     zeros = np.clip(65 - exponent, 1, 63)
     mantissa = ((fraction * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.int64)
     registers[buckets[first]] = (zeros << MANTISSA_BITS) | mantissa
     return registers
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """More registers, of one byte each: 0 for an empty bucket, else one of 255 values."""
+    registers = sketch(shingles, FINE_BITS)
+    return np.where(registers > 0, registers % 255 + 1, 0).astype(np.uint8)
+
+
 def band_keys(registers: np.ndarray) -> np.ndarray:
     """One key per band; empty buckets borrow a register, so small sets can meet too."""
     full = registers[_BORROW[np.arange(BUCKETS), np.argmax(registers[_BORROW] > 0, axis=1)]]
@@ -64,18 +72,21 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return mix(packed ^ mix(np.arange(1, len(rows) + 1, dtype=np.uint64)))
 
 
-def may_reach(a: np.ndarray, b: np.ndarray, n: int, m: int, similarity: float) -> bool:
-    """Whether the registers of sets of ``n`` and ``m`` shingles allow this similarity.
+def may_reach(a: np.ndarray, others: np.ndarray, n: int, m: np.ndarray, percent: int) -> np.ndarray:
+    """Which of ``others`` may be similar enough to ``a``, by fine sketches of sets of ``n`` and ``m`` shingles.
 
-    The estimate subtracts the matches that compressed registers give by
-    chance, and five standard deviations are granted.
+    Of registers that differ, one in 255 matches by chance, which the estimate
+    corrects. Five standard deviations are granted.
     """
-    used = (a > 0) | (b > 0)
-    count = int(used.sum())
-    ratio = n / m
-    by_chance = 0.1699 * 2.0 ** (BUCKET_BITS - MANTISSA_BITS) * 4 * ratio / (1 + ratio) ** 2
-    estimate = (int(((a == b) & used).sum()) - by_chance) / count
-    return estimate >= similarity - 5 * np.sqrt(similarity * (1 - similarity) / count)
+    fits = 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
+    at = np.flatnonzero(fits)
+    b = others[at]
+    equal = np.count_nonzero((b == a) & (a > 0), axis=1)
+    used = np.count_nonzero(b | a, axis=1)
+    estimate = (equal / used - 1 / 255) / (1 - 1 / 255)
+    similarity = percent / 100
+    fits[at] = estimate >= similarity - 5 * np.sqrt(similarity * (1 - similarity) / used)
+    return fits
 
 
 def _sketches(size: int):
@@ -85,22 +96,23 @@ def _sketches(size: int):
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 s = shingle_set(text, size)
                 if len(s):
-                    r = sketch(s)
-                    rows.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()), r.tobytes(), band_keys(r).view(np.int64)))
+                    rows.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(sketch(s)).view(np.int64)))
                 else:
-                    rows.append((doc_id, 0, None, None, None))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "registers", "bands"])
-            yield out.astype({"doc_id": "Int64"})
+                    rows.append((doc_id, 0, None, None))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "bands"]).astype({"doc_id": "Int64"})
 
     return run
 
 
-def _compare(similarity: float):
+def _fine(registers: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(registers), np.uint8).reshape(len(registers), -1)
+
+
+def _likely(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = [
-                max(n, m) * similarity <= min(n, m)
-                and may_reach(np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16), n, m, similarity)
+                may_reach(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)[None], n, np.array([m]), percent)[0]
                 for a, b, n, m in zip(batch["a_reg"], batch["b_reg"], batch["a_n"], batch["b_n"], strict=True)
             ]
             yield batch.loc[keep, ["a", "b"]]
@@ -108,6 +120,32 @@ def _compare(similarity: float):
     return run
 
 
+def _likely_in_blocks(percent: int):
+    """Pairs of two groups within the rows of each ``key``, which stand together."""
+
+    def pairs(rows: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
+        node, root, side, n, registers = rows["node"].to_numpy(), rows["root"].to_numpy(), rows["side"].to_numpy(), rows["n"].to_numpy(), _fine(rows["reg"])
+        for i in range(len(rows) - 1):
+            rest = np.flatnonzero((root[i + 1 :] != root[i]) & ((side[i + 1 :] != side[i]) | (side[i] == 0))) + i + 1
+            for j in rest[may_reach(registers[i], registers[rest], n[i], n[rest], percent)] if len(rest) else ():
+                yield min(node[i], node[j]), max(node[i], node[j])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            keys = rows["key"].to_numpy()
+            ends = [*(np.flatnonzero(keys[1:] != keys[:-1]) + 1)]
+            found = [p for start, end in zip([0, *ends], ends, strict=False) for p in pairs(rows.iloc[start:end])]
+            # The last key's rows may go on in the next batch.
+            held = rows.iloc[ends[-1] if ends else 0 :]
+            yield pd.DataFrame(found, columns=["a", "b"])
+        if held is not None:
+            yield pd.DataFrame(list(pairs(held)), columns=["a", "b"])
+
+    return run
+
+
 def _confirm(size: int, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         centre, centre_set = None, None
@@ -133,58 +171,40 @@ def near_duplicates(
     for documents that are linked, directly or through others; null without
     words) and ``component_id``, the smallest id of the group.
 
-    Equal sets are one node, so a thousand copies cost as much as one. Within a
-    band, nodes are first compared with two centres, the first and the last
-    node, instead of with each other. Groups that this leaves apart are then
-    compared until no untried pair of nodes from two groups shares two bands, or
-    one band of few nodes. A pair that shares a single large band may be missed.
+    Equal sets are one node, so a thousand copies cost as much as one. Nodes are
+    first compared with the centre of each of their bands, the node that meets
+    most others, which links the copies of one text. Then all pairs of nodes that
+    share a band, but not yet a group, are compared.
 
     Null and blank texts are linked with nothing and are their own component.
     Rows that repeat an id are separate texts that share it. A null id never
     names a component while the group has another.
     """
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketched = materialise(
-        given.mapInPandas(
-            _sketches(shingle_words),
-            "doc_id long, n_shingles long, node binary, registers binary, bands array<long>",
-        )
-    )
+    sketched = materialise(given.mapInPandas(_sketches(shingle_words), "doc_id long, n_shingles long, node binary, bands array<long>"))
     nodes = (
-        sketched.where("node is not null")
-        .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("reg"), F.first("bands").alias("bands"))
+        sketched.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     )
-    met = materialise(_with_centres(nodes.select("node", F.explode("bands").alias("band"))))
-    wanted = materialise(met.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    sides = materialise(_texts_of(given, nodes.join(wanted, "node"), shingle_words))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = (
-            pairs.join(sides.select(*[F.col(c).alias(f"a_{c}") for c in ("node", "n", "reg")]), F.col("a") == F.col("a_node"))
-            .join(sides.select(*[F.col(c).alias(f"b_{c}") for c in ("node", "n", "reg")]), F.col("b") == F.col("b_node"))
-            .mapInPandas(_compare(percent / 100), "a binary, b binary")
-        )
+    members = nodes.select("node", "doc_id", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    met = materialise(members.join(sizes, "band"))
+    sides = materialise(_texts_of(given, met.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("weight")), shingle_words))
+
+    def confirmed(likely: DataFrame) -> DataFrame:
         return (
             likely.join(sides.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
             .join(sides.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
             .mapInPandas(_confirm(shingle_words, percent), "a binary, b binary")
         )
 
-    start = wanted.select("node", F.col("node").alias("root"))
-    roots = _merge(start, confirmed(met))
-    # Small bands that still hold nodes of several groups are compared whole.
-    mixed = materialise(_undecided(sides.select("node", F.explode("bands").alias("band")), roots))
-    roots = _merge(roots, confirmed(_across_groups(mixed, CENTRES)))
-    # Nodes of large ones must share two of them, which only very similar nodes
-    # do. There, more and more centres are compared, until each node was one.
-    large = _undecided(mixed.where(F.col("n") > CENTRES).select("node", "band"), roots)
-    undecided = materialise(_undecided(_band_pairs(large), roots))
-    centres = CENTRES
-    while not undecided.isEmpty():
-        roots = _merge(roots, confirmed(_across_groups(undecided, centres)))
-        undecided = materialise(_undecided(undecided.where(F.col("n") > centres).select("node", "band"), roots))
-        centres *= CENTRES
+    side = lambda name: sides.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("reg").alias(f"{name}_reg"))
+    with_centres = _with_centres(met.join(sides.select("node", "weight"), "node"))
+    copies = connected_components(confirmed(with_centres.join(side("a"), "a").join(side("b"), "b").mapInPandas(_likely(percent), "a binary, b binary")))
+    roots = materialise(sides.select("node").join(copies, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+    apart = _blocks(met.join(roots, "node")).join(sides.select("node", "n", "reg"), "node")
+    likely = apart.repartition("key").sortWithinPartitions("key").mapInPandas(_likely_in_blocks(percent), "a binary, b binary")
+    roots = _merge(roots, confirmed(materialise(likely.distinct())))
+
     grouped = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     labels = grouped.join(smallest, "group").select("node", "group", "component_id")
@@ -194,19 +214,25 @@ def near_duplicates(
 
 
 def _with_centres(members: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of each node with the first and the last node of its bands."""
-    centres = (
-        members.groupBy("band")
-        .agg(F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low < high")
-        .select("band", F.explode(F.array("low", "high")).alias("centre"))
-    )
-    return (
-        members.join(centres, "band")
-        .where("node <> centre")
-        .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-        .distinct()
-    )
+    """Distinct pairs ``(a, b)`` of each node with the node of most weight in each of its bands."""
+    centres = members.groupBy("band").agg(F.max(F.struct("weight", "node")).getField("node").alias("b"))
+    return members.select("band", F.col("node").alias("a")).join(centres, "band").where("a <> b").select("a", "b").distinct()
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """The nodes of bands that hold several groups, under a ``key`` for each two blocks to compare.
+
+    A band of up to ``BLOCK`` nodes is one block. The nodes of a larger one are
+    dealt out by hash, and every two blocks meet under a key of their own, so
+    no task holds more than two.
+    """
+    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    last = F.ceil(F.col("size") / BLOCK) - 1
+    dealt = members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("node"), last + 1))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    # Within a block all rows are compared, between two only those of different sides.
+    side = F.when(F.col("other") == F.col("block"), 0).when(F.col("other") > F.col("block"), 1).otherwise(2)
+    return paired.select("node", "root", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("key"), side.alias("side"))
 
 
 def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -218,55 +244,23 @@ def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
         .select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
     )
     moved = connected_components(between).toDF("root", "new_root")
-    return materialise(roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")))
-
-
-def _band_pairs(members: DataFrame) -> DataFrame:
-    """``(node, band)`` with a band for every two that a node of ``members(node, band)`` is in."""
-    bands = members.groupBy("node").agg(F.sort_array(F.collect_set("band")).alias("bands"))
-    pairs = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.size("bands")), lambda y: F.xxhash64(x, y)))
-    return bands.select("node", F.explode(F.flatten(pairs)).alias("band"))
-
-
-def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``members(node, band)`` of bands that hold several groups, with ``root`` and the band's size ``n``."""
-    rooted = members.join(roots, "node")
-    mixed = rooted.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    return rooted.join(mixed.where("low < high").select("band", "n"), "band").select("node", "band", "root", "n")
-
-
-def _across_groups(members: DataFrame, centres: int) -> DataFrame:
-    """Distinct pairs of nodes of two groups, one of them a centre of their band.
-
-    In a band of ``centres`` nodes or fewer, each is a centre; a larger one has
-    about ``centres`` of them, picked by hash.
-    """
-    slot = F.when(F.col("n") > centres, F.pmod(F.xxhash64("node"), F.lit(centres)).cast("string").cast("binary")).otherwise(F.col("node"))
-    chosen = members.groupBy("band", slot.alias("slot")).agg(F.min_by("root", "node").alias("c_root"), F.min("node").alias("centre"))
-    return (
-        members.join(chosen, "band")
-        .where("root <> c_root")
-        .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-        .distinct()
-    )
+    return roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``nodes`` with one text each, found by the node's smallest document id."""
+    """``nodes(node, doc_id, weight)`` with one text each, found by the id, its set's size ``n`` and fine sketch ``reg``."""
 
     def same_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = [
-                xxhash.xxh3_128_digest(shingle_set(text, size).tobytes()) == node
-                for node, text in zip(batch["node"], batch["text"], strict=True)
-            ]
+            sets = [shingle_set(text, size) for text in batch["text"]]
+            keep = [xxhash.xxh3_128_digest(s.tobytes()) == node for s, node in zip(sets, batch["node"], strict=True)]
+            batch["n"] = [len(s) for s in sets]
+            batch["reg"] = [fine_sketch(s).tobytes() for s in sets]
             yield batch[keep]
 
-    found = docs.join(nodes.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
-        "node", "n", "reg", "bands", "text"
-    )
+    found = docs.join(nodes.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "weight", "text")
     # Several rows may share an id; only those with the node's own set count.
-    return found.mapInPandas(same_set, found.schema).dropDuplicates(["node"])
+    return found.mapInPandas(same_set, "node binary, weight long, text string, n long, reg binary").dropDuplicates(["node"])
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -276,5 +270,5 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     that share an id stay or go together.
     """
     groups = near_duplicates(docs, id_col, text_col)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col(id_col).eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([id_col, text_col])
+    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
+    return docs.join(first, docs[id_col].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates([id_col, text_col])
