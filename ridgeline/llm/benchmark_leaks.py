@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import window_hashes, word_hashes
+from ridgeline.llm.slots import only_listed
 from ridgeline.llm.stages import materialise
 
 SEED_WORDS = 3
@@ -127,7 +128,7 @@ def benchmark_leaks(
     needed = rare.groupBy("item_id").agg(
         F.greatest(F.lit(1), F.count("*") - F.ceil(SEED_WORDS * EDITS * (F.max("n_runs") + SEED_WORDS - 1))).alias("needed")
     )
-    candidates = (
+    candidates = materialise(
         hits.join(rare.select("run", "item_id", "item_at"), "run")
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("item_at").alias("seeds"), F.collect_set(F.col("at") - F.col("item_at")).alias("starts"))
@@ -137,7 +138,7 @@ def benchmark_leaks(
     )
     return (
         candidates.join(tests.withColumnRenamed("text", "item_text"), "item_id")
-        .join(given, "doc_id")
+        .join(only_listed(given, "doc_id", candidates), "doc_id")
         .mapInPandas(_aligned(min_score), "doc_id long, item_id long, score double, end_word long")
         .groupBy("doc_id", "item_id")
         .agg(F.max_by(F.struct("score", "end_word"), F.struct("score", "end_word")).alias("best"))

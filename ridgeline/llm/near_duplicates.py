@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.components import connected_components
 from ridgeline.llm.hashing import mix, window_hashes, word_hashes
+from ridgeline.llm.slots import only_listed
 from ridgeline.llm.stages import materialise
 
 BUCKET_BITS = 7
@@ -76,7 +77,8 @@ def may_reach(a: np.ndarray, others: np.ndarray, n: int, m: np.ndarray, percent:
     """Which of ``others`` may be similar enough to ``a``, by fine sketches of sets of ``n`` and ``m`` shingles.
 
     Of registers that differ, one in 255 matches by chance, which the estimate
-    corrects. Five standard deviations are granted.
+    corrects. Five standard deviations are granted; they shrink as the buckets
+    hold more of the union, up to a small set with each shingle in its own.
     """
     fits = 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
     at = np.flatnonzero(fits)
@@ -85,7 +87,8 @@ def may_reach(a: np.ndarray, others: np.ndarray, n: int, m: np.ndarray, percent:
     used = np.count_nonzero(b | a, axis=1)
     estimate = (equal / used - 1 / 255) / (1 - 1 / 255)
     similarity = percent / 100
-    fits[at] = estimate >= similarity - 5 * np.sqrt(similarity * (1 - similarity) / used)
+    unseen = np.maximum(0, 1 - used * (1 + similarity) / (n + m[at]))
+    fits[at] = estimate >= similarity - 5 * np.sqrt((1 - similarity) * (similarity * unseen + 2 / 255) / used)
     return fits
 
 
@@ -146,17 +149,13 @@ def _likely_in_blocks(percent: int):
     return run
 
 
-def _confirm(size: int, percent: int):
+def _confirm(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centre, centre_set = None, None
         for batch in batches:
             keep = []
-            for b, a_text, b_text in zip(batch["b"], batch["a_text"], batch["b_text"], strict=True):
-                if b != centre:  # rows of one centre stand together
-                    centre, centre_set = b, shingle_set(b_text, size)
-                s = shingle_set(a_text, size)
-                both = len(np.intersect1d(s, centre_set, assume_unique=True))
-                keep.append(100 * both >= percent * (len(s) + len(centre_set) - both))
+            for a, b in zip(batch["a_set"], batch["b_set"], strict=True):
+                both = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
+                keep.append(100 * both >= percent * ((len(a) + len(b)) // 8 - both))
             yield batch.loc[keep, ["a", "b"]]
 
     return run
@@ -188,13 +187,14 @@ def near_duplicates(
     members = nodes.select("node", "doc_id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     met = materialise(members.join(sizes, "band"))
-    sides = materialise(_texts_of(given, met.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("weight")), shingle_words))
+    meeting = materialise(met.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("weight")))
+    sides = materialise(_sets_of(given, meeting, shingle_words))
 
     def confirmed(likely: DataFrame) -> DataFrame:
         return (
-            likely.join(sides.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
-            .join(sides.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
-            .mapInPandas(_confirm(shingle_words, percent), "a binary, b binary")
+            likely.join(sides.select(F.col("node").alias("a"), F.col("shingles").alias("a_set")), "a")
+            .join(sides.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
+            .mapInPandas(_confirm(percent), "a binary, b binary")
         )
 
     side = lambda name: sides.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("reg").alias(f"{name}_reg"))
@@ -247,20 +247,21 @@ def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
     return roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``nodes(node, doc_id, weight)`` with one text each, found by the id, its set's size ``n`` and fine sketch ``reg``."""
+def _sets_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``nodes(node, doc_id, weight)`` with their ``shingles``, found by the id, how many they are (``n``) and their fine sketch ``reg``."""
 
     def same_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, size) for text in batch["text"]]
-            keep = [xxhash.xxh3_128_digest(s.tobytes()) == node for s, node in zip(sets, batch["node"], strict=True)]
-            batch["n"] = [len(s) for s in sets]
-            batch["reg"] = [fine_sketch(s).tobytes() for s in sets]
-            yield batch[keep]
+            found = [xxhash.xxh3_128_digest(s.tobytes()) == node for s, node in zip(sets, batch["node"], strict=True)]
+            out = batch[["node", "weight"]].assign(
+                n=[len(s) for s in sets], reg=[fine_sketch(s).tobytes() for s in sets], shingles=[s.tobytes() for s in sets]
+            )
+            yield out[found]
 
-    found = docs.join(nodes.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "weight", "text")
+    found = only_listed(docs, "doc_id", nodes).join(nodes.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "weight", "text")
     # Several rows may share an id; only those with the node's own set count.
-    return found.mapInPandas(same_set, "node binary, weight long, text string, n long, reg binary").dropDuplicates(["node"])
+    return found.mapInPandas(same_set, "node binary, weight long, n long, reg binary, shingles binary").dropDuplicates(["node"])
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import mix
+from ridgeline.llm.slots import in_slots, slot_bits
 from ridgeline.llm.stages import materialise
 
 MAX_WORDS = 4
@@ -35,8 +36,6 @@ _NORMAL = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 i
 #: Bytes of text that are hashed and counted together; a longer text is taken alone.
 _CHUNK = 1 << 22
 PADDING = [b"."] * MAX_WORDS
-#: Slots of the filter of frequent words and pairs. More entries than slots only let more windows through.
-SLOTS = 1 << 26
 
 
 def _chunks(batch: pd.DataFrame) -> Iterator[tuple[str, list[bytes]]]:
@@ -52,28 +51,22 @@ def _chunks(batch: pd.DataFrame) -> Iterator[tuple[str, list[bytes]]]:
         yield lang, [*b" . ".join(held).split(), *PADDING]
 
 
-def _known(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & np.uint64(SLOTS - 1)
-    return (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _runs(lang: str, words: list[bytes], frequent: bytes, checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _runs(lang: str, words: list[bytes], bits: np.ndarray | None, checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(k, at, key)``: where runs of ``k`` words start, and their hashes in this language.
 
-    Runs of up to ``checked`` words must be in the filter ``frequent``, and so
+    Runs of up to ``checked`` words must be in the filter ``bits``, and so
     must all pairs in a longer one.
     """
-    bits = np.frombuffer(frequent, np.uint64)
     seed = xxhash.xxh3_64_intdigest(lang.encode())
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
     is_word = np.fromiter((w != b"." for w in words), bool, len(words))
     extend = lambda key, word: mix(key * np.uint64(0x9E3779B97F4A7C15) + word)
-    joined = is_word[1:] & _known(bits, extend(hashes[:-1], hashes[1:])) if checked else is_word[1:]
+    joined = is_word[1:] & in_slots(bits, extend(hashes[:-1], hashes[1:])) if checked else is_word[1:]
     at = np.flatnonzero(is_word)
     key = hashes[at]
     for k in range(1, MAX_WORDS + 1):
         if k <= checked:
-            kept = _known(bits, key)
+            kept = in_slots(bits, key)
             at, key = at[kept], key[kept]
         yield k, at, key
         kept = joined[at + k - 1]
@@ -112,20 +105,9 @@ def _count_windows(frequent):
     return run
 
 
-def _frequent_slots(counts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for every slot that holds a frequent key; 8 MB at any size of the corpus."""
-    slot = F.col("key").bitwiseAND(SLOTS - 1)
-    found = (
-        counts.groupBy("key")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count)
-        .groupBy(F.shiftright(slot, 6).alias("place"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits"))
-        .toArrow()
-    )
-    bits = np.zeros(SLOTS // 64, np.int64)
-    bits[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return bits
+def _frequent(counts: DataFrame, min_count: int) -> np.ndarray:
+    """The filter of the keys that are frequent in total."""
+    return slot_bits(counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "key")
 
 
 def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = 30) -> DataFrame:
@@ -135,9 +117,9 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     words of the language. Phrases don't reach across ``.,;:!?`` and line ends.
     """
     given = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    share = lambda bits: docs.sparkSession.sparkContext.broadcast(bits.tobytes())
-    count = lambda *args: _frequent_slots(given.mapInPandas(_count_runs(*args), "key long, n long"), min_count)
-    short = count((1, 2), share(np.zeros(0, np.int64)), 0)
+    share = lambda bits: docs.sparkSession.sparkContext.broadcast(bits)
+    count = lambda *args: _frequent(given.mapInPandas(_count_runs(*args), "key long, n long"), min_count)
+    short = count((1, 2), share(None), 0)
     every = short | count((3, MAX_WORDS), share(short), 2)
     windows = given.mapInPandas(_count_windows(share(every)), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
     # grouping_id has a bit for each column summed away; the deepest one kept tells the length.

@@ -156,6 +156,11 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Ru
     return docs.select(*columns, _let(text_measures(F.col(text_col)), lambda m: _verdict(m, rules)).alias("quality"))
 
 
+def keep_good_texts(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` without those that fail a rule; its columns may have any name."""
+    return docs.where(_let(text_measures(F.col(text_col)), lambda m: _verdict(m, rules))["kept"])
+
+
 def _verdict(m: Column, rules: tuple[Rule, ...]) -> Column:
     """The ``quality`` struct of a text with the measures ``m``."""
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import SPACE, sliding, window_hashes, word_hashes
+from ridgeline.llm.slots import only_listed
 from ridgeline.llm.stages import materialise
 
 _WORD = re.compile(f"[^{SPACE}]+")
@@ -166,14 +167,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # Two suffixes with the same first words are compared with each other; of
     # three, the later two may share what the first one lacks.
-    pairs = (
+    pairs = materialise(
         _with_first(suffixes, "head")
         .groupBy("doc_id", "other")
         .agg(F.collect_set(F.col("at") - F.col("other_at")).alias("shifts"), F.max(F.col("n") > 2).alias("crowded"))
     )
+    texts = only_listed(given, "doc_id", pairs)
+    others = only_listed(given, "doc_id", pairs, "other")
     found = materialise(
-        pairs.join(given, "doc_id")
-        .join(given.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
+        pairs.join(texts, "doc_id")
+        .join(others.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
         .mapInPandas(
             _extend(min_words),
             f"doc_id long, other_id long, {_PASSAGES}, window array<long>, at array<int>, first_char array<int>, end_char array<int>",
@@ -199,16 +202,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def cut_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the listed passages; what stands around a cut is joined by a space."""
 
-    cuts = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.flatten(F.collect_list("passages")).alias("_cuts"))
+    # Columns of docs may have any name, so the added ones get a free one.
+    free = "_" * (1 + max(map(len, docs.columns)))
+    cuts = passages.groupBy(F.col("doc_id").alias(f"{free}id")).agg(F.flatten(F.collect_list("passages")).alias(f"{free}cuts"))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([None if r is None else _without(t, r) for t, r in zip(text, ranges, strict=True)], dtype=object)
 
     # Only texts with a cut are sent to Python.
-    text = F.when(F.col("_cuts").isNotNull(), F.col(text_col))
-    joined = docs.join(cuts, docs[id_col] == cuts["_id"], "left")
-    return joined.withColumn(text_col, F.coalesce(cut(text, "_cuts"), text_col)).select(*[f"`{c}`" for c in docs.columns])
+    text = F.when(F.col(f"{free}cuts").isNotNull(), F.col(text_col))
+    joined = docs.join(cuts, F.col(id_col) == F.col(f"{free}id"), "left")
+    return joined.withColumn(text_col, F.coalesce(cut(text, f"{free}cuts"), text_col)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def _without(text: str, ranges) -> str:
