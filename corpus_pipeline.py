@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from ridgeline.llm.benchmark_leaks import benchmark_leaks
 from ridgeline.llm.near_duplicates import keep_one_per_group
 from ridgeline.llm.pair_merging import encode_texts
-from ridgeline.llm.quality_rules import apply_quality_rules
+from ridgeline.llm.quality_rules import keep_good_texts
 from ridgeline.llm.repeated_passages import cut_passages, repeated_passages
 from ridgeline.sources.storage import new_run_dir
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_quality_rules(docs).where("quality.kept").select(*docs.columns)
+    return keep_good_texts(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
