@@ -1,11 +1,13 @@
 """Run one warehouse job from the command line.
 
-    python -m ridgeline <job> <source_dir> [--as-of YYYY-MM-DD] (--output PATH | --show N)
+    python -m ridgeline <job> <source_dir> [--as-of YYYY-MM-DD] [--warehouse DIR] (--output PATH | --show N)
 
 or, on a cluster, ``spark-submit`` this module with the package on the Python
 path. ``<job>`` is any function of :mod:`ridgeline.jobs` (for example
 ``revenue_by_category``, ``warehouse_refresh`` or ``quality_report``); its
 whole result is written as Parquet to ``--output``, or its first N rows are shown.
+Loads keep their tables in ``--warehouse``; given as ``<source_dir>``, that folder
+answers reports from its stored star.
 """
 
 from __future__ import annotations
@@ -34,14 +36,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("source_dir", help="folder of the six extracts (Parquet; CSV for the CSV loads; a file for csv_ingest)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="run date (default: today)")
+    parser.add_argument("--warehouse", help="folder of the lasting warehouse that a load refreshes (default: a new one)")
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="write the result here as Parquet (a new path; an existing one is an error)")
     target.add_argument("--show", type=int, metavar="N", help="print the first N rows instead")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"ridgeline-{args.job}").getOrCreate()
     fn = getattr(jobs, args.job)
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
+    takes = inspect.signature(fn).parameters
+    if args.warehouse and "warehouse_dir" not in takes:
+        parser.error(f"{args.job} keeps no warehouse; to report on a stored one, give it as source_dir")
+    given = {"as_of": args.as_of, "warehouse_dir": args.warehouse}
+    kwargs = {name: value for name, value in given.items() if value and name in takes}
+    spark = SparkSession.builder.appName(f"ridgeline-{args.job}").getOrCreate()
     result = fn(spark, args.source_dir, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

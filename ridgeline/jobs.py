@@ -15,10 +15,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline import sources
-from ridgeline.plans import advanced, loads, quality, reports
+from ridgeline.plans import advanced, analysis, loads, quality, reports
 from ridgeline.plans import silver as silver_rules
 from ridgeline.plans.run import load_time, run_date
-from ridgeline.plans.star import Star, build_star, gold_star, publish_star
+from ridgeline.plans.star import Star, build_star, gold_star, publish_star, stored_star
 from ridgeline.sources import (
     BRONZE,
     BRONZE_TABLES,
@@ -31,8 +31,8 @@ from ridgeline.sources import (
 
 
 def star(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> Star:
-    """The materialised gold star for ``source_dir``."""
-    return gold_star(spark, source_dir, run_date(as_of), load_time())
+    """The gold star of ``source_dir``: the stored one of a warehouse, or one built from a folder of extracts."""
+    return stored_star(spark, source_dir) or gold_star(spark, source_dir, run_date(as_of), load_time())
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -509,3 +509,42 @@ def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers by year of first order, with activity, revenue and retention in later years."""
     return reports.customer_cohorts(star(spark, source_dir).fact)
+
+
+# --- analyses ----------------------------------------------------------------
+
+
+def store_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, products, costs, revenue and items per group, from a stored star alone."""
+    st = star(spark, source_dir)
+    return reports.store_overview(st.fact, st.customers, st.products)
+
+
+def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per order year and category, by the product version valid on each order date."""
+    silver = _silver(spark, source_dir, None)
+    return analysis.margin_by_category(silver["crm_sales_details"], silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than chance."""
+    st = star(spark, source_dir)
+    return analysis.products_bought_together(st.fact, st.products)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, quantity, orders and customers by year, country and category with every subtotal."""
+    st = star(spark, source_dir)
+    return analysis.sales_cube(st.fact, st.products, st.customers)
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines and revenue per year as delivered, cleaned and joined."""
+    silver = _silver(spark, source_dir, None)["crm_sales_details"]
+    return analysis.sales_reconciliation(read_bronze_table(spark, source_dir, "crm_sales_details"), silver, star(spark, source_dir).fact)
+
+
+def category_sales_forecast(spark: SparkSession, source_dir: str, first_month: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Expected monthly revenue per category for the year from ``first_month`` on."""
+    st = star(spark, source_dir)
+    return analysis.category_sales_forecast(st.fact, st.products, first_month)

@@ -13,6 +13,7 @@ other; group values compare as exact text.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -567,3 +568,20 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
         "revenue",
         percent_text("active_customers", "cohort_customers").alias("retention"),
     ).orderBy("cohort_year", "order_year")
+
+
+def store_overview(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Six reports in one tall table: ``report_name``, ``group_value`` and ``measure_value``."""
+    found = {
+        "customers_by_country": customers_by_country(customers),
+        "customers_by_gender": customers_by_gender(customers),
+        "products_by_category": products_by_category(products),
+        "avg_cost_by_category": avg_cost_by_category(products),
+        "revenue_by_category": revenue_by_category(fact, products),
+        "items_by_country": items_by_country(fact, customers),
+    }
+    tall = [
+        df.select(F.lit(name).alias("report_name"), F.col(df.columns[0]).alias("group_value"), F.col(df.columns[1]).cast("bigint").alias("measure_value"))
+        for name, df in found.items()
+    ]
+    return reduce(DataFrame.unionAll, tall)

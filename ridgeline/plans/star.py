@@ -63,6 +63,28 @@ def publish_star(
     return Star(customers, products, store.read("fact_sales"), counts, store.root)
 
 
+def open_star(store: TableStore) -> Star:
+    """The star that was stored last in ``store``.
+
+    A load writes the fact after its dimensions. So the newest dimensions that
+    are no later than the fact carry its keys, also when a later load failed.
+    """
+    fact = store.current_version("fact_sales")
+    if fact is None:
+        raise FileNotFoundError(f"no star is stored under {store.root}")
+    customers, products = (store.read(name, not_after=fact) for name in ("dim_customers", "dim_products"))
+    return Star(customers, products, store.spark.read.parquet(fact), {}, store.root)
+
+
+def stored_star(spark: SparkSession, folder: str) -> Star | None:
+    """The star of a warehouse or reporting store in ``folder``; None if it holds neither."""
+    for root in (f"{folder.rstrip('/')}/gold", folder):
+        store = TableStore(spark, root)
+        if store.current_version("fact_sales"):
+            return open_star(store)
+    return None
+
+
 _BUILT: dict[tuple, Star] = {}
 
 

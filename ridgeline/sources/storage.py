@@ -77,8 +77,11 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def current_version(self, name: str) -> str | None:
-        """Path of the newest committed version of ``name``, or None."""
+    def current_version(self, name: str, not_after: str | None = None) -> str | None:
+        """Path of the newest committed version of ``name``, or None.
+
+        ``not_after`` is another table's version; later ones are then passed over.
+        """
         fs, p = hadoop_fs(self.spark, self.table_dir(name))
         if not fs.exists(p):
             return None
@@ -86,18 +89,26 @@ class TableStore:
             (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()),
             reverse=True,
         )
+        latest = not_after.rsplit("/", 1)[-1] if not_after else None
         for v in versions:
+            if latest and v > latest:
+                continue
             path = f"{self.table_dir(name)}/{v}"
             if path_exists(self.spark, f"{path}/_SUCCESS"):
                 return path
         return None
 
-    def read(self, name: str) -> DataFrame:
-        path = self.current_version(name)
+    def read(self, name: str, not_after: str | None = None) -> DataFrame:
+        path = self.current_version(name, not_after)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
+    def remove_version(self, path: str) -> None:
+        """Delete a version folder that the calling run wrote itself and has since replaced."""
+        fs, p = hadoop_fs(self.spark, path)
+        fs.delete(p, True)
+
     def full_refresh(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace ``name`` with ``df``; returns the rows written.
 

@@ -11,10 +11,9 @@ from ridgeline.streaming.sales import (
     start_monthly_revenue,
     start_sales_to_silver,
 )
-from ridgeline.streaming.upsert import KeyedTable
+from ridgeline.streaming.upsert import upsert_into
 
 __all__ = [
-    "KeyedTable",
     "cleaned_sales_stream",
     "customer_spending",
     "customer_spending_table",
@@ -24,4 +23,5 @@ __all__ = [
     "start_customer_spending",
     "start_monthly_revenue",
     "start_sales_to_silver",
+    "upsert_into",
 ]

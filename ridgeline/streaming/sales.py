@@ -7,8 +7,8 @@ Three jobs run on that stream:
 * :func:`start_sales_to_silver` appends cleaned lines to a silver table
   through Spark's file sink, whose commit log gives exactly-once output.
 * :func:`start_monthly_revenue` and :func:`start_customer_spending` keep
-  running totals in Spark's state store and upsert the changed rows into a
-  keyed table after each micro-batch.
+  running totals in Spark's state store and replace the changed rows of a
+  stored table, one row per key, after each micro-batch.
 
 Progress lives in the checkpoint folder, so a stopped job restarts where it
 left off, neither losing nor repeating rows. Lines count however late they
@@ -18,17 +18,19 @@ lateness.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.plans.silver import clean_sales
-from ridgeline.sources import BRONZE, struct
-from ridgeline.streaming.upsert import KeyedTable
+from ridgeline.sources import BRONZE, TableStore, struct
+from ridgeline.streaming.upsert import upsert_into
 
-# Columns of the two running aggregates, as declared in their tables.
-MONTHLY_COLUMNS = ["order_year", "order_month", "total_sales", "total_quantity", "order_lines"]
-CUSTOMER_COLUMNS = ["sls_cust_id", "total_spending", "order_lines", "first_order", "last_order"]
+# Names of the two tables of running totals.
+MONTHLY_TABLE = "monthly_revenue"
+CUSTOMER_TABLE = "customer_spending"
 
 
 def sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,7 +106,7 @@ def customer_spending(cleaned: DataFrame) -> DataFrame:
 
 def _start_upsert(
     aggregate: DataFrame,
-    table: KeyedTable,
+    upsert: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     available_now: bool,
     interval: str,
@@ -112,7 +114,7 @@ def _start_upsert(
     writer = (
         aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(table.upsert)
+        .foreachBatch(upsert)
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -126,13 +128,10 @@ def start_monthly_revenue(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep one row per month in the keyed table at ``table_dir`` up to date."""
+    """Keep one row per month in the table under ``table_dir`` up to date."""
     cleaned = cleaned_sales_stream(spark, source_dir, max_files_per_trigger)
-    table = KeyedTable(spark, table_dir, ["order_year", "order_month"], MONTHLY_COLUMNS)
-    agg = monthly_revenue(cleaned).select(
-        F.col("order_year").cast("int"), F.col("order_month").cast("int"), *MONTHLY_COLUMNS[2:]
-    )
-    return _start_upsert(agg, table, checkpoint_dir, available_now, interval)
+    upsert = upsert_into(table_dir, MONTHLY_TABLE, ["order_year", "order_month"])
+    return _start_upsert(monthly_revenue(cleaned), upsert, checkpoint_dir, available_now, interval)
 
 
 def start_customer_spending(
@@ -144,17 +143,17 @@ def start_customer_spending(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep one row per customer id in the keyed table at ``table_dir`` up to date."""
+    """Keep one row per customer id in the table under ``table_dir`` up to date."""
     cleaned = cleaned_sales_stream(spark, source_dir, max_files_per_trigger)
-    table = KeyedTable(spark, table_dir, ["sls_cust_id"], CUSTOMER_COLUMNS)
-    return _start_upsert(customer_spending(cleaned), table, checkpoint_dir, available_now, interval)
+    upsert = upsert_into(table_dir, CUSTOMER_TABLE, ["sls_cust_id"])
+    return _start_upsert(customer_spending(cleaned), upsert, checkpoint_dir, available_now, interval)
 
 
 def monthly_revenue_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current rows of the monthly revenue table."""
-    return KeyedTable(spark, table_dir, ["order_year", "order_month"], MONTHLY_COLUMNS).read()
+    return TableStore(spark, table_dir).read(MONTHLY_TABLE)
 
 
 def customer_spending_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current rows of the customer spending table."""
-    return KeyedTable(spark, table_dir, ["sls_cust_id"], CUSTOMER_COLUMNS).read()
+    return TableStore(spark, table_dir).read(CUSTOMER_TABLE)

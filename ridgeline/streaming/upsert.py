@@ -1,96 +1,40 @@
-"""A table keyed by some columns, kept current by micro-batches.
+"""Keeping one stored row per key while micro-batches arrive.
 
-Each micro-batch of a streaming aggregation in ``update`` mode carries the
-new, complete values of the keys it changed. :meth:`KeyedTable.upsert` writes
-just those rows, tagged with the batch id, as a new folder; nothing already
-written is rewritten or removed, so an upsert costs as much as its batch.
-Every ``base_every`` batches the whole current table is also written once as
-a base. :meth:`KeyedTable.read` takes the newest base and the batches after
-it and keeps, per key, the row of the latest batch.
-
-Folders count only once Spark has committed them (``_SUCCESS``). A batch
-replayed after a failure finds its committed folder and is skipped; a
-half-written attempt is ignored and the replay writes a fresh one. Keys
-compare NULL-safely: a NULL key is one row like any other.
+A streaming aggregation in ``update`` mode sends the complete new values of the
+keys that a batch changed. They replace the rows of these keys in the stored
+table, and the result becomes the table's next version (see :class:`TableStore`):
+plain Parquet with unique keys, whole at any time. A batch replayed after a
+failure brings the same values and so changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.sources.storage import hadoop_fs, path_exists
-
-# Write a full base after this many batches, so reads merge few batches.
-BASE_EVERY = 20
-
-
-class KeyedTable:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        columns: Sequence[str],
-        base_every: int = BASE_EVERY,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.columns = list(columns)
-        self.base_every = base_every
+from ridgeline.sources import TableStore
 
-    def _committed(self, prefix: str) -> dict[int, str]:
-        """Batch id -> one committed folder whose name starts with ``prefix``."""
-        fs, p = hadoop_fs(self.spark, self.path)
-        if not fs.exists(p):
-            return {}
-        out: dict[int, str] = {}
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(prefix)):
-                continue
-            batch = int(name[len(prefix) :].split("-", 1)[0])
-            folder = f"{self.path}/{name}"
-            if batch not in out and path_exists(self.spark, f"{folder}/_SUCCESS"):
-                out[batch] = folder
-        return out
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """The row of the latest batch per key."""
-        payload = [c for c in self.columns if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("_batch")).alias("_row")
-        )
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*self.columns)
+def upsert_into(root: str, name: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps table ``name`` under ``root`` current.
 
-    def _current_with_batch(self) -> DataFrame | None:
-        bases = self._committed("base-")
-        deltas = self._committed("batch-")
-        start = max(bases) if bases else -1
-        paths = ([bases[start]] if bases else []) + [deltas[b] for b in sorted(deltas) if b > start]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+    A NULL key is one row like any other. Versions that this run wrote are
+    removed once two newer ones exist; a reader has until then to finish.
+    """
+    written: list[str] = []
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        rows = self._current_with_batch()
-        if rows is None:
-            raise FileNotFoundError(f"no committed batch under {self.path}")
-        return self._merge(rows)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(batch.sparkSession, root)
+        rows = batch.withColumn("_new", F.lit(True))
+        if store.current_version(name):
+            rows = rows.unionByName(store.read(name).withColumn("_new", F.lit(False)))
+        values = [c for c in batch.columns if c not in keys]
+        merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+        store.full_refresh(merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]), name)
+        written.append(store.current_version(name))
+        if len(written) > 2:
+            store.remove_version(written.pop(0))
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Record the complete new values of the keys in ``batch``."""
-        if batch_id in self._committed("batch-"):
-            return
-        tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.select(*self.columns, F.lit(batch_id).cast("bigint").alias("_batch")).write.mode(
-            "errorifexists"
-        ).parquet(f"{self.path}/batch-{tag}")
-        if (batch_id + 1) % self.base_every == 0:
-            base = self._merge(self._current_with_batch()).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-            base.write.mode("errorifexists").parquet(f"{self.path}/base-{tag}")
+    return upsert

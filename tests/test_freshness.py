@@ -12,12 +12,12 @@ from tests.conftest import data_dir
 
 def test_reports_see_a_replaced_sales_file_within_one_session(spark, scratch):
     for name in BRONZE_TABLES:
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", f"{scratch}/{name}.parquet")
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", f"{scratch}/{name}.parquet")
     lines = jobs.fact_sales(spark, scratch).count()
     fewer = spark.read.parquet(f"{scratch}/crm_sales_details.parquet").limit(100)
     fewer.coalesce(1).write.parquet(f"{scratch}/new")
     (part,) = glob.glob(f"{scratch}/new/part-*.parquet")
-    shutil.copy(part, f"{scratch}/crm_sales_details.parquet")
+    shutil.copyfile(part, f"{scratch}/crm_sales_details.parquet")
     spark.catalog.clearCache()
     assert lines > jobs.fact_sales(spark, scratch).count() >= 100
 

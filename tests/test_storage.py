@@ -1,4 +1,4 @@
-"""Full refresh, CSV ingest and the keyed upsert table."""
+"""Full refresh, CSV ingest, upserts and stored stars."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ridgeline.plans.star import stored_star
 from ridgeline.sources import BRONZE, TableStore, csv_ingest
-from ridgeline.streaming import KeyedTable
+from ridgeline.streaming import upsert_into
 
 
 def test_full_refresh_replaces_and_a_failed_load_keeps_previous(spark, scratch):
@@ -54,25 +55,33 @@ def test_csv_ingest_fails_on_malformed_lines(spark, scratch, bad_line):
         csv_ingest(spark, path, BRONZE["crm_sales_details"]).collect()
 
 
-def test_keyed_table_upsert_is_replay_safe(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "kt"), ["k"], ["k", "v"], base_every=3)
+def test_upsert_keeps_one_plain_row_per_key(spark, scratch):
     schema = "k bigint, v bigint"
     want = {}
     batches = [
         [(k, k) for k in range(200)] + [(None, 5)],
-        [(1, 11), (150, 1500), (1000, 7), (None, 6)],
+        [(1, 11), (150, None), (1000, 7), (None, 6)],
         [(2, 22)],
         [(1, 12), (None, 8)],
-        [(3, 33)],
     ]
     for i, rows in enumerate(batches):
-        table.upsert(spark.createDataFrame(rows, schema), i)
+        # Every second batch comes from a restarted job.
+        if i % 2 == 0:
+            upsert = upsert_into(scratch, "totals", ["k"])
+        upsert(spark.createDataFrame(rows, schema), i)
         # The same batch again, as after a failure before the progress was saved.
-        table.upsert(spark.createDataFrame(rows, schema), i)
+        upsert(spark.createDataFrame(rows, schema), i)
         want.update(dict(rows))
-        got = {r.k: r.v for r in table.read().collect()}
-        assert got == want, i
-    assert table.read().count() == len(want)
-    folders = sorted(os.listdir(os.path.join(scratch, "kt")))
-    assert sum(f.startswith("batch-") for f in folders) == len(batches)
-    assert sum(f.startswith("base-") for f in folders) == 1
+        stored = spark.read.parquet(TableStore(spark, scratch).current_version("totals")).collect()
+        assert len(stored) == len(want)
+        assert {r.k: r.v for r in stored} == want
+
+
+def test_dimensions_of_an_unfinished_load_are_passed_over(spark, scratch):
+    store = TableStore(spark, f"{scratch}/gold")
+    assert stored_star(spark, scratch) is None
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        store.full_refresh(spark.range(3), name)
+    store.full_refresh(spark.range(9), "dim_customers")
+    star = stored_star(spark, scratch)
+    assert [df.count() for df in (star.customers, star.products, star.fact)] == [3, 3, 3]
