@@ -8,11 +8,11 @@ it, and a text gets the language whose prototype has the largest cosine.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from ridgeline.llm.hashing import mix
 DIMENSIONS = 1024
 #: Letter triples whose vectors a task remembers (1 KB each); beyond it, they are made anew.
 REMEMBERED = 100_000
-_NO_LETTER = re.compile(r"[\W\d_]+")
+_NO_LETTER = regex.compile(r"\P{L}+")
 
 
 class Profiles:

@@ -6,6 +6,7 @@ import base64
 from functools import lru_cache
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: White space too long for the tokenizer's own search; all of it but the last character is one piece.
+_LONG_SPACE = regex.compile(r"\s{10000,}")
+
+
 @lru_cache(maxsize=2)
 def _encoding(path: str):
     import tiktoken
@@ -22,13 +27,23 @@ def _encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _length(encoding, text: str | None) -> int:
+    """Tokens of a text, long white space counted apart."""
+    count, at = 0, 0
+    for m in _LONG_SPACE.finditer(text or ""):
+        end = m.end() - (m.end() < len(text))
+        count += len(encoding.encode_ordinary(text[at : m.start()])) + len(encoding._encode_single_piece(text[m.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary((text or "")[at:]))
+
+
 def token_count(text: Column | str, rank_file: str) -> Column:
     """Tokens of a text under a ``.tiktoken`` rank file that every executor can open; 0 for null."""
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = _encoding(rank_file).encode_ordinary
-        return texts.map(lambda t: len(encode(t)) if t else 0).astype("int64")
+        encoding = _encoding(rank_file)
+        return texts.map(lambda t: _length(encoding, t)).astype("int64")
 
     return count(text)
 

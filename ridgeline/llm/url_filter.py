@@ -38,7 +38,7 @@ class Rule:
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host, with A-Z in lower case, and path of a URL; both empty without a ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise(F.lit(""))
+    rest = F.when(F.instr(url, "://") > 0, F.substring(url, F.instr(url, "://") + 3, F.length(url))).otherwise(F.lit(""))
     host = F.regexp_extract(rest, r"(?s)^([^/?#]*)", 1)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.translate(host, upper, upper.lower()), F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)

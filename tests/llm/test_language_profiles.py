@@ -15,9 +15,9 @@ def test_held_out_texts_get_their_language(spark):
 
 
 def test_texts_without_letters_and_empty_tables(spark):
-    texts = [None, "", "123 _ !?", "ab", "a" * 300_000]
+    texts = [None, "", "123 _ !?", "½ ² ① Ⅷ", "ab", "a" * 300_000]
     docs = spark.createDataFrame([(t, "x", 1) for t in texts], "text string, lang string, score int")
     for known in (docs, docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
         prototypes = learn_prototypes(known)
         got = [r.p.lang for r in docs.select(predict_language("text", prototypes).alias("p")).collect()]
-        assert got == ["und"] * 3 + (["x"] * 2 if prototypes else ["und"] * 2)
+        assert got == ["und"] * 4 + (["x"] * 2 if prototypes else ["und"] * 2)

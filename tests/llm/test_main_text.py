@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from ridgeline.llm.main_text import extract_main_text, main_text
@@ -17,6 +19,12 @@ AROUND = '<html><head><title>T</title><style>p{}</style><script>var a="</p>";</s
         ("<article><p>First.</p></article><article><p>The second one.</p></article>", "First.\nThe second one."),
         (f"<div><p>{'one ' * 30}</p></div><nav>Menu</nav><div>Log in</div><nav>Menu</nav><div><p>{'two ' * 40}</p></div>", f"{'one ' * 30}".strip() + "\n" + f"{'two ' * 40}".strip()),
         ("<form><p>Name</p></form><!-- nothing else -->", ""),
+        ("<div><p>Alpha.</p></div><nav>Menu</nav><div><p>A longer beta text.</p></div>", "Alpha.\nA longer beta text."),
+        ("<div class='has-sidebar'><article><p>Yes.</p></article></div>", "Yes."),
+        ("<div class='no-sidebar'><article class='post related'><p>Yes.</p></article></div>", "Yes."),
+        (f"<form><div class='menu-page'><h1>Title</h1><p>{'wrapped ' * 40}</p></div><nav>Menu</nav></form>", "Title\n" + f"{'wrapped ' * 40}".strip()),
+        ("<article><p class='notice'>Hint<p>One.</p><ul><li class='share'>Share<li>Two.</ul><p>Three.</p></article>", "One.\nTwo.\nThree."),
+        ("<article><ul><li class='share'>Share</ul><p>Four.</p></article>", "Four."),
         ("<article><p>Cut off &lt;here", "Cut off <here"),
         ("<article><p>" + "long " * 50_000 + "</p></article>", "long " * 49_999 + "long"),
     ],
@@ -30,3 +38,14 @@ def test_null_and_empty_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("plain text",)], "html string")
     assert [r[0] for r in pages.select(extract_main_text("html")).collect()] == ["", "", "plain text"]
     assert pages.limit(0).select(extract_main_text("html")).count() == 0
+
+
+def test_page_without_end_of_head():
+    assert main_text("<html><head><title>T</title><body><p>Some text.</p>") == "Some text."
+
+
+@pytest.mark.parametrize("bad", ["<a ", "<b>", "<form>", "<script>", "<!--", "<div class=ad>"])
+def test_long_runs_of_unclosed_tags(bad):
+    start = time.perf_counter()
+    main_text(bad * 50_000 + "text")
+    assert time.perf_counter() - start < 5

@@ -21,8 +21,13 @@ def test_every_limit_equals_a_count_over_all_lengths(spark):
 
 
 def test_token_counts(spark):
-    texts = [None, "", "One text.", "été \U0001f600", "a b " * 20_000]
+    texts = [None, "", "One text.", "été \U0001f600", "a b " * 20_000, "a" + "\n" * 20_000 + " b", " " * 20_000]
     assert isinstance(_encoding(RANKS), tiktoken.Encoding)
     df = spark.createDataFrame(list(enumerate(texts)), "i int, text string").orderBy("i")
     got = [r[0] for r in df.select(token_count("text", RANKS)).collect()]
     assert got == [len(_encoding(RANKS).encode_ordinary(t or "")) for t in texts]
+
+
+def test_very_long_white_space(spark):
+    df = spark.createDataFrame([(" " * 1_000_000,), ("\n" * 1_000_000 + "end",)], "text string")
+    assert all(r[0] > 0 for r in df.select(token_count("text", RANKS)).collect())
