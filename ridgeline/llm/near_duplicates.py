@@ -124,14 +124,19 @@ def _likely(percent: int):
 
 
 def _likely_in_blocks(percent: int):
-    """Pairs of two groups within the rows of each ``key``, which stand together."""
+    """Pairs of two groups within the rows of each ``key``, which stand together.
+
+    A pair that shares several bands is given in the smallest of them only.
+    """
 
     def pairs(rows: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
         node, root, side, n, registers = rows["node"].to_numpy(), rows["root"].to_numpy(), rows["side"].to_numpy(), rows["n"].to_numpy(), _fine(rows["reg"])
+        band, bands = rows["band"].iloc[0], [set(b) for b in rows["bands"]] if len(rows) > 1 else []
         for i in range(len(rows) - 1):
             rest = np.flatnonzero((root[i + 1 :] != root[i]) & ((side[i + 1 :] != side[i]) | (side[i] == 0))) + i + 1
             for j in rest[may_reach(registers[i], registers[rest], n[i], n[rest], percent)] if len(rest) else ():
-                yield min(node[i], node[j]), max(node[i], node[j])
+                if min(bands[i] & bands[j]) == band:
+                    yield min(node[i], node[j]), max(node[i], node[j])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -228,11 +233,12 @@ def _blocks(members: DataFrame) -> DataFrame:
     """
     mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
     last = F.ceil(F.col("size") / BLOCK) - 1
-    dealt = members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("node"), last + 1))
+    bands = members.join(mixed, "band").groupBy("node", "root").agg(F.collect_list(F.struct("band", "size")).alias("of"))
+    dealt = bands.select("node", "root", F.col("of.band").alias("bands"), F.inline("of")).withColumn("block", F.pmod(F.xxhash64("node"), last + 1))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     # Within a block all rows are compared, between two only those of different sides.
     side = F.when(F.col("other") == F.col("block"), 0).when(F.col("other") > F.col("block"), 1).otherwise(2)
-    return paired.select("node", "root", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("key"), side.alias("side"))
+    return paired.select("node", "root", "band", "bands", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("key"), side.alias("side"))
 
 
 def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
