@@ -125,9 +125,11 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     # grouping_id has a bit for each column summed away; the deepest one kept tells the length.
     summed = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     of_length = [F.col("level") == (1 << (MAX_WORDS - k)) - 1 for k in range(MAX_WORDS + 1)]
-    # A window that was padded at this length is no phrase of it.
-    whole = reduce(Column.__or__, [of_length[k] & F.col(w).isNotNull() for k, w in enumerate(WORDS, 1)])
-    stored = materialise(summed.where(of_length[0] | (whole & (F.col("f") >= min_count))))
+    # A window that was padded at this length is no phrase of it. This needs no
+    # sums, so Spark drops such rows before it shuffles.
+    padded = reduce(Column.__or__, [of_length[k] & F.col(w).isNull() for k, w in enumerate(WORDS, 1)])
+    phrases = summed.where(~padded & F.col("lang").isNotNull())
+    stored = materialise(phrases.where(of_length[0] | (F.col("f") >= min_count)))
     totals = stored.where(of_length[0]).select("lang", F.col("f").alias("n"))
     return stored.where(~of_length[0]).select("lang", F.array_compact(F.array(*WORDS)).alias("words"), "f").join(totals, "lang")
 
