@@ -102,7 +102,7 @@ def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> Da
 
     A summed column is NULL and its ``all_`` flag true, which tells a subtotal
     from the group of unknown values. Orders and customers are counted exactly
-    at every level.
+    at every level. Only combinations that occur have a row, so no sales give none.
     """
     levels = ["order_year", "country", "category"]
     lines = (

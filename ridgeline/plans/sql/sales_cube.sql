@@ -6,4 +6,4 @@ SELECT order_year, country, category,
        grouping(order_year) = 1 AS all_years, grouping(country) = 1 AS all_countries, grouping(category) = 1 AS all_categories,
        CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        count(DISTINCT order_number) AS total_orders, count(DISTINCT customer_key) AS total_customers
-FROM joined GROUP BY CUBE (order_year, country, category)
+FROM joined GROUP BY CUBE (order_year, country, category) HAVING count(*) > 0
