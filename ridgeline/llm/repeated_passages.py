@@ -1,11 +1,12 @@
-"""Passages that several documents share, found with sparse suffixes.
+"""Passages that several documents share, found with a sparse suffix array.
 
 Only the suffixes that start at content-selected positions are kept: those whose
 first words have the smallest hash of their surroundings. Two documents that
-share a long passage select the same positions in it. Each suffix is paired with
-the first one that has the same first words, and the match is extended left and
-right over the two texts. What stands around the shared words but not in that
-first document is then looked up in all others by the hashes of whole windows.
+share a long passage select the same positions in it. The suffixes are sorted by
+the hashes of their next words, so that those with the longest common start are
+neighbours, and the match of two neighbours is extended left and right over the
+texts. What stands around the shared words but not in the neighbour is then
+looked up in all other documents by the hashes of whole windows.
 """
 
 from __future__ import annotations
@@ -19,59 +20,116 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import SPACE, sliding, window_hashes, word_hashes
-from ridgeline.llm.slots import only_listed
+from ridgeline.llm.slots import in_slots, only_listed, slot_bits
 from ridgeline.llm.stages import materialise
 
 _WORD = re.compile(f"[^{SPACE}]+")
 
 
-def selected_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes, and the hashes of their first ``min_words // 2`` words.
+def selected_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the kept suffixes, and the hashes of their first and their next ``min_words // 2`` words.
 
     Every run of ``min_words`` words holds at least one of them with all its
-    first words, and selects it by those words alone.
+    first words, and selects it by those words alone. The second hash is 0 where
+    the text ends before.
     """
     head = min_words // 2
     hashes = window_hashes(words, head)
     width = min_words - head + 1
     if len(hashes) < width:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     smallest = sliding(hashes, width, np.minimum)
     # A position is selected if it is the smallest of any window around it.
     edge = np.zeros(width - 1, np.uint64)
     chosen = hashes == sliding(np.r_[edge, smallest, edge], width, np.maximum)
-    # Of a word repeated over and over, the first position is enough.
-    chosen[1:] &= hashes[1:] != hashes[:-1]
+    # Of a word repeated over and over, the first two positions are enough.
+    same = hashes[1:] == hashes[:-1]
+    chosen[2:] &= ~(same[1:] & same[:-1])
     at = np.flatnonzero(chosen)
-    return at, hashes[at]
+    return at, hashes[at], np.r_[hashes[head:], np.zeros(head, np.uint64)][at]
 
 
-def _suffixes(min_words: int):
+def _heads(min_words: int):
+    """In how many documents of a batch each head stands."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            places, heads = zip(*(selected_suffixes(word_hashes(text), min_words) for text in batch["text"]), strict=True)
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(at) for at in places])
-            yield pd.DataFrame({"head": np.concatenate(heads).view(np.int64), "doc_id": ids, "at": np.concatenate(places)})
+            heads = [np.unique(selected_suffixes(word_hashes(text), min_words)[1]) for text in batch["text"]]
+            keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *heads]), return_counts=True)
+            yield pd.DataFrame({"head": keys.view(np.int64), "n": n})
 
     return run
 
 
+def _suffixes(min_words: int, repeated):
+    """The kept suffixes whose head may stand in several documents."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+                at, head, following = selected_suffixes(word_hashes(text), min_words)
+                kept = in_slots(repeated.value, head)
+                if kept.any():
+                    yield pd.DataFrame(
+                        {"head": head[kept].view(np.int64), "following": following[kept].view(np.int64), "doc_id": doc, "at": at[kept]}
+                    )
+
+    return run
+
+
+def neighbours(head: np.ndarray, following: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pd.DataFrame:
+    """Pair each of the sorted suffixes with the nearest one before it that is in another document.
+
+    The later document of a pair is ``doc_id``. ``crowded`` tells that more than
+    two suffixes have this head, so that others may share what the neighbour
+    lacks; then a suffix without a neighbour in an earlier document is listed too,
+    with a negative ``other_at``. At both ends of the rows, where more may follow
+    in another task, heads count as crowded.
+    """
+    i = np.arange(len(head))
+    new = np.r_[True, (head[1:] != head[:-1]) | (following[1:] != following[:-1]) | (doc[1:] != doc[:-1])]
+    start = np.maximum.accumulate(np.where(new, i, 0))
+    # Of several places in the neighbour, its first.
+    before = start[np.maximum(start - 1, 0)]
+    paired = (start > 0) & (head[before] == head) & (doc[before] != doc)
+    padded = np.r_[head[:1], head[:1], head, head[-1:], head[-1:]]
+    crowded = (padded[:-4] == head) | ((padded[1:-3] == head) & (padded[3:-1] == head)) | (padded[4:] == head)
+
+    later = paired & (doc > doc[before])
+    turned = paired & ~later
+    alone = crowded & ~later
+    join = lambda *parts: np.concatenate(parts)
+    return pd.DataFrame(
+        {
+            "doc_id": join(doc[later], doc[before[turned]], doc[alone]),
+            "at": join(at[later], at[before[turned]], at[alone]),
+            "other": join(doc[before[later]], doc[turned], doc[alone]),
+            "other_at": join(at[before[later]], at[turned], np.full(alone.sum(), -1)),
+            "crowded": join(crowded[later], crowded[turned], crowded[alone]),
+        }
+    )
+
+
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # One task's share of the sorted suffixes, four numbers each.
+    rows = [b for b in batches if len(b)]
+    if rows:
+        yield neighbours(*(np.concatenate([b[c].to_numpy() for b in rows]) for c in ("head", "following", "doc_id", "at")))
+
+
 def _with_first(places: DataFrame, key: str) -> DataFrame:
     """Add to each of ``places(key, doc_id, at)`` the first that has its key, if several documents have it.
 
-    ``n`` is the number of places with the key. Further places in the first
-    document are paired with its own first one.
+    Places in that first document itself are left out.
     """
     first = (
         places.groupBy(key)
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id < last")
-        .select(key, "n", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at"))
+        .select(key, F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at"))
     )
     # Stored, so that the join can split the rows of a key that a third of all documents share.
-    return places.join(materialise(first), key).where("doc_id > other or at > other_at")
+    return places.join(materialise(first), key).where("doc_id > other")
 
 
 def common_runs(a: np.ndarray, b: np.ndarray, shift: int, min_words: int) -> list[tuple[int, int]]:
@@ -84,19 +142,32 @@ def common_runs(a: np.ndarray, b: np.ndarray, shift: int, min_words: int) -> lis
     return [(int(s) + start, int(e - s)) for s, e in turns.reshape(-1, 2) if e - s >= min_words]
 
 
-def _extend(min_words: int):
-    head = min_words // 2
+def shared_runs(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]], min_words: int) -> list[tuple[int, int, int]]:
+    """Extend common heads, given by their ``(start in a, start in b)``, to runs ``(start in a, length, start in b)``.
 
+    A head inside a run that is already found is not extended again.
+    """
+    runs, tried, end = [], set(), 0
+    for at, other_at in sorted(places):
+        if at - other_at not in tried and at + min_words // 2 > end:
+            tried.add(at - other_at)
+            found = common_runs(a, b, at - other_at, min_words)
+            runs += [(s, n, s - at + other_at) for s, n in found]
+            end = max([end, *(s + n for s, n in found if s <= at < s + n)])
+    return runs
+
+
+def _extend(min_words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, other, shifts, crowded, text, other_text in zip(
-                *(batch[c] for c in ("doc_id", "other", "shifts", "crowded", "text", "other_text")), strict=True
+            for doc, other, places, text, other_text in zip(
+                *(batch[c] for c in ("doc_id", "other", "places", "text", "other_text")), strict=True
             ):
-                a, b = word_hashes(text), word_hashes(other_text)
-                runs = sorted({(s, n, s - d) for d in shifts for s, n in common_runs(a, b, d, head)})
-                passages = [r for r in runs if r[1] >= min_words] if doc != other else []
-                at, windows = unmatched_windows(a, runs, min_words) if crowded else (np.empty(0, np.int64), np.empty(0, np.uint64))
+                a = word_hashes(text)
+                pairs = [(p["at"], p["other_at"]) for p in places if p["other_at"] >= 0]
+                passages = shared_runs(a, word_hashes(other_text), pairs, min_words) if pairs else []
+                at, windows = unmatched_windows(a, passages, [p["at"] for p in places if p["crowded"]], min_words)
                 if passages or len(at):
                     chars = np.array([m.span() for m in _WORD.finditer(text)])
                     listed = [dict(zip(PASSAGE, (s, n, o, int(chars[s, 0]), int(chars[s + n - 1, 1])), strict=True)) for s, n, o in passages]
@@ -127,13 +198,21 @@ def _join_windows(min_words: int):
     return run
 
 
-def unmatched_windows(words: np.ndarray, runs: list[tuple[int, int, int]], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows that share ``min_words // 2`` words or more with a run, but are in none."""
+def unmatched_windows(
+    words: np.ndarray, runs: list[tuple[int, int, int]], heads: list[int], min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows that hold one of the ``heads``, given by their starts, but are in no run."""
+    if not heads:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes, head = window_hashes(words, min_words), min_words // 2
     near, matched = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+    # A word repeated over and over gives the same head again at the next places.
+    firsts = window_hashes(words, head)
+    turns = np.r_[np.flatnonzero(firsts[1:] != firsts[:-1]), len(firsts) - 1]
+    for at, last in zip(heads, turns[np.searchsorted(turns, heads)].tolist(), strict=True):
+        near[max(0, at + head - min_words) : last + 1] = True
     for start, length, _ in runs:
-        near[max(0, start + head - min_words) : start + length - head + 1] = True
-        matched[start : max(start, start + length - min_words + 1)] = True
+        matched[start : start + length - min_words + 1] = True
     at = np.flatnonzero(near & ~matched)
     return at, hashes[at]
 
@@ -154,30 +233,40 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Case of A-Z and the kind of white space make no difference.
 
     Every word of a passage is in a listed one, but not every pair of documents
-    that share it is listed: a passage is looked up in the first document that
-    has the words after a kept position, and the windows of ``min_words`` words
-    that this one lacks in the first document that has them.
+    that share it is listed: a passage is looked up in the neighbour in the
+    sorted suffixes, and the windows of ``min_words`` words that this one lacks
+    in the first document that has them.
 
     Null and short texts have no passages. Rows without an id take no part,
     and repetition within one document is not reported.
     """
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    # Stored, since both sides of the pairing read it.
-    suffixes = materialise(given.mapInPandas(_suffixes(min_words), "head long, doc_id long, at long"))
-
-    # Two suffixes with the same first words are compared with each other; of
-    # three, the later two may share what the first one lacks.
+    # Most heads stand in one document only; they are left out before anything is sorted.
+    counts = given.mapInPandas(_heads(min_words), "head long, n long").groupBy("head").agg(F.sum("n").alias("n"))
+    repeated = docs.sparkSession.sparkContext.broadcast(slot_bits(counts.where("n > 1"), "head"))
+    # Stored, since sorting reads it twice.
+    suffixes = materialise(given.mapInPandas(_suffixes(min_words, repeated), "head long, following long, doc_id long, at long"))
+
+    # The order goes down to single suffixes, so a head of very many documents spans several tasks.
+    order = ["head", "following", "doc_id", "at"]
     pairs = materialise(
-        _with_first(suffixes, "head")
+        suffixes.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInPandas(_neighbours, "doc_id long, at long, other long, other_at long, crowded boolean")
         .groupBy("doc_id", "other")
-        .agg(F.collect_set(F.col("at") - F.col("other_at")).alias("shifts"), F.max(F.col("n") > 2).alias("crowded"))
+        .agg(F.collect_set(F.struct("at", "other_at", "crowded")).alias("places"))
     )
     texts = only_listed(given, "doc_id", pairs)
-    others = only_listed(given, "doc_id", pairs, "other")
+    compared = pairs.where("doc_id <> other")
+    others = only_listed(given, "doc_id", compared, "other").select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
+    with_texts = (
+        compared.join(texts, "doc_id")
+        .join(others, "other")
+        .select("doc_id", "other", "places", "text", "other_text")
+        .union(pairs.where("doc_id = other").join(texts, "doc_id").select("doc_id", "other", "places", "text", F.lit(None).cast("string")))
+    )
     found = materialise(
-        pairs.join(texts, "doc_id")
-        .join(others.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
-        .mapInPandas(
+        with_texts.mapInPandas(
             _extend(min_words),
             f"doc_id long, other_id long, {_PASSAGES}, window array<long>, at array<int>, first_char array<int>, end_char array<int>",
         )
@@ -185,7 +274,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     windows = found.select("doc_id", F.explode(F.arrays_zip("window", "at", "first_char", "end_char")).alias("w")).select("doc_id", "w.*")
     elsewhere = (
         _with_first(windows, "window")
-        .where("doc_id <> other")
         .groupBy("doc_id", "other")
         .agg(F.collect_set(F.struct((F.col("at") - F.col("other_at")).alias("shift"), "at", "first_char", "end_char")).alias("hits"))
         .mapInPandas(_join_windows(min_words), f"doc_id long, other_id long, {_PASSAGES}")

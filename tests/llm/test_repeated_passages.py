@@ -1,6 +1,8 @@
 import random
 
-from ridgeline.llm.repeated_passages import cut_passages, repeated_passages
+import numpy as np
+
+from ridgeline.llm.repeated_passages import cut_passages, neighbours, repeated_passages
 
 
 def made_up_corpus(seed):
@@ -58,6 +60,8 @@ def test_passages_that_the_first_copy_lacks(spark):
     # The first document has the shared words twice, each time in other surroundings.
     head, a, b = ([f"{x}{i}" for i in range(30)] for x in "hab")
     docs += [(100, " ".join([*head, *a, *head, *b])), (101, " ".join(["new", *head, *b])), (102, " ".join([*head, *a]))]
+    # One and two words over and over, in runs of different lengths.
+    docs += [(110 + i, " ".join([f"d{i}", *w * n])) for i, (w, n) in enumerate([(["la"], 60), (["la"], 130), (["tick", "tock"], 40), (["tick", "tock"], 90)])]
     df = spark.createDataFrame(docs, "doc_id long, text string")
     assert found_words(repeated_passages(df)) == covered_by_brute_force(docs, 50)
 
@@ -75,3 +79,12 @@ def test_cutting_leaves_one_copy_and_all_other_text(spark):
 
 def test_no_rows(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_neighbours_in_the_sorted_suffixes():
+    # Head 5 stands in two documents, head 7 in three, first with other next words.
+    rows = [(1, 0, 9, 0), (5, 1, 3, 40), (5, 1, 8, 10), (6, 0, 2, 0), (7, 1, 6, 5), (7, 2, 4, 1), (7, 2, 4, 90), (7, 2, 5, 2), (8, 0, 1, 1), (9, 0, 1, 7), (9, 0, 2, 3)]
+    got = neighbours(*np.array(rows).T).query("doc_id > 2 and doc_id != 9")
+    assert sorted(map(tuple, got.to_numpy().tolist())) == [
+        (4, 1, 4, -1, True), (4, 90, 4, -1, True), (5, 2, 4, 1, True), (6, 5, 4, 1, True), (6, 5, 4, 90, True), (6, 5, 6, -1, True), (8, 10, 3, 40, False)
+    ]
