@@ -50,11 +50,11 @@ def selected_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np
 
 
 def _heads(min_words: int):
-    """In how many documents of a batch each head stands."""
+    """How often each head stands in a batch."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            heads = [np.unique(selected_suffixes(word_hashes(text), min_words)[1]) for text in batch["text"]]
+            heads = [selected_suffixes(word_hashes(text), min_words)[1] for text in batch["text"]]
             keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *heads]), return_counts=True)
             yield pd.DataFrame({"head": keys.view(np.int64), "n": n})
 
@@ -62,17 +62,17 @@ def _heads(min_words: int):
 
 
 def _suffixes(min_words: int, repeated):
-    """The kept suffixes whose head may stand in several documents."""
+    """The kept suffixes whose head may stand in several places."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                at, head, following = selected_suffixes(word_hashes(text), min_words)
-                kept = in_slots(repeated.value, head)
-                if kept.any():
-                    yield pd.DataFrame(
-                        {"head": head[kept].view(np.int64), "following": following[kept].view(np.int64), "doc_id": doc, "at": at[kept]}
-                    )
+            if batch.empty:
+                continue
+            parts = [selected_suffixes(word_hashes(text), min_words) for text in batch["text"]]
+            at, head, following = map(np.concatenate, zip(*parts, strict=True))
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(p[0]) for p in parts])
+            rows = pd.DataFrame({"head": head.view(np.int64), "following": following.view(np.int64), "doc_id": ids, "at": at})
+            yield rows[in_slots(repeated.value, head)]
 
     return run
 
@@ -241,7 +241,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     and repetition within one document is not reported.
     """
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    # Most heads stand in one document only; they are left out before anything is sorted.
+    # Most heads stand in one place only; they are left out before anything is sorted.
     counts = given.mapInPandas(_heads(min_words), "head long, n long").groupBy("head").agg(F.sum("n").alias("n"))
     repeated = docs.sparkSession.sparkContext.broadcast(slot_bits(counts.where("n > 1"), "head"))
     # Stored, since sorting reads it twice.
