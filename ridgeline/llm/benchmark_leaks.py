@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.hashing import window_hashes, word_hashes
+from ridgeline.llm.hashing import SPACE, window_hashes, word_hashes
 from ridgeline.llm.slots import only_listed
 from ridgeline.llm.stages import materialise
 
@@ -96,6 +96,15 @@ def _aligned(min_score: float):
     return run
 
 
+def _short_texts(df: DataFrame) -> DataFrame:
+    """``df`` with ``words`` instead of ``text``, for texts with at least one word but too few for a seed."""
+    word, space = f"[^{SPACE}]++", f"[{SPACE}]"
+    short = f"^{space}*+{word}(?:{space}++{word}){{0,{SEED_WORDS - 2}}}+{space}*+\\z"
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = F.filter(F.split(F.translate("text", upper, upper.lower()), f"{space}+"), lambda w: w != "")
+    return df.where(F.col("text").rlike(short)).withColumn("words", words).drop("text")
+
+
 def benchmark_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_score: float = 0.5
 ) -> DataFrame:
@@ -105,10 +114,11 @@ def benchmark_leaks(
     ``score`` (1 for a whole copy; each edited word costs about 2 of the item's
     words) and ``end_word``, the document's word after the passage.
 
-    Case of A-Z and white space make no difference. Null texts match nothing;
-    rows without an id take no part; items of fewer than three words are too
-    short to be told from chance and are skipped. Rows that repeat an id are
-    taken as parts of one document or item.
+    Case of A-Z and white space make no difference. Null and empty texts match
+    nothing; rows without an id take no part. Items of fewer than three words
+    stand in many texts by chance, so they match only documents that consist of
+    them. Rows that repeat an id are taken as parts of one document or item. Of
+    passages in a text with the same score, the first one counts.
     """
     spark = docs.sparkSession
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
@@ -136,10 +146,18 @@ def benchmark_leaks(
         .where("seeds >= needed")
         .select("doc_id", "item_id", "starts")
     )
-    return (
+    aligned = (
         candidates.join(tests.withColumnRenamed("text", "item_text"), "item_id")
         .join(only_listed(given, "doc_id", candidates), "doc_id")
         .mapInPandas(_aligned(min_score), "doc_id long, item_id long, score double, end_word long")
+    )
+    whole = (
+        _short_texts(given)
+        .join(_short_texts(tests), "words")
+        .select("doc_id", "item_id", F.lit(1.0).alias("score"), F.size("words").cast("long").alias("end_word"))
+    )
+    return (
+        aligned.union(whole)
         .groupBy("doc_id", "item_id")
         .agg(F.max_by(F.struct("score", "end_word"), F.struct("score", "end_word")).alias("best"))
         .select("doc_id", "item_id", "best.*")

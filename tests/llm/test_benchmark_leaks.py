@@ -46,5 +46,10 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     df = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, run int")
     tests = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)] + [(99, None), (None, "a b c d"), (98, "the")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(df, tests).collect()} == want
+    # Items of one or two words match whole texts only.
+    short = [(1, "The"), (2, " the\n"), (3, "the end"), (4, "THE\tEND\n\n"), (5, "the end of"), (6, " "), (7, None), (8, "th\u00e9"), (9, "an end")]
+    few = spark.createDataFrame([(1, "the"), (2, "The end"), (3, ""), (4, None)], "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame(short, "doc_id long, text string"), few)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1.0, 1), (2, 1, 1.0, 1), (3, 2, 1.0, 2), (4, 2, 1.0, 2)]
     assert benchmark_leaks(df.limit(0), tests).count() == 0
     assert benchmark_leaks(df, tests.limit(0)).count() == 0
