@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 LONGEST_WORD = 20
 #: Size of the naive Bayes model; words are hashed into so many features.
 FEATURES = 1 << 16
+#: The pages of a host are dealt over so many keys when they get its words.
+SPREAD = 32
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], lexicon: DataFrame, id_col:
     fitting ``rule`` (null if none fits) and the ``verdict``, the rule's or else
     the model's. ``lexicon`` has ``word`` and ``n``, its count. The model learns
     from all URLs that have a rule; with verdicts of one kind only, it gives that
-    one, and with none it allows. Null URLs and those without ``://`` have an
+    one, and with none it allows. URLs that both verdicts fit equally well are
+    allowed, and of equally probable splits of a host name the one with the
+    shorter last word counts. Null URLs and those without ``://`` have an
     empty host and path.
     """
     given = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
@@ -136,8 +140,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], lexicon: DataFrame, id_col:
         F.transform(F.coalesce("host_words", F.array().cast("array<string>")), lambda w: F.concat(F.lit("host "), w)),
         F.transform(path_words, lambda w: F.concat(F.lit("path "), w)),
     )
+    # A single host may have a third of all pages.
+    spread = host_words.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = ruled.withColumn("part", F.pmod(F.xxhash64("page_id", "path"), F.lit(SPREAD)).cast("int"))
     featured = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES).transform(
-        ruled.join(host_words, "host", "left").withColumn("tokens", tokens)
+        dealt.join(spread, ["host", "part"], "left").withColumn("tokens", tokens)
     )
     label = F.when(F.col("by_rule.verdict") == verdicts[1], 1.0).otherwise(0.0)
     model = NaiveBayes(modelType="multinomial").fit(featured.where("by_rule is not null").select("features", label.alias("label")))
