@@ -62,14 +62,16 @@ class Profiles:
 def learn_prototypes(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = 2000) -> dict[str, np.ndarray]:
     """One unit vector per language, from about ``per_language`` texts of each.
 
-    The texts are picked by a hash of the text, in proportion to how many a
-    language has; null languages and texts without a letter teach nothing.
+    The texts are picked by a hash of the text, in proportion to how many
+    different ones a language has; copies of a text count once. Null languages
+    and texts without a letter teach nothing.
     What reaches the driver is one vector per language.
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count()
-    share = F.xxhash64("text").bitwiseAND(0xFFFFFF) / F.lit(float(1 << 24))
-    picked = known.join(F.broadcast(sizes), "lang").where(share * F.col("count") < per_language)
+    key = F.xxhash64("text")
+    sizes = known.select("lang", key.alias("key")).distinct().groupBy("lang").count()
+    share = key.bitwiseAND(0xFFFFFF) / F.lit(float(1 << 24))
+    picked = known.join(F.broadcast(sizes), "lang").where(share * F.col("count") < per_language).dropDuplicates(["lang", "text"])
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiles, sums = Profiles(), {}
@@ -97,6 +99,7 @@ def learn_prototypes(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
 def predict_language(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column:
     """Struct of ``lang``, the nearest prototype's, and ``score``, its cosine cut to 0 to 1.
 
+    Of equally near prototypes, the first by name counts.
     ``und`` with score 0 for null, for a text without a letter, and if no
     language was learned.
     """

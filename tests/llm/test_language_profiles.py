@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ridgeline.llm.language_profiles import learn_prototypes, predict_language
@@ -21,3 +22,13 @@ def test_texts_without_letters_and_empty_tables(spark):
         prototypes = learn_prototypes(known)
         got = [r.p.lang for r in docs.select(predict_language("text", prototypes).alias("p")).collect()]
         assert got == ["und"] * 4 + (["x"] * 2 if prototypes else ["und"] * 2)
+
+
+def test_copies_of_a_text_teach_once(spark):
+    rows = [("en", "the sun and the moon"), ("en", "rain in the evening"), ("de", "der Mond und die Sonne")]
+    once = spark.createDataFrame(rows, "lang string, text string")
+    often = spark.createDataFrame(rows + rows[:1] * 500, "lang string, text string")
+    # With 502 rows and two texts, a bound of 10 still takes both.
+    few, many = learn_prototypes(once), learn_prototypes(often, per_language=10)
+    assert few.keys() == many.keys() == {"de", "en"}
+    assert all(np.allclose(few[x], many[x], atol=1e-6) for x in few)
