@@ -74,20 +74,33 @@ def products_bought_together(fact: DataFrame, products: DataFrame) -> DataFrame:
     The orders of a pair are joined on the order number, so adaptive execution
     can split a very large order over several tasks.
     """
-    names = products.select("product_key", "product_name").where("product_name IS NOT NULL")
-    baskets = fact.select("order_number", "product_key").join(names, "product_key").select("order_number", "product_name").distinct()
+    named = products.select("product_key", "product_name").where("product_name IS NOT NULL")
+    # Orders are matched by one key per name, which is shorter and quicker to compare.
+    names = named.groupBy("product_name").agg(F.min("product_key").alias("name_key"))
+    keys = named.join(names, "product_name").select("product_key", "name_key")
+    baskets = fact.select("order_number", "product_key").join(keys, "product_key").select("order_number", "name_key").distinct()
     pairs = (
-        baskets.toDF("order_number", "product_a")
-        .join(baskets.toDF("order_number", "product_b"), "order_number")
-        .where("product_a < product_b")
-        .groupBy("product_a", "product_b")
+        baskets.toDF("order_number", "key_a")
+        .join(baskets.toDF("order_number", "key_b"), "order_number")
+        .where("key_a < key_b")
+        .groupBy("key_a", "key_b")
         .agg(F.count("*").alias("orders_together"))
     )
-    orders = baskets.groupBy("product_name").agg(F.count("*").alias("orders"))
+    orders = baskets.groupBy("name_key").agg(F.count("*").alias("orders")).join(names, "name_key")
+    first, second = (orders.select(F.col("name_key").alias(f"key_{i}"), F.struct("product_name", "orders").alias(i)) for i in "ab")
     every = fact.agg(F.count_distinct("order_number").alias("every_order"))
     return (
-        pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
-        .join(orders.toDF("product_b", "orders_b"), "product_b")
+        pairs.join(first, "key_a")
+        .join(second, "key_b")
+        # The name that sorts first comes first; names differ, so the counts never decide.
+        .select("orders_together", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .select(
+            "orders_together",
+            F.col("a.product_name").alias("product_a"),
+            F.col("b.product_name").alias("product_b"),
+            F.col("a.orders").alias("orders_a"),
+            F.col("b.orders").alias("orders_b"),
+        )
         .crossJoin(F.broadcast(every))  # one row
         .withColumn(
             "lift",

@@ -53,6 +53,15 @@ def test_pairs_count_orders_not_lines(spark):
     assert [tuple(r) for r in analysis.products_bought_together(fact, products).collect()] == [("X", "Y", 2, 3, 2, 4 / 3)]
 
 
+def test_pairs_are_counted_by_key_and_ordered_by_name(spark):
+    products = spark.createDataFrame([(1, "Y"), (2, "X"), (3, "Y")], "product_key long, product_name string")
+    lines = [("a", 1), ("a", 2), ("a", 3), ("b", 3), ("b", 2), ("c", 2)]
+    pairs = analysis.products_bought_together(spark.createDataFrame(lines, "order_number string, product_key long"), products)
+    assert [tuple(r) for r in pairs.collect()] == [("X", "Y", 2, 3, 2, 1.0)]
+    # Names are long, so pairs are shuffled without them.
+    assert "hashpartitioning(product_a" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cube_tells_unknown_groups_from_subtotals(spark):
     fact = spark.createDataFrame(
         [("a", 1, 1, D(2020, 1, 1), 5, 1), ("a", 2, 1, D(2020, 1, 1), 7, 1), ("b", None, None, None, None, 2)],
