@@ -7,6 +7,7 @@ product or customer costs no more than others.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,6 +111,24 @@ def products_bought_together(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _count_per_level(rows: DataFrame, key: str, levels: dict[str, str], name: str) -> DataFrame:
+    """Distinct values of ``key`` in each group of every level, as ``name``.
+
+    ``levels`` maps each column to its flag. A value's groups are gathered once and
+    totalled in place, so only counts are shuffled for the subtotals.
+    """
+
+    def totalled(columns: tuple[str, ...]) -> Column:
+        none = {c: F.lit(None).cast(rows.schema[c].dataType) for c in columns}
+        keep = lambda cell: [none.get(c, cell[c]).alias(c) for c in levels]
+        flags = [F.lit(c in columns).alias(flag) for c, flag in levels.items()]
+        return F.array_distinct(F.transform("cells", lambda cell: F.struct(*keep(cell), *flags)))
+
+    every = [totalled(columns) for size in range(len(levels) + 1) for columns in combinations(levels, size)]
+    cells = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*levels)).alias("cells"))
+    return cells.select(F.inline(F.flatten(F.array(*every)))).groupBy(*levels, *levels.values()).agg(F.count("*").alias(name))
+
+
 def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, quantity, orders and customers by year, country and category, with all subtotals.
 
@@ -117,25 +136,30 @@ def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     from the group of unknown values. Orders and customers are counted exactly
     at every level. Only combinations that occur have a row, so no sales give none.
     """
-    levels = ["order_year", "country", "category"]
-    lines = (
-        fact.join(products.select("product_key", "category"), "product_key", "left")
-        .groupBy(F.year("order_date").alias("order_year"), "category", "order_number", "customer_key")
+    levels = {"order_year": "all_years", "country": "all_countries", "category": "all_categories"}
+    countries = customers.select("customer_key", "country")
+    lines = fact.join(products.select("product_key", "category"), "product_key", "left").withColumn("order_year", F.year("order_date"))
+    spending = (
+        lines.groupBy("customer_key", "order_year", "category")
         .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
-        .join(customers.select("customer_key", "country"), "customer_key", "left")
+        .join(countries, "customer_key", "left")
     )
-    flags = [F.grouping(c).cast("boolean").alias(f) for c, f in zip(levels, ("all_years", "all_countries", "all_categories"), strict=True)]
-    # Each part counts one column's distinct values; Spark would copy every row for two at once.
-    orders = lines.cube(*levels).agg(
-        *flags,
-        F.sum("sales").cast("bigint").alias("total_sales"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
+    sums = (
+        spending.groupBy(*levels)
+        .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
+        .cube(*levels)
+        .agg(
+            *[F.grouping(c).cast("boolean").alias(flag) for c, flag in levels.items()],
+            F.sum("sales").cast("bigint").alias("total_sales"),
+            F.sum("quantity").cast("bigint").alias("total_quantity"),
+        )
     )
-    buyers = lines.select(*levels, "customer_key").distinct().cube(*levels).agg(*flags, F.count_distinct("customer_key").alias("total_customers"))
-    keys = [*levels, "all_years", "all_countries", "all_categories"]
-    measures = ["total_sales", "total_quantity", "total_orders", "total_customers"]
-    return orders.unionByName(buyers, allowMissingColumns=True).groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
+    ordered = lines.select("customer_key", "order_number", "order_year", "category").join(countries, "customer_key", "left")
+    orders = _count_per_level(ordered, "order_number", levels, "total_orders")
+    buyers = _count_per_level(spending, "customer_key", levels, "total_customers")
+    parts = sums.unionByName(orders, allowMissingColumns=True).unionByName(buyers, allowMissingColumns=True)
+    counted = [F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in ("total_orders", "total_customers")]
+    return parts.groupBy(*levels, *levels.values()).agg(*[F.max(c).alias(c) for c in ("total_sales", "total_quantity")], *counted)
 
 
 def sales_reconciliation(raw_sales: DataFrame, silver_sales: DataFrame, fact: DataFrame) -> DataFrame:

@@ -77,6 +77,22 @@ def test_cube_tells_unknown_groups_from_subtotals(spark):
     assert len(got) == 3 + 2 + 3 + 3 + 2 + 2 + 3 + 1
 
 
+def test_cube_does_not_copy_orders_for_every_level(spark):
+    fact = spark.createDataFrame(
+        [("a", 1, 1, D(2020, 1, 1), 5, 1), ("a", 2, 2, D(2021, 1, 1), 7, 1), ("a", 2, 1, D(2021, 1, 1), 1, 1)],
+        "order_number string, product_key long, customer_key long, order_date date, sales_amount long, quantity long",
+    )
+    products = spark.createDataFrame([(1, "Bikes"), (2, "Clothing")], "product_key long, category string")
+    customers = spark.createDataFrame([(1, "France"), (2, "Spain")], "customer_key long, country string")
+    cube = analysis.sales_cube(fact, products, customers)
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()}
+    assert got[(None, None, None, True, True, True)] == (13, 3, 1, 2)
+    assert got[(2021, None, None, False, True, True)] == (8, 2, 1, 2)
+    assert got[(None, "France", None, True, False, True)] == (6, 2, 1, 1)
+    copied = [line for line in cube._jdf.queryExecution().executedPlan().toString().splitlines() if "Expand" in line]
+    assert copied and not any("order_number" in line or "customer_key" in line for line in copied)
+
+
 def test_forecast_beats_last_year_and_reads_no_later_sales(spark):
     star = jobs.star(spark, data_dir("sf0.01"))
     first = D(2024, 1, 1)
