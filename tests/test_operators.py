@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import Window
@@ -47,6 +48,18 @@ def test_dedup_latest_null_keys_form_one_group(spark):
     assert got == [(-1, "x"), (1, "b")]
 
 
+def test_dedup_latest_aggregates_each_column_once(spark):
+    df = spark.createDataFrame(
+        [(1, "2024-01-01", "b", "x"), (1, "2024-01-01", "a", "z"), (1, "2024-01-01", "a", "y"), (1, None, "a", "a")],
+        "k int, d string, t string, v string",
+    ).withColumn("d", F.col("d").cast("date"))
+    got = dedup_latest(df, ["k"], "d", ["t"])
+    assert [tuple(r) for r in got.collect()] == [(1, dt.date(2024, 1, 1), "a", "y")]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert len(re.findall(r"\bv#", aggregate)) == 1
+
+
 def test_top_n_and_rank_with_ties(spark):
     df = spark.createDataFrame([("a", 9), ("b", 8), ("c", 8), ("d", 7), (None, None)], "name string, v bigint")
     assert [r.name for r in top_n(df, "v", 2, ["name"]).collect()] == ["a", "b"]
