@@ -1,113 +1,136 @@
 """Collocations: phrases of up to four words that occur more often than their parts suggest.
 
-Only the longest windows are counted: each word with the three after it, padded
-where a piece of text ends. How often a shorter phrase occurs is the sum over the
-windows that start with it, which one ``ROLLUP`` gives for all lengths.
-
-Most windows are unique and would only fill the shuffle. So runs of words are first
-counted by their hashes, one and two words long, then longer ones whose pairs are all
-frequent. A window ends before the first word that makes it too rare for any phrase
-that starts so to count.
+Most runs of words are unique and would only fill the shuffle. So words are counted
+first, and those that are frequent in a language get a number. The texts are stored once
+as these numbers. A longer run is then counted only if both runs inside it that are one
+word shorter are frequent, since it cannot occur more often than they do. The words take
+their place again in the few phrases that are left.
+
+Each task holds the hashes of all frequent words, 16 bytes each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import islice
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ridgeline.llm.hashing import mix
 from ridgeline.llm.slots import in_slots, slot_bits
 from ridgeline.llm.stages import materialise
 
 MAX_WORDS = 4
-WORDS = [f"w{i + 1}" for i in range(MAX_WORDS)]
 #: Scores are millionths, and the larger part's count weighs half.
 SCALE = 2_000_000
 
 #: A-Z become a-z, tabs spaces, and all marks and line ends that part a text full stops.
 _NORMAL = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Bytes of text that are hashed and counted together; a longer text is taken alone.
-_CHUNK = 1 << 22
-PADDING = [b"."] * MAX_WORDS
+#: Bytes of text that are counted together; a longer text is taken alone.
+_CHUNK = 1 << 21
 
 
 def _chunks(batch: pd.DataFrame) -> Iterator[tuple[str, list[bytes]]]:
-    """``(lang, words)`` for texts of one language at a time; full stops end the pieces, and enough of them the words."""
+    """``(lang, words)`` for texts of one language at a time; full stops end the pieces."""
     for lang, texts in batch.groupby("lang")["text"]:
         held, size = [], 0
         for text in texts:
-            held.append((text or "").encode("utf-8", "replace").translate(_NORMAL).replace(b".", b" . "))
+            held.append((text or b"").translate(_NORMAL).replace(b".", b" . "))
             size += len(held[-1])
             if size > _CHUNK:
-                yield lang, [*b" . ".join(held).split(), *PADDING]
+                yield lang, [*b" . ".join(held).split(), b"."]
                 held, size = [], 0
-        yield lang, [*b" . ".join(held).split(), *PADDING]
+        yield lang, [*b" . ".join(held).split(), b"."]
 
 
-def _runs(lang: str, words: list[bytes], bits: np.ndarray | None, checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(k, at, key)``: where runs of ``k`` words start, and their hashes in this language.
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each word occurs; a null word stands for all words of the language."""
+    for batch in batches:
+        for lang, words in _chunks(batch):
+            counts = Counter(words)
+            del counts[b"."]
+            yield pd.DataFrame(
+                {"lang": lang, "word": [None, *(w.decode() for w in counts)], "n": [counts.total(), *counts.values()]}
+            )
 
-    Runs of up to ``checked`` words must be in the filter ``bits``, and so
-    must all pairs in a longer one.
-    """
+
+def _hashes(lang: str, words: Iterable[bytes]) -> np.ndarray:
     seed = xxhash.xxh3_64_intdigest(lang.encode())
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    is_word = np.fromiter((w != b"." for w in words), bool, len(words))
-    extend = lambda key, word: mix(key * np.uint64(0x9E3779B97F4A7C15) + word)
-    joined = is_word[1:] & in_slots(bits, extend(hashes[:-1], hashes[1:])) if checked else is_word[1:]
-    at = np.flatnonzero(is_word)
-    key = hashes[at]
-    for k in range(1, MAX_WORDS + 1):
-        if k <= checked:
-            kept = in_slots(bits, key)
-            at, key = at[kept], key[kept]
-        yield k, at, key
-        kept = joined[at + k - 1]
-        at = at[kept]
-        key = extend(key[kept], hashes[at + k])
-
-
-def _count_runs(sizes: tuple[int, int], frequent, checked: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, words in _chunks(batch):
-                runs = _runs(lang, words, frequent.value, checked)
-                keys, n = np.unique(np.concatenate([key for k, _, key in islice(runs, sizes[1]) if k >= sizes[0]]), return_counts=True)
-                yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
+    return np.frombuffer(b"".join(xxhash.xxh3_128_digest(w, seed) for w in words), "S16")
 
-    return run
+
+def _numbers(lang: str, words: Iterable[bytes], frequent: np.ndarray) -> np.ndarray:
+    """The places of the words in the sorted hashes ``frequent``, which begin with an empty one; 0 for other words."""
+    hashes = _hashes(lang, words)
+    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+    return np.where(frequent[at] == hashes, at, 0)
+
+
+def _of_words(function, returns: str):
+    """A column function of ``lang`` and ``word`` from one that takes a language and its words."""
+
+    @F.pandas_udf(returns)
+    def column(langs: pd.Series, words: pd.Series) -> pd.Series:
+        parts = [pd.Series(function(lang, [w.encode() for w in of_lang]), of_lang.index) for lang, of_lang in words.groupby(langs)]
+        return pd.concat(parts).reindex(words.index) if parts else pd.Series([], dtype=object)
+
+    return column
 
 
-def _count_windows(frequent):
+def _slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(mix(a.view(np.uint64)) + b.view(np.uint64))
+
+
+@F.pandas_udf(LongType())
+def _slot_key(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series(_slot(a.to_numpy(np.int64), b.to_numpy(np.int64)).view(np.int64))
+
+
+def _as_numbers(frequent):
+    """Texts as packed 32-bit numbers of their words; one 0 stands for any rare words and ends of pieces in a row."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words in _chunks(batch):
-                length, keys = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint64)
-                for k, at, key in _runs(lang, words, frequent.value, MAX_WORDS):
-                    length[at], keys[at] = k, key
-                # Rare words are one window without words; all count for the language.
-                places = np.flatnonzero([w != b"." for w in words])
-                _, first, n = np.unique(keys[places], return_index=True, return_counts=True)
-                windows = list(zip(places[first].tolist(), length[places[first]].tolist(), strict=True))
-                columns = {
-                    w: pd.Series([words[i + k].decode() if k < size else None for i, size in windows], dtype=object)
-                    for k, w in enumerate(WORDS)
-                }
-                yield pd.DataFrame({"lang": lang, **columns, "n": n})
+                places = defaultdict(count().__next__)
+                at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+                numbers = _numbers(lang, places, frequent.value)[at].astype(np.uint32)
+                needed = np.append(True, (numbers[1:] > 0) | (numbers[:-1] > 0))
+                yield pd.DataFrame({"numbers": [zlib.compress(numbers[needed].tobytes(), 1)]})
 
     return run
 
 
-def _frequent(counts: DataFrame, min_count: int) -> np.ndarray:
-    """The filter of the keys that are frequent in total."""
-    return slot_bits(counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "key")
+def _runs(numbers: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``size`` words from the places ``at`` on: their first two words in one number, the next two in another."""
+    w = [numbers[at + i] if i < size else np.zeros(len(at), np.int64) for i in range(MAX_WORDS)]
+    return w[0] << 32 | w[1], w[2] << 32 | w[3]
+
+
+def _count_runs(size: int, shorter):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for packed in (p for batch in batches for p in batch["numbers"]):
+            numbers = np.append(np.frombuffer(zlib.decompress(packed), np.uint32).astype(np.int64), [0] * MAX_WORDS)
+            at = np.flatnonzero(numbers)
+            for i in range(1, size):
+                at = at[numbers[at + i] > 0]
+            if shorter:
+                for step in (0, 1):
+                    at = at[in_slots(shorter.value, _slot(*_runs(numbers, at + step, size - 1)))]
+            a, b = _runs(numbers, at, size)
+            ranks = [np.unique(x, return_inverse=True)[1] for x in (a, b)]
+            _, first, n = np.unique(ranks[0] << 32 | ranks[1], return_index=True, return_counts=True)
+            yield pd.DataFrame({"a": a[first], "b": b[first], "n": n})
+
+    return run
 
 
 def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = 30) -> DataFrame:
@@ -116,22 +139,39 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     ``f`` counts the phrase in its language, overlaps included, and ``n`` all
     words of the language. Phrases don't reach across ``.,;:!?`` and line ends.
     """
-    given = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    share = lambda bits: docs.sparkSession.sparkContext.broadcast(bits)
-    count = lambda *args: _frequent(given.mapInPandas(_count_runs(*args), "key long, n long"), min_count)
-    short = count((1, 2), share(None), 0)
-    every = short | count((3, MAX_WORDS), share(short), 2)
-    windows = given.mapInPandas(_count_windows(share(every)), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
-    # grouping_id has a bit for each column summed away; the deepest one kept tells the length.
-    summed = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
-    of_length = [F.col("level") == (1 << (MAX_WORDS - k)) - 1 for k in range(MAX_WORDS + 1)]
-    # A window that was padded at this length is no phrase of it. This needs no
-    # sums, so Spark drops such rows before it shuffles.
-    padded = reduce(Column.__or__, [of_length[k] & F.col(w).isNull() for k, w in enumerate(WORDS, 1)])
-    phrases = summed.where(~padded & F.col("lang").isNotNull())
-    stored = materialise(phrases.where(of_length[0] | (F.col("f") >= min_count)))
-    totals = stored.where(of_length[0]).select("lang", F.col("f").alias("n"))
-    return stored.where(~of_length[0]).select("lang", F.array_compact(F.array(*WORDS)).alias("words"), "f").join(totals, "lang")
+    given = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    share = docs.sparkSession.sparkContext.broadcast
+    counted = materialise(
+        given.mapInPandas(_count_words, "lang string, word string, n long")
+        .groupBy("lang", "word")
+        .agg(F.sum("n").alias("f"))
+        .where(F.col("word").isNull() | (F.col("f") >= min_count))
+    )
+    totals = counted.where("word is null").select("lang", F.col("f").alias("n"))
+    words = counted.where("word is not null")
+
+    hashes = words.select(_of_words(lambda *of: _hashes(*of).tolist(), "binary")("lang", "word").alias("hash")).toArrow()["hash"]
+    frequent = share(np.sort(np.array([b"", *hashes.to_pylist()], "S16")))
+    number = _of_words(lambda *of: _numbers(*of, frequent.value), "long")
+    numbered = words.select("lang", "word", number("lang", "word").alias("number"))
+
+    coded = materialise(given.mapInPandas(_as_numbers(frequent), "numbers binary"))
+    runs, shorter = [], None
+    for size in range(2, MAX_WORDS + 1):
+        counts = coded.mapInPandas(_count_runs(size, shorter), "a long, b long, n long")
+        runs.append(materialise(counts.groupBy("a", "b").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)))
+        shorter = share(slot_bits(runs[-1].select(_slot_key("a", "b").alias("key")), "key"))
+    low = (1 << 32) - 1
+    parts = [part for c in ("a", "b") for part in (F.shiftright(c, 32), F.col(c).bitwiseAND(low))]
+    spelled = (
+        reduce(DataFrame.unionAll, runs)
+        .select("a", "b", "f", F.posexplode(F.array(*parts)).alias("at", "number"))
+        .join(numbered, "number")
+        .groupBy("a", "b", "f", "lang")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
+        .select("lang", F.col("words.word").alias("words"), "f")
+    )
+    return words.select("lang", F.array("word").alias("words"), "f").unionAll(spelled).join(totals, "lang")
 
 
 def collocations(

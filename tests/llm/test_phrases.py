@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from ridgeline.llm.phrases import collocations
+from ridgeline.llm.phrases import collocations, count_phrases
 
 
 def plainly(docs, min_count, percent):
@@ -38,3 +38,14 @@ def test_phrases_equal_plain_counts(spark):
         assert len(got) == len(set(got))
         assert set(got) == plainly(docs, min_count, percent)
     assert collocations(df.limit(0)).count() == 0
+
+
+def test_no_words_are_shuffled_with_longer_runs(spark, monkeypatch):
+    """Only single words may be sent as text; longer runs, which are many, go as numbers."""
+    schemas, given = [], type(spark.range(1)).mapInPandas
+    monkeypatch.setattr(type(spark.range(1)), "mapInPandas", lambda df, f, schema, *a: schemas.append(schema) or given(df, f, schema, *a))
+    df = spark.createDataFrame([("the big red house", "en")] * 30, "text string, lang string")
+    found = {(" ".join(r.words), r.f, r.n) for r in count_phrases(df).collect()}
+    words = "the big red house".split()
+    assert found == {(" ".join(words[i:j]), 30, 120) for i in range(4) for j in range(i + 1, 5)}
+    assert max(schema.count("string") for schema in schemas) == 2
